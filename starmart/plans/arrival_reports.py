@@ -73,12 +73,20 @@ def approx_age_quantiles_by_port(arrivals: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_distinct_travellers_by_port(arrivals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct admission numbers per port and year."""
+def approx_distinct_travellers_by_port(arrivals: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct admission numbers per port and year, from HLL sketches.
+
+    Each group keeps a DataSketches HLL sketch (at most ``2**lg_config_k``
+    four-bit registers, 32 KiB at the default), merged across tasks; no
+    (group, admission number) pairs are shuffled. Small groups stay in the
+    sketch's exact list and set modes, large ones have a relative standard
+    error of about 1.04 / 2**(lg_config_k / 2), 0.4 % at the default.
+    """
+    sketch = F.hll_sketch_agg(whole_number("admnum", "bigint"), lg_config_k)
     return (
         arrivals.select(F.col("i94port").alias("port"), whole_number("i94yr").alias("year"), "admnum")
         .groupBy("port", "year")
-        .agg(F.approx_count_distinct("admnum", rsd).cast("double").alias("estimated_travellers"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_travellers"))
     )
 
 

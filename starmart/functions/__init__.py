@@ -22,7 +22,9 @@ from starmart.functions.text import (
     quoted_text,
     regex_extract_pair,
     replace_spaces,
+    split_coordinates,
     split_piece,
+    split_region,
     strip_whitespace,
 )
 
@@ -42,7 +44,9 @@ __all__ = [
     "regex_extract_pair",
     "replace_spaces",
     "sas_days_to_date",
+    "split_coordinates",
     "split_piece",
+    "split_region",
     "strip_whitespace",
     "text_to_double",
     "whole_number",

@@ -21,6 +21,18 @@ def split_piece(text: Column | str, delimiter: str, index: int) -> Column:
     return F.get(F.split(_col(text), re.escape(delimiter)), index)
 
 
+def split_coordinates(text: Column | str, latitude_first: bool = True) -> tuple[Column, Column]:
+    """``'lat, lon'`` as ``(latitude, longitude)`` doubles; a missing or bad piece is null."""
+    first = split_piece(text, ", ", 0).try_cast("double")
+    second = split_piece(text, ", ", 1).try_cast("double")
+    return (first, second) if latitude_first else (second, first)
+
+
+def split_region(text: Column | str) -> tuple[Column, Column]:
+    """``'US-NY'`` as ``(country_code, state_code)``; later pieces are ignored."""
+    return split_piece(text, "-", 0), split_piece(text, "-", 1)
+
+
 def composite_key(*parts: Column | str, sep: str = "_") -> Column:
     """Parts joined by ``sep``; null when any part is null (unlike concat_ws)."""
     pieces: list[Column] = []

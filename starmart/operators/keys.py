@@ -48,9 +48,3 @@ def surrogate_key(
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
     ).drop("_part", "_seq", "_offset", "_first")
-
-
-def stable_row_id(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """``row_number`` over ``order`` in one window: only for small, bounded tables."""
-    cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("bigint"))

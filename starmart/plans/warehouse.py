@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import sas_days_to_date
 from starmart.functions.numbers import integer_text_to_long, text_to_double, whole_number
-from starmart.functions.text import composite_key, split_piece
+from starmart.functions.text import composite_key, split_coordinates, split_region
 from starmart.operators.joins import lookup_enrich
 from starmart.operators.keys import surrogate_key
 from starmart.operators.relational import pivot_sum
@@ -189,14 +189,13 @@ def dim_airport(airports: DataFrame, ports: DataFrame, latitude_first: bool = Tr
     with ``latitude_first=False``); ``iso_region`` splits at '-' into country
     and state code. A missing or non-numeric piece is null.
     """
-    first = split_piece("coordinates", ", ", 0).try_cast("double")
-    second = split_piece("coordinates", ", ", 1).try_cast("double")
-    lat, lon = (first, second) if latitude_first else (second, first)
+    lat, lon = split_coordinates("coordinates", latitude_first)
+    country, state = split_region("iso_region")
     shaped = airports.select(
         F.col("ident").alias("airport_id"),
         "name",
-        split_piece("iso_region", "-", 0).alias("country_code"),
-        split_piece("iso_region", "-", 1).alias("state_code"),
+        country.alias("country_code"),
+        state.alias("state_code"),
         "iata_code",
         lat.alias("latitude"),
         lon.alias("longitude"),

@@ -272,6 +272,36 @@ def sample_arrivals_by_port(
     return rated.where(draw < F.col("sampling_rate")).select(*arrivals.columns, "sampling_rate")
 
 
+def overstay_report(arrivals: DataFrame) -> DataFrame:
+    """Records departing after their admitted-until date, per port and reporting year.
+
+    Over distinct records with a departure day and an admitted-until date
+    (``dtaddto`` as MMddyyyy; ``D/S`` and other non-dates are left out):
+    ``records`` counts them, ``overstays`` those whose departure is later than
+    the admitted-until date, ``overstay_share`` their share and
+    ``mean_days_over`` the mean number of days past the date among overstays.
+    """
+    from starmart.functions.dates import parse_date_text
+
+    departure = sas_days_to_date("depdate")
+    until = parse_date_text("dtaddto", "MMddyyyy")
+    dated = records(arrivals).select(
+        F.col("i94port").alias("port"), whole_number("i94yr").alias("year"),
+        departure.alias("departure"), until.alias("until"),
+    ).where(F.col("departure").isNotNull() & F.col("until").isNotNull())
+    over = F.datediff("departure", "until")
+    counts = dated.groupBy("port", "year").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(over > 0).alias("overstays"),
+        F.avg(F.when(over > 0, over)).cast("double").alias("mean_days_over"),
+    )
+    return counts.select(
+        "port", "year", "records", "overstays",
+        (F.col("overstays") / F.col("records")).cast("double").alias("overstay_share"),
+        "mean_days_over",
+    )
+
+
 def _is_whole(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 1e18) & (c == F.floor(c))
 
@@ -333,6 +363,7 @@ __all__ = [
     "gender_mix_by_port",
     "heavy_hitter_ports",
     "late_arrival_report",
+    "overstay_report",
     "quarantined_arrivals",
     "reconcile_fact_to_raw",
     "records",

@@ -262,6 +262,10 @@ def heavy_hitter_ports(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.heavy_hitter_ports(_t(spark, folder, ARRIVALS))
 
 
+def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_reports.overstay_report(_t(spark, folder, ARRIVALS))
+
+
 def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.sample_arrivals_by_port(_t(spark, folder, ARRIVALS))
 

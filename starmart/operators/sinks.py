@@ -19,8 +19,9 @@ def sink_parquet_partitioned(
     """Write ``df`` as Parquet in one folder per value of ``columns``, replacing the table.
 
     With ``files_per_partition`` the rows are first clustered on the partition
-    columns, so each folder gets one file per task that holds its values
-    rather than one from every task.
+    columns, so each folder gets one file rather than one from every task.
+    Use it for tables whose partitions are small and bounded (a dimension per
+    city); leave it off where one partition can hold a large share of rows.
     """
     cols = list(columns)
     out = df.repartition(*cols) if files_per_partition else df
@@ -55,12 +56,13 @@ def refresh_periods(df: DataFrame, path: str, columns: Sequence[str] = ("year",
     """Replace the partitions of ``path`` present in ``df``; keep all others.
 
     Dynamic partition overwrite: a batch holding whole months replaces exactly
-    those months, so loading the same batch twice changes nothing.
+    those months, so loading the same batch twice changes nothing. The rows
+    are written as they come (not clustered by month), so a month holding a
+    large share of the batch is written by many tasks, not one.
     """
     cols = list(columns)
     (
-        df.repartition(*cols)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)

@@ -45,7 +45,8 @@ def append_new_rows(
             F.broadcast(touched), _null_safe_match(stored, touched, partition_columns), "left_semi"
         )
         fresh = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
-    fresh.repartition(*partition_columns).write.mode("append").partitionBy(*partition_columns).parquet(path)
+    # Written as spread by the dedup shuffle: a month with many rows gets many writers.
+    fresh.write.mode("append").partitionBy(*partition_columns).parquet(path)
     return touched
 
 

@@ -39,6 +39,16 @@ def require_non_empty(name: str, df: DataFrame | None) -> None:
         raise EmptyTableError(f"Data quality check failed: table {name} exists but holds no rows")
 
 
+def require_not_null(name: str, df: DataFrame, columns: Sequence[str]) -> None:
+    """Raise ``NullKeyError`` when any of ``columns`` holds a null (one pass)."""
+    if not columns:
+        return
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first().asDict()
+    bad = {c: n for c, n in counts.items() if n}
+    if bad:
+        raise NullKeyError(f"Data quality check failed: table {name} has nulls in {bad}")
+
+
 def check_non_empty(tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """``(table_name, rows, passed)`` per table; a missing table raises."""
     reports = [

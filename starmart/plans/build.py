@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
-from starmart.operators.quality import require_non_empty
+from starmart.operators.quality import require_non_empty, require_not_null
 from starmart.operators.sinks import (
     read_json,
     read_parquet,
@@ -31,6 +31,7 @@ from starmart.operators.sinks import (
 )
 from starmart.plans.warehouse import (
     FACT_IMMIGRATION_SCHEMA,
+    NOT_NULL_COLUMNS,
     PARTITIONS,
     SCHEMAS,
     build_tables,
@@ -65,15 +66,17 @@ def read_back(spark: SparkSession, out_root: str, table: str) -> DataFrame:
 
 
 def checked_write(name: str, df: DataFrame | None, path: str) -> None:
-    """Check ``df`` is built and non-empty, then write it; computes it once.
+    """Check ``df`` is built, non-empty and has no null keys, then write it.
 
-    The table is persisted for the check and the write (lost blocks are
-    recomputed from lineage), then released.
+    The table is persisted for the checks and the write, so it is computed
+    once (lost blocks are recomputed from lineage), then released. A failed
+    check raises before the write, leaving the previous table in place.
     """
     if df is not None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_non_empty(name, df)
+        require_not_null(name, df, [c for c in NOT_NULL_COLUMNS.get(name, []) if c in df.columns])
         write_table(df, name, path)
     finally:
         if df is not None:

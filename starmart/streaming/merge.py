@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +36,8 @@ def append_new_rows(
     """
     spark = rows.sparkSession
     cols = schema.fieldNames()
-    fresh = rows.select(*cols).distinct()
-    fresh = storage.checkpointed(fresh)
+    # Used three times below; a lost block is recomputed from the batch's files.
+    fresh = rows.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # One row per partition the batch touches: bounded by the months in one batch.
     touched = fresh.select(*partition_columns).distinct()
     if storage.path_exists(spark, f"{path}/_SUCCESS"):
@@ -44,10 +45,14 @@ def append_new_rows(
         stored = stored.join(
             F.broadcast(touched), _null_safe_match(stored, touched, partition_columns), "left_semi"
         )
-        fresh = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
+        new_rows = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
+    else:
+        new_rows = fresh
     # Written as spread by the dedup shuffle: a month with many rows gets many writers.
-    fresh.write.mode("append").partitionBy(*partition_columns).parquet(path)
-    return touched
+    new_rows.write.mode("append").partitionBy(*partition_columns).parquet(path)
+    touched = touched.collect()
+    fresh.unpersist()
+    return rows.sparkSession.createDataFrame(touched, fresh.select(*partition_columns).schema)
 
 
 def recount_partitions(

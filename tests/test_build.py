@@ -94,3 +94,26 @@ def test_catalog_tables_are_queryable_by_name(spark):
     folder = data_dir("sf0.001")
     counts = {r.table_name: r.rows for r in jobs.register_warehouse_tables(spark, folder).collect()}
     assert counts["fact_immigration"] == spark.table("fact_immigration").count() > 0
+
+
+def test_null_keys_stop_the_write(spark, scratch):
+    from starmart.operators.quality import NullKeyError
+
+    rows = spark.createDataFrame([(None, 1, 2, 3, "F")], "immigration_number long, a int, b int, c int, g string")
+    with pytest.raises(NullKeyError):
+        build.checked_write("dim_immigrant", rows, os.path.join(scratch, "dim_immigrant"))
+    assert not os.path.exists(os.path.join(scratch, "dim_immigrant"))
+
+
+def test_partition_values_read_back_unchanged(spark, scratch):
+    from pyspark.sql import types as T
+
+    from starmart.operators.sinks import read_parquet, sink_parquet_partitioned
+
+    schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("state_name", T.StringType()),
+                           T.StructField("city_name", T.StringType())])
+    df = spark.createDataFrame([(1, "007", "a/b"), (2, "", "x y"), (3, None, "ü")], schema)
+    path = os.path.join(scratch, "t")
+    sink_parquet_partitioned(df, path, ["state_name", "city_name"])
+    got = read_parquet(spark, path, schema)
+    assert sorted(got.collect(), key=lambda r: r.v) == [(1, "007", "a/b"), (2, None, "x y"), (3, None, "ü")]

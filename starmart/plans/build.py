@@ -13,7 +13,8 @@ or to be rebuilt, never half counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,18 @@ def checked_write(name: str, df: DataFrame | None, path: str) -> None:
             df.unpersist()
 
 
+def _each_table(work: Callable[[str], object], names: list[str]) -> list[object]:
+    """Run ``work`` for every table as concurrent Spark jobs; re-raise the first failure.
+
+    Each table is checked and written on its own, so a failing table never
+    touches the output of another, and small dimensions do not leave the
+    cluster idle while the fact table is written.
+    """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = [pool.submit(work, name) for name in names]
+        return [f.result() for f in futures]
+
+
 def _counts(spark: SparkSession, out_root: str, tables: list[str], extra: dict | None = None) -> DataFrame:
     rows = []
     for table in tables:
@@ -105,11 +118,14 @@ def build_warehouse(
     """
     tables = build_tables(dict(inputs))
     fp = input_fingerprint(spark, input_paths) if input_paths else None
-    for name in BUILD_ORDER:
+
+    def write(name: str) -> None:
         folder = table_folder(out_root, name)
         checked_write(name, tables.get(name), folder)
         if fp is not None:
             storage.write_text(spark, f"{folder}/{DONE_MARKER}", fp)
+
+    _each_table(write, BUILD_ORDER)
     return _counts(spark, out_root, BUILD_ORDER)
 
 
@@ -137,15 +153,16 @@ def resume_warehouse_build(
     """
     fp = input_fingerprint(spark, input_paths)
     tables = build_tables(dict(inputs))
-    rebuilt = {}
-    for name in BUILD_ORDER:
+
+    def complete(name: str) -> bool:
         if is_done(spark, out_root, name, fp):
-            rebuilt[name] = False
-            continue
+            return False
         folder = table_folder(out_root, name)
         checked_write(name, tables.get(name), folder)
         storage.write_text(spark, f"{folder}/{DONE_MARKER}", fp)
-        rebuilt[name] = True
+        return True
+
+    rebuilt = dict(zip(BUILD_ORDER, _each_table(complete, BUILD_ORDER)))
     return _counts(spark, out_root, BUILD_ORDER, rebuilt)
 
 
@@ -158,15 +175,17 @@ def register_warehouse_tables(
     """
     tables = build_tables(dict(inputs))
     prefix = f"{database}." if database else ""
-    rows = []
-    for name in BUILD_ORDER:
+
+    def publish(name: str) -> tuple[str, int]:
         df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
         try:
             require_non_empty(name, df)
             sink_sql_table(df, f"{prefix}{name}", table_folder(out_root, name))
         finally:
             df.unpersist()
-        rows.append((name, spark.sql(f"SELECT count(*) AS n FROM {prefix}{name}").first()[0]))
+        return name, spark.sql(f"SELECT count(*) AS n FROM {prefix}{name}").first()[0]
+
+    rows = _each_table(publish, BUILD_ORDER)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

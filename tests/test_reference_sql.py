@@ -29,3 +29,23 @@ def test_query_matches_reference_sql(spark, name, scale):
 def test_every_reference_has_a_query():
     missing = [n for n in SQL if not hasattr(jobs, n) and n != "refresh_fact_months"]
     assert missing == []
+
+
+SQL_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+             "DATE": "date", "BOOLEAN": "boolean"}
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_types_match_reference_sql(spark, name):
+    import duckdb
+
+    from starmart.sources.tables import RAW_TABLES, table_path
+
+    folder = data_dir("sf0.001")
+    con = duckdb.connect()
+    for table in RAW_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    rel = con.sql(SQL[name])
+    got = getattr(jobs, name)(spark, folder)
+    assert got.columns == list(rel.columns)
+    assert [t for _, t in got.dtypes] == [SQL_TYPES.get(str(t), str(t)) for t in rel.types]

@@ -302,6 +302,42 @@ def overstay_report(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def visa_class_mix_by_port(arrivals: DataFrame) -> DataFrame:
+    """Records per port, year and visa class, with the class's share of the port-year."""
+    counts = (
+        records(arrivals)
+        .select(F.col("i94port").alias("port"), whole_number("i94yr").alias("year"), F.col("visatype").alias("visa_class"))
+        .groupBy("port", "year", "visa_class")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    return counts.withColumn("share", _share("arrivals", "port", "year"))
+
+
+def residence_vs_citizenship(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
+    """Records per year and (citizenship, residence) country pair, with both names.
+
+    ``lives_abroad`` marks pairs whose residence differs from the citizenship;
+    a null residence is its own group and never counts as abroad.
+    """
+    counts = (
+        records(arrivals)
+        .select(
+            whole_number("i94yr").alias("year"),
+            whole_number("i94cit").alias("citizenship_code"),
+            whole_number("i94res").alias("residence_code"),
+        )
+        .groupBy("year", "citizenship_code", "residence_code")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    named = _decode(counts, F.col("citizenship_code"), lists, "cntry_l", "citizenship_name")
+    named = _decode(named, F.col("residence_code"), lists, "cntry_l", "residence_name")
+    abroad = F.coalesce(F.col("residence_code") != F.col("citizenship_code"), F.lit(False))
+    return named.select(
+        "year", "citizenship_code", "citizenship_name", "residence_code", "residence_name",
+        abroad.alias("lives_abroad"), "arrivals",
+    )
+
+
 def _is_whole(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 1e18) & (c == F.floor(c))
 
@@ -364,6 +400,8 @@ __all__ = [
     "heavy_hitter_ports",
     "late_arrival_report",
     "overstay_report",
+    "residence_vs_citizenship",
+    "visa_class_mix_by_port",
     "quarantined_arrivals",
     "reconcile_fact_to_raw",
     "records",

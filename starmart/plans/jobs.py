@@ -266,6 +266,14 @@ def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.overstay_report(_t(spark, folder, ARRIVALS))
 
 
+def visa_class_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_reports.visa_class_mix_by_port(_t(spark, folder, ARRIVALS))
+
+
+def residence_vs_citizenship(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_reports.residence_vs_citizenship(_t(spark, folder, ARRIVALS), _lists(spark, folder))
+
+
 def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.sample_arrivals_by_port(_t(spark, folder, ARRIVALS))
 

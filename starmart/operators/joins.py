@@ -13,6 +13,21 @@ from starmart.functions.geo import EARTH_RADIUS_KM, haversine_km
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 
 
+# Largest lookup broadcast after a size check.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The size is checked with a count capped at ``max_rows + 1`` rows; a larger
+    table is returned as is, and the join falls back to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def lookup_enrich(
     df: DataFrame,
     key: Column | str,

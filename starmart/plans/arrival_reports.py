@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import period_index, sas_days_to_date
 from starmart.functions.numbers import whole_number
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.sketches import approx_quantiles, heavy_hitters, uniform_hash
 from starmart.sources.labels import list_codes
 
@@ -30,8 +31,8 @@ def _share(count: str, *over: str) -> Column:
 def _decode(df: DataFrame, code: Column, lists: DataFrame, list_name: str, alias: str) -> DataFrame:
     """Add the label of ``code`` (written as digits) from one code list."""
     labels = list_codes(lists, list_name).select(F.col("code").alias("_code"), F.col("label").alias(alias))
-    # A code list is one section of the bounded code file.
-    out = df.join(F.broadcast(labels), code.cast("string") == F.col("_code"), "left")
+    # A code list is one section of the code file: broadcast after a size check.
+    out = df.join(broadcast_if_small(labels), code.cast("string") == F.col("_code"), "left")
     return out.drop("_code")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import integer_text_to_long
 from starmart.functions.text import label_city, label_state, replace_spaces
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.relational import pivot_sum
 from starmart.sources.labels import list_codes
 
@@ -17,7 +18,7 @@ def dim_port(ports: DataFrame, lists: DataFrame) -> DataFrame:
     ``kind`` is 'us' when the region is a state code of list ``addr_l``,
     'foreign' for any other region, 'unknown' for labels without ', '.
     """
-    states = F.broadcast(list_codes(lists, "addr_l").select(F.col("code").alias("_state")).distinct())
+    states = broadcast_if_small(list_codes(lists, "addr_l").select(F.col("code").alias("_state")).distinct())
     parsed = ports.select(
         "code", "label", label_city("label").alias("port_city"), label_state("label").alias("region")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import QUOTED, quoted_text, strip_whitespace
+from starmart.operators.joins import broadcast_if_small
 
 # Line range of the port list in the code-description file (inclusive).
 PORT_FIRST_LINE = 303
@@ -68,7 +69,7 @@ def decode_label_lists(label_lines: DataFrame) -> DataFrame:
     )
     # Each list covers the lines up to the next list start. The starts are a
     # handful of rows (one per list), so ordering them in one partition is
-    # cheap and the range join below is a broadcast lookup.
+    # cheap and the range join below is a broadcast lookup after a size check.
     spans = starts.withColumn("end_line", F.lead("start_line").over(Window.orderBy("start_line")))
     raw_code = F.regexp_extract("line", LIST_ENTRY, 1)
     entries = label_lines.where(F.col("line").rlike(LIST_ENTRY)).select(
@@ -79,7 +80,7 @@ def decode_label_lists(label_lines: DataFrame) -> DataFrame:
         strip_whitespace(quoted_text(F.regexp_extract("line", LIST_ENTRY, 2))).alias("label"),
     )
     located = entries.join(
-        F.broadcast(spans),
+        broadcast_if_small(spans),
         (entries.line_no > spans.start_line)
         & (spans.end_line.isNull() | (entries.line_no < spans.end_line)),
         "inner",

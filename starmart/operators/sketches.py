@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.storage import checkpointed
+
 
 def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     """Misra-Gries summary of ``column`` in one pass: ``(item, lower_count, rows)``.
@@ -64,16 +66,18 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 20
     count. Every item at or above ``support * N`` is returned, and none below
     ``(support - 1 / (k + 1)) * N``. Output ``(item, estimated_count)``.
     """
-    summary = frequent_items(df, column, k)
-    total = summary.agg(F.sum("rows").alias("n"))
-    merged = summary.where(F.col("item").isNotNull()).groupBy("item").agg(
-        F.sum("lower_count").alias("lower")
+    # The data is read once: the summary (at most k + 1 rows per task) is
+    # materialised in the shared checkpoint folder, and the total and the
+    # merge below both read it.
+    summary = checkpointed(frequent_items(df, column, k))
+    merged = summary.groupBy("item").agg(
+        F.sum("lower_count").alias("lower"), F.sum("rows").alias("rows")
     )
-    n = total.scalar()
+    n = merged.agg(F.sum("rows")).scalar()
     slack = n / F.lit(float(k + 1))
-    return merged.where(F.col("lower") + slack >= F.lit(support) * n).select(
-        "item", (F.col("lower") + slack / 2).cast("double").alias("estimated_count")
-    )
+    return merged.where(
+        F.col("item").isNotNull() & (F.col("lower") + slack >= F.lit(support) * n)
+    ).select("item", (F.col("lower") + slack / 2).cast("double").alias("estimated_count"))
 
 
 def approx_quantiles(column: str, quantiles: list[float], accuracy: int = 10_000) -> Column:

@@ -24,6 +24,7 @@ from starmart.functions.text import label_city, label_state
 from starmart.operators.joins import within_radius
 from starmart.operators.stats import guarded_corr, least_squares_two
 from starmart.plans.warehouse import RACE_COLUMN_NAMES
+from starmart.storage import checkpointed
 
 
 def _count(df: DataFrame, *keys: str) -> DataFrame:
@@ -92,22 +93,23 @@ def lowest_airport_per_code(airport: DataFrame) -> DataFrame:
 
 def temperature_vs_arrivals(fact: DataFrame, temperature: DataFrame) -> DataFrame:
     """Per year, correlation of city-month arrivals with the city's mean temperature for the month."""
-    arrivals = _count(fact_with_label_keys(fact), "year", "month", "label_city")
-    temps = single_location_temperatures(temperature).select(
-        F.col("name").alias("label_city"), "month", "average_temperature"
+    # One pass over the deduplicated fact rows: every year keeps a row (with 0
+    # pairs when none of its cities has a single temperature location), so
+    # the list of years needs no second dedup of the fact.
+    arrivals = (
+        _count(fact, "year", "month", "city")
+        .withColumn("label_city", label_city("city"))
+        .groupBy("year", "month", "label_city")
+        .agg(F.sum("arrivals").alias("arrivals"))
     )
-    pairs = arrivals.join(temps, ["label_city", "month"], "inner")
-    per_year = pairs.groupBy("year").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        guarded_corr("arrivals", "average_temperature").alias("correlation"),
+    temps = single_location_temperatures(temperature).select(
+        F.col("name").alias("label_city"), "month", "average_temperature", F.lit(1).alias("_matched")
     )
-    years = fact.select("year").distinct()
-    out = years.join(per_year, years.year.eqNullSafe(per_year.year), "left").select(
-        years.year,
-        F.coalesce(per_year.pairs, F.lit(0)).cast("bigint").alias("pairs"),
-        per_year.correlation.cast("double").alias("correlation"),
+    pairs = arrivals.join(temps, ["label_city", "month"], "left")
+    return pairs.groupBy("year").agg(
+        F.count("_matched").cast("bigint").alias("pairs"),
+        guarded_corr("arrivals", "average_temperature").cast("double").alias("correlation"),
     )
-    return out
 
 
 def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -133,8 +135,16 @@ def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
 
 def busiest_airports(fact: DataFrame, airport: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` airports with the most average monthly arrivals at their code."""
-    per_port = _count(fact.where(F.col("port").isNotNull()), "port")
-    months = fact.select("year", "month").distinct().agg(F.count(F.lit(1))).scalar()
+    # The fact rows are deduplicated and counted once, per (port, year, month);
+    # those counts (ports x months rows) are kept in the shared checkpoint
+    # folder, and both the month count and the per-port totals read them.
+    monthly = checkpointed(_count(fact, "port", "year", "month"))
+    months = monthly.select("year", "month").distinct().agg(F.count(F.lit(1))).scalar()
+    per_port = (
+        monthly.where(F.col("port").isNotNull())
+        .groupBy("port")
+        .agg(F.sum("arrivals").alias("arrivals"))
+    )
     airports = lowest_airport_per_code(airport).select("airport_id", "name", "iata_code")
     joined = airports.join(per_port, airports.iata_code == per_port.port, "inner")
     scored = joined.select(
@@ -158,7 +168,10 @@ def arrivals_vs_foreign_born(
 ) -> DataFrame:
     """Correlation of airport arrivals with the foreign-born population within ``radius_km``."""
     per_port = _count(fact.where(F.col("port").isNotNull()), "port")
-    airports = (
+    # One row per airport with arrivals (bounded by the port list); kept in the
+    # shared checkpoint folder because the radius join and the final left join
+    # both read it, and the fact rows should be deduplicated only once.
+    airports = checkpointed(
         lowest_airport_per_code(airport)
         .join(per_port, F.col("iata_code") == F.col("port"), "inner")
         .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

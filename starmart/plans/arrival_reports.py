@@ -17,6 +17,7 @@ from starmart.functions.numbers import whole_number
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.sketches import approx_quantiles, heavy_hitters, uniform_hash
 from starmart.sources.labels import list_codes
+from starmart.storage import checkpointed
 
 
 def records(arrivals: DataFrame) -> DataFrame:
@@ -261,7 +262,12 @@ def sample_arrivals_by_port(
     same sample on any cluster. ``sampling_rate`` is the port's rate, for
     weighting estimates.
     """
-    sizes = arrivals.groupBy("i94port").agg(F.count(F.lit(1)).alias("_port_rows"))
+    # One row per port, kept in the shared checkpoint folder; after a size
+    # check it is broadcast, so the arrival rows are never shuffled by port
+    # (a port may hold a third of them).
+    sizes = broadcast_if_small(
+        checkpointed(arrivals.groupBy("i94port").agg(F.count(F.lit(1)).alias("_port_rows")))
+    )
     rate = F.least(
         F.lit(1.0),
         F.greatest(F.lit(fraction), F.lit(float(min_per_port)) / F.col("_port_rows")),

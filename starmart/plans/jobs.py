@@ -324,6 +324,10 @@ def arrival_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return port_reports.arrival_volume_forecast(_fact(spark, folder))
 
 
+def port_month_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return port_reports.port_month_anomalies(_fact(spark, folder))
+
+
 def port_arrival_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return port_reports.port_arrival_profile_clusters(_fact(spark, folder))
 

@@ -241,6 +241,7 @@ def unknown_port_codes(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
         F.min(whole_number("i94yr")).alias("first_year"),
         F.max(whole_number("i94yr")).alias("last_year"),
     )
+    # The port list has at most one row per line of its fixed line range.
     known = F.broadcast(ports.select(F.col("code").alias("port")))
     return per_port.join(known, "port", "left_anti")
 

@@ -112,3 +112,21 @@ def test_map_literal_lookup(spark):
 def test_bad_number_text_is_null_not_error(spark, bad):
     df = one_column(spark, [bad], "string")
     assert df.select(F.col("v").try_cast("double")).first()[0] is None
+
+
+def test_date_year_and_month_of_text_dates(spark):
+    from starmart.functions import date_month, date_year
+
+    df = one_column(spark, ["1990-01-01", "2013-09-30", "not a date", "2013-13-01", None], "string")
+    rows = [tuple(r) for r in df.select(date_year("v"), date_month("v")).collect()]
+    assert rows == [(1990, 1), (2013, 9), (None, None), (None, None), (None, None)]
+
+
+def test_split_coordinates_in_either_token_order(spark):
+    from starmart.functions import split_coordinates
+
+    df = one_column(spark, ["-73.25, 40.5", "1.0", None], "string")
+    lat, lon = split_coordinates("v", latitude_first=False)
+    assert [tuple(r) for r in df.select(lat, lon).collect()] == [(40.5, -73.25), (None, 1.0), (None, None)]
+    lat, lon = split_coordinates("v")
+    assert [tuple(r) for r in df.select(lat, lon).collect()] == [(-73.25, 40.5), (1.0, None), (None, None)]

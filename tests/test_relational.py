@@ -61,3 +61,17 @@ def test_dedup_mean_pivot_count_join_and_sql(spark):
     assert join_inner_equi(df, other, "k").count() == 4
     out = sql_over_views(spark, {"t": df}, "SELECT count(DISTINCT k) AS n FROM t")
     assert out.first().n == 2
+
+
+def test_surrogate_key_numbers_rows_in_order_across_partitions(spark):
+    import random
+
+    from starmart.operators.keys import surrogate_key
+
+    rng = random.Random(3)
+    # Unique (a, b) pairs; some a are null and sort first.
+    keys = {(rng.choice([None, *range(40)]), rng.randrange(10_000)) for _ in range(3000)}
+    df = spark.createDataFrame(sorted(keys, key=repr), "a int, b int").repartition(7)
+    got = {(r.a, r.b): r.id for r in surrogate_key(df, "id", ["a", "b"], partitions=5).collect()}
+    ordered = sorted(keys, key=lambda k: (k[0] is not None, k[0] or 0, k[1]))
+    assert got == {k: i + 1 for i, k in enumerate(ordered)}

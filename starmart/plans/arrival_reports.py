@@ -1,17 +1,23 @@
 """Reports over the raw arrival records.
 
 Most reports count *records*, the distinct whole rows of the arrival table
-(exact copies count once, nulls compare equal). That dedup hashes on every
-column, so a hot port does not skew it; the grouping after it runs on the
-deduplicated rows with map-side partial aggregation, and the per-group
+(exact copies count once, nulls compare equal), and take those rows as their
+input: ``distinct_records`` computes them, ``stored_records`` computes them
+once per input and keeps them in the shared folder, so the reports share one
+whole-row shuffle and each reads back only its own columns. That dedup hashes
+on every column, so a hot port does not skew it; the grouping after it runs
+on the deduplicated rows with map-side partial aggregation, and the per-group
 windows (shares, top positions) run on the small aggregated result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.functions.dates import period_index, sas_days_to_date
 from starmart.functions.numbers import whole_number
 from starmart.operators.joins import broadcast_if_small
@@ -20,11 +26,35 @@ from starmart.sources.labels import list_codes
 from starmart.storage import checkpointed
 
 
-def records(arrivals: DataFrame) -> DataFrame:
-    """Distinct whole arrival rows."""
+def distinct_records(arrivals: DataFrame) -> DataFrame:
+    """Distinct whole arrival rows (nulls compare equal): the input of the record reports."""
     return arrivals.distinct()
 
 
+def stored_records(arrivals: DataFrame, input_path: str) -> DataFrame:
+    """``distinct_records(arrivals)``, computed once per input and kept in the shared folder.
+
+    The whole-row dedup shuffles every column of every row, so the record
+    reports share one: the first run writes the distinct rows as Parquet below
+    the shared folder, in a folder named for the fingerprint of the files at
+    ``input_path`` (names, sizes, change times) and the columns; later runs
+    over unchanged files read them back, and each report then scans only the
+    columns it needs. Each write goes to a fresh attempt folder and is
+    published by a marker written after its commit, so a stopped or
+    concurrent run never exposes partial rows.
+    """
+    spark = arrivals.sparkSession
+    fp = storage.fingerprint(spark, [input_path], salt="records-1|" + ",".join(arrivals.columns))
+    base = f"{storage.storage_root(spark)}/starmart/records-{fp[:24]}"
+    marker = f"{base}/_CURRENT"
+    current = storage.read_text(spark, marker)
+    if current is None or not storage.path_exists(spark, f"{base}/{current}/_SUCCESS"):
+        current = f"attempt-{uuid.uuid4().hex}"
+        distinct_records(arrivals).write.mode("errorifexists").parquet(f"{base}/{current}")
+        storage.write_text(spark, marker, current)
+    return spark.read.schema(arrivals.schema).parquet(f"{base}/{current}").select(*arrivals.columns)
+
+
 def _share(count: str, *over: str) -> Column:
     return (F.col(count) / F.sum(count).over(Window.partitionBy(*over))).cast("double")
 
@@ -37,10 +67,10 @@ def _decode(df: DataFrame, code: Column, lists: DataFrame, list_name: str, alias
     return out.drop("_code")
 
 
-def age_distribution_by_visa(arrivals: DataFrame) -> DataFrame:
+def age_distribution_by_visa(records: DataFrame) -> DataFrame:
     """Records per visa code and ten-year age band, with the band's share of the visa code."""
     counts = (
-        records(arrivals)
+        records
         .select(
             whole_number("i94visa").alias("visa_code"),
             (F.floor(F.col("i94bir") / 10) * 10).try_cast("int").alias("age_band"),
@@ -51,10 +81,10 @@ def age_distribution_by_visa(arrivals: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share("arrivals", "visa_code"))
 
 
-def airline_share_by_port(arrivals: DataFrame) -> DataFrame:
+def airline_share_by_port(records: DataFrame) -> DataFrame:
     """Records per (port, year, airline) and the airline's share of the port-year."""
     counts = (
-        records(arrivals)
+        records
         .select(F.col("i94port").alias("port"), whole_number("i94yr").alias("year"), "airline")
         .groupBy("port", "year", "airline")
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -62,9 +92,9 @@ def airline_share_by_port(arrivals: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share("arrivals", "port", "year"))
 
 
-def approx_age_quantiles_by_port(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_age_quantiles_by_port(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact record count and approximate median and 90th percentile age per port."""
-    aged = records(arrivals).where(F.col("i94bir").isNotNull()).select(
+    aged = records.where(F.col("i94bir").isNotNull()).select(
         F.col("i94port").alias("port"), whole_number("i94bir").alias("age")
     )
     q = approx_quantiles("age", [0.5, 0.9], accuracy)
@@ -92,10 +122,10 @@ def approx_distinct_travellers_by_port(arrivals: DataFrame, lg_config_k: int = 1
     )
 
 
-def arrivals_by_citizenship_country(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
+def arrivals_by_citizenship_country(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Records per year and country of citizenship, with the country name."""
     counts = (
-        records(arrivals)
+        records
         .select(whole_number("i94yr").alias("year"), whole_number("i94cit").alias("country_code"))
         .groupBy("year", "country_code")
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -104,10 +134,10 @@ def arrivals_by_citizenship_country(arrivals: DataFrame, lists: DataFrame) -> Da
     return named.select("year", "country_code", "country_name", "arrivals")
 
 
-def arrivals_by_mode(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
+def arrivals_by_mode(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Records per year and mode of arrival, with the mode name."""
     counts = (
-        records(arrivals)
+        records
         .select(whole_number("i94yr").alias("year"), whole_number("i94mode").alias("mode_code"))
         .groupBy("year", "mode_code")
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -116,10 +146,10 @@ def arrivals_by_mode(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
     return named.select("year", "mode_code", "mode_name", "arrivals")
 
 
-def arrivals_by_visa_category_year(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
+def arrivals_by_visa_category_year(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Records per year and visa category, with the category name."""
     counts = (
-        records(arrivals)
+        records
         .select(whole_number("i94yr").alias("year"), whole_number("i94visa").alias("visa_code"))
         .groupBy("year", "visa_code")
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -128,10 +158,10 @@ def arrivals_by_visa_category_year(arrivals: DataFrame, lists: DataFrame) -> Dat
     return named.select("year", "visa_code", "visa_category", "arrivals")
 
 
-def average_stay_by_country(arrivals: DataFrame) -> DataFrame:
+def average_stay_by_country(records: DataFrame) -> DataFrame:
     """Travellers, mean and longest stay in days per country of citizenship."""
     stays = (
-        records(arrivals)
+        records
         .where(
             F.col("arrdate").isNotNull()
             & F.col("depdate").isNotNull()
@@ -149,10 +179,10 @@ def average_stay_by_country(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def gender_mix_by_port(arrivals: DataFrame) -> DataFrame:
+def gender_mix_by_port(records: DataFrame) -> DataFrame:
     """Records per port split by gender ('F', 'M', other), with the female share."""
     counts = (
-        records(arrivals)
+        records
         .groupBy(F.col("i94port").alias("port"))
         .agg(
             F.count(F.lit(1)).alias("arrivals"),
@@ -167,10 +197,10 @@ def gender_mix_by_port(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def top_origin_countries_per_port(arrivals: DataFrame, k: int = 5) -> DataFrame:
+def top_origin_countries_per_port(records: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` leading countries of citizenship per port, with their share."""
     counts = (
-        records(arrivals)
+        records
         .where(F.col("i94port").isNotNull() & F.col("i94cit").isNotNull())
         .select(F.col("i94port").alias("port"), whole_number("i94cit").alias("country_code"))
         .groupBy("port", "country_code")
@@ -280,7 +310,7 @@ def sample_arrivals_by_port(
     return rated.where(draw < F.col("sampling_rate")).select(*arrivals.columns, "sampling_rate")
 
 
-def overstay_report(arrivals: DataFrame) -> DataFrame:
+def overstay_report(records: DataFrame) -> DataFrame:
     """Records departing after their admitted-until date, per port and reporting year.
 
     Over distinct records with a departure day and an admitted-until date
@@ -293,7 +323,7 @@ def overstay_report(arrivals: DataFrame) -> DataFrame:
 
     departure = sas_days_to_date("depdate")
     until = parse_date_text("dtaddto", "MMddyyyy")
-    dated = records(arrivals).select(
+    dated = records.select(
         F.col("i94port").alias("port"), whole_number("i94yr").alias("year"),
         departure.alias("departure"), until.alias("until"),
     ).where(F.col("departure").isNotNull() & F.col("until").isNotNull())
@@ -310,10 +340,10 @@ def overstay_report(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def visa_class_mix_by_port(arrivals: DataFrame) -> DataFrame:
+def visa_class_mix_by_port(records: DataFrame) -> DataFrame:
     """Records per port, year and visa class, with the class's share of the port-year."""
     counts = (
-        records(arrivals)
+        records
         .select(F.col("i94port").alias("port"), whole_number("i94yr").alias("year"), F.col("visatype").alias("visa_class"))
         .groupBy("port", "year", "visa_class")
         .agg(F.count(F.lit(1)).alias("arrivals"))
@@ -321,14 +351,14 @@ def visa_class_mix_by_port(arrivals: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share("arrivals", "port", "year"))
 
 
-def residence_vs_citizenship(arrivals: DataFrame, lists: DataFrame) -> DataFrame:
+def residence_vs_citizenship(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Records per year and (citizenship, residence) country pair, with both names.
 
     ``lives_abroad`` marks pairs whose residence differs from the citizenship;
     a null residence is its own group and never counts as abroad.
     """
     counts = (
-        records(arrivals)
+        records
         .select(
             whole_number("i94yr").alias("year"),
             whole_number("i94cit").alias("citizenship_code"),
@@ -412,8 +442,9 @@ __all__ = [
     "visa_class_mix_by_port",
     "quarantined_arrivals",
     "reconcile_fact_to_raw",
-    "records",
+    "distinct_records",
     "sample_arrivals_by_port",
+    "stored_records",
     "top_origin_countries_per_port",
     "unknown_port_codes",
     "valid_arrivals",

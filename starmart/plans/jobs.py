@@ -46,6 +46,11 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_immigration(_t(spark, folder, ARRIVALS), _ports(spark, folder))
 
 
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct whole arrival rows, stored once per input in the shared folder."""
+    return arrival_reports.stored_records(_t(spark, folder, ARRIVALS), table_path(folder, ARRIVALS))
+
+
 def _dim_airport(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dim_airport(_t(spark, folder, AIRPORTS), _ports(spark, folder))
 
@@ -215,15 +220,15 @@ def age_birth_year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over arrival records.
 
 def age_distribution_by_visa(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.age_distribution_by_visa(_t(spark, folder, ARRIVALS))
+    return arrival_reports.age_distribution_by_visa(_records(spark, folder))
 
 
 def airline_share_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.airline_share_by_port(_t(spark, folder, ARRIVALS))
+    return arrival_reports.airline_share_by_port(_records(spark, folder))
 
 
 def approx_age_quantiles_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.approx_age_quantiles_by_port(_t(spark, folder, ARRIVALS))
+    return arrival_reports.approx_age_quantiles_by_port(_records(spark, folder))
 
 
 def approx_distinct_travellers_by_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,27 +236,27 @@ def approx_distinct_travellers_by_port(spark: SparkSession, folder: str) -> Data
 
 
 def arrivals_by_citizenship_country(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_citizenship_country(_t(spark, folder, ARRIVALS), _lists(spark, folder))
+    return arrival_reports.arrivals_by_citizenship_country(_records(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_mode(_t(spark, folder, ARRIVALS), _lists(spark, folder))
+    return arrival_reports.arrivals_by_mode(_records(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_visa_category_year(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_visa_category_year(_t(spark, folder, ARRIVALS), _lists(spark, folder))
+    return arrival_reports.arrivals_by_visa_category_year(_records(spark, folder), _lists(spark, folder))
 
 
 def average_stay_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.average_stay_by_country(_t(spark, folder, ARRIVALS))
+    return arrival_reports.average_stay_by_country(_records(spark, folder))
 
 
 def gender_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.gender_mix_by_port(_t(spark, folder, ARRIVALS))
+    return arrival_reports.gender_mix_by_port(_records(spark, folder))
 
 
 def top_origin_countries_per_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.top_origin_countries_per_port(_t(spark, folder, ARRIVALS))
+    return arrival_reports.top_origin_countries_per_port(_records(spark, folder))
 
 
 def daily_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,15 +268,15 @@ def heavy_hitter_ports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.overstay_report(_t(spark, folder, ARRIVALS))
+    return arrival_reports.overstay_report(_records(spark, folder))
 
 
 def visa_class_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.visa_class_mix_by_port(_t(spark, folder, ARRIVALS))
+    return arrival_reports.visa_class_mix_by_port(_records(spark, folder))
 
 
 def residence_vs_citizenship(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.residence_vs_citizenship(_t(spark, folder, ARRIVALS), _lists(spark, folder))
+    return arrival_reports.residence_vs_citizenship(_records(spark, folder), _lists(spark, folder))
 
 
 def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_approx_distinct_within_five_percent(spark):
 
 def test_approx_quantiles_within_rank_error(spark):
     arrivals = read_table(spark, data_dir("odd"), ARRIVALS)
-    got = arrival_reports.approx_age_quantiles_by_port(arrivals).collect()
+    got = arrival_reports.approx_age_quantiles_by_port(arrival_reports.distinct_records(arrivals)).collect()
     ages = (
         arrivals.distinct().where(F.col("i94bir").isNotNull())
         .groupBy("i94port").agg(F.collect_list(F.col("i94bir").cast("int")).alias("ages")).collect()

@@ -12,8 +12,6 @@ windows (shares, top positions) run on the small aggregated result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,24 +33,11 @@ def stored_records(arrivals: DataFrame, input_path: str) -> DataFrame:
     """``distinct_records(arrivals)``, computed once per input and kept in the shared folder.
 
     The whole-row dedup shuffles every column of every row, so the record
-    reports share one: the first run writes the distinct rows as Parquet below
-    the shared folder, in a folder named for the fingerprint of the files at
-    ``input_path`` (names, sizes, change times) and the columns; later runs
-    over unchanged files read them back, and each report then scans only the
-    columns it needs. Each write goes to a fresh attempt folder and is
-    published by a marker written after its commit, so a stopped or
-    concurrent run never exposes partial rows.
+    reports share one (see ``storage.stored_once``); each report then scans
+    only the columns it needs. ``input_path`` names the files ``arrivals``
+    was read from.
     """
-    spark = arrivals.sparkSession
-    fp = storage.fingerprint(spark, [input_path], salt="records-1|" + ",".join(arrivals.columns))
-    base = f"{storage.storage_root(spark)}/starmart/records-{fp[:24]}"
-    marker = f"{base}/_CURRENT"
-    current = storage.read_text(spark, marker)
-    if current is None or not storage.path_exists(spark, f"{base}/{current}/_SUCCESS"):
-        current = f"attempt-{uuid.uuid4().hex}"
-        distinct_records(arrivals).write.mode("errorifexists").parquet(f"{base}/{current}")
-        storage.write_text(spark, marker, current)
-    return spark.read.schema(arrivals.schema).parquet(f"{base}/{current}").select(*arrivals.columns)
+    return storage.stored_once(distinct_records(arrivals), "records", [input_path])
 
 
 def _share(count: str, *over: str) -> Column:

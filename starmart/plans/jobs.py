@@ -46,6 +46,17 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_immigration(_t(spark, folder, ARRIVALS), _ports(spark, folder))
 
 
+def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table, deduplicated once per input and kept in the shared folder.
+
+    The reports over the fact table read it from there, so its dedup shuffle
+    runs once for all of them.
+    """
+    return storage.stored_once(
+        _fact(spark, folder), "fact", [table_path(folder, ARRIVALS), table_path(folder, LABEL_LINES)]
+    )
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct whole arrival rows, stored once per input in the shared folder."""
     return arrival_reports.stored_records(_t(spark, folder, ARRIVALS), table_path(folder, ARRIVALS))
@@ -181,7 +192,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return checks.referential_integrity_report(
-        _fact(spark, folder), _dim_airport(spark, folder), _ports(spark, folder), _lists(spark, folder)
+        _stored_fact(spark, folder), _dim_airport(spark, folder), _ports(spark, folder), _lists(spark, folder)
     )
 
 
@@ -210,7 +221,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_to_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.reconcile_fact_to_raw(_t(spark, folder, ARRIVALS), _fact(spark, folder))
+    return arrival_reports.reconcile_fact_to_raw(_t(spark, folder, ARRIVALS), _stored_fact(spark, folder))
 
 
 def age_birth_year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,74 +297,74 @@ def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over the fact table.
 
 def arrivals_by_port_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_port_month(_fact(spark, folder), _ports(spark, folder))
+    return port_reports.arrivals_by_port_month(_stored_fact(spark, folder), _ports(spark, folder))
 
 
 def arrivals_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_state_month(_fact(spark, folder), _lists(spark, folder))
+    return port_reports.arrivals_by_state_month(_stored_fact(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_destination_city(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_destination_city(_fact(spark, folder))
+    return port_reports.arrivals_by_destination_city(_stored_fact(spark, folder))
 
 
 def arrivals_rollup_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_rollup_dashboard(_fact(spark, folder))
+    return port_reports.arrivals_rollup_dashboard(_stored_fact(spark, folder))
 
 
 def port_monthly_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_monthly_running_total(_fact(spark, folder))
+    return port_reports.port_monthly_running_total(_stored_fact(spark, folder))
 
 
 def port_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_rank_by_month(_fact(spark, folder))
+    return port_reports.port_rank_by_month(_stored_fact(spark, folder))
 
 
 def port_to_state_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_to_state_flows(_fact(spark, folder))
+    return port_reports.port_to_state_flows(_stored_fact(spark, folder))
 
 
 def port_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_yoy_growth(_fact(spark, folder))
+    return port_reports.port_yoy_growth(_stored_fact(spark, folder))
 
 
 def seasonal_arrival_index(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.seasonal_arrival_index(_fact(spark, folder))
+    return port_reports.seasonal_arrival_index(_stored_fact(spark, folder))
 
 
 def top_ports_per_state(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.top_ports_per_state(_fact(spark, folder))
+    return port_reports.top_ports_per_state(_stored_fact(spark, folder))
 
 
 def arrival_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrival_volume_forecast(_fact(spark, folder))
+    return port_reports.arrival_volume_forecast(_stored_fact(spark, folder))
 
 
 def port_month_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_month_anomalies(_fact(spark, folder))
+    return port_reports.port_month_anomalies(_stored_fact(spark, folder))
 
 
 def port_arrival_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_arrival_profile_clusters(_fact(spark, folder))
+    return port_reports.port_arrival_profile_clusters(_stored_fact(spark, folder))
 
 
 # Analyses over the star.
 
 def temperature_vs_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.temperature_vs_arrivals(_fact(spark, folder), _dim_temperature(spark, folder))
+    return analyses.temperature_vs_arrivals(_stored_fact(spark, folder), _dim_temperature(spark, folder))
 
 
 def diversity_vs_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.diversity_vs_growth(_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.diversity_vs_growth(_stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def busiest_airports(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.busiest_airports(_fact(spark, folder), _dim_airport(spark, folder))
+    return analyses.busiest_airports(_stored_fact(spark, folder), _dim_airport(spark, folder))
 
 
 def arrivals_vs_foreign_born(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.arrivals_vs_foreign_born(
-        _fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
+        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
         _dim_temperature(spark, folder),
     )
 
@@ -367,7 +378,7 @@ def airport_nearest_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_arrivals_vs_population(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.city_arrivals_vs_population(_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.city_arrivals_vs_population(_stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def city_diversity_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +390,7 @@ def state_demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_arrivals_vs_foreign_born(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.state_arrivals_vs_foreign_born(_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.state_arrivals_vs_foreign_born(_stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def temperature_location_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,13 +399,13 @@ def temperature_location_conflicts(spark: SparkSession, folder: str) -> DataFram
 
 def arrival_drivers_regression(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.arrival_drivers_regression(
-        _fact(spark, folder), _dim_temperature(spark, folder), _dim_demographics(spark, folder)
+        _stored_fact(spark, folder), _dim_temperature(spark, folder), _dim_demographics(spark, folder)
     )
 
 
 def conform_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.conform_fact_keys(
-        _fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder)
+        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder)
     )
 
 

@@ -10,6 +10,7 @@ code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,3 +115,27 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
         for entry in sorted(entries):
             digest.update(entry.encode("utf-8"))
     return digest.hexdigest()
+
+
+def stored_once(df: DataFrame, name: str, input_paths: list[str]) -> DataFrame:
+    """``df``, computed once per input and kept in the shared folder.
+
+    ``df`` must be derived from the files at ``input_paths`` only. The first
+    call writes it as Parquet below the shared folder, in a folder named for
+    ``name``, the columns and the fingerprint of those files (names, sizes,
+    change times); later calls over unchanged files read it back, so jobs
+    that share an expensive step (a wide dedup) pay for it once and then scan
+    only the columns they need. Each write goes to a fresh attempt folder and
+    is published by a marker written after its commit, so a stopped or
+    concurrent run never exposes partial rows.
+    """
+    spark = df.sparkSession
+    fp = fingerprint(spark, input_paths, salt=f"{name}-1|" + ",".join(df.columns))
+    base = f"{storage_root(spark)}/starmart/{name}-{fp[:24]}"
+    marker = f"{base}/_CURRENT"
+    current = read_text(spark, marker)
+    if current is None or not path_exists(spark, f"{base}/{current}/_SUCCESS"):
+        current = f"attempt-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{base}/{current}")
+        write_text(spark, marker, current)
+    return spark.read.schema(df.schema).parquet(f"{base}/{current}").select(*df.columns)

@@ -117,7 +117,7 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return digest.hexdigest()
 
 
-def stored_once(df: DataFrame, name: str, input_paths: list[str]) -> DataFrame:
+def stored_once(df: DataFrame, name: str, input_paths: list[str], version: str = "1") -> DataFrame:
     """``df``, computed once per input and kept in the shared folder.
 
     ``df`` must be derived from the files at ``input_paths`` only. The first
@@ -127,10 +127,12 @@ def stored_once(df: DataFrame, name: str, input_paths: list[str]) -> DataFrame:
     that share an expensive step (a wide dedup) pay for it once and then scan
     only the columns they need. Each write goes to a fresh attempt folder and
     is published by a marker written after its commit, so a stopped or
-    concurrent run never exposes partial rows.
+    concurrent run never exposes partial rows. Callers change ``version``
+    when they change how ``df`` is computed, so older stored rows are not
+    read for the new definition.
     """
     spark = df.sparkSession
-    fp = fingerprint(spark, input_paths, salt=f"{name}-1|" + ",".join(df.columns))
+    fp = fingerprint(spark, input_paths, salt=f"{name}-{version}|" + ",".join(df.columns))
     base = f"{storage_root(spark)}/starmart/{name}-{fp[:24]}"
     marker = f"{base}/_CURRENT"
     current = read_text(spark, marker)

@@ -53,7 +53,10 @@ def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     runs once for all of them.
     """
     return storage.stored_once(
-        _fact(spark, folder), "fact", [table_path(folder, ARRIVALS), table_path(folder, LABEL_LINES)]
+        _fact(spark, folder),
+        "fact",
+        [table_path(folder, ARRIVALS), table_path(folder, LABEL_LINES)],
+        version=build.BUILD_VERSION,
     )
 
 

@@ -56,3 +56,11 @@ def test_radius_analyses_have_no_cartesian_product(spark):
     for job in (jobs.arrivals_vs_foreign_born, jobs.airport_nearest_climate):
         plan = plan_of(job(spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_reports_over_stored_tables_scan_only_their_columns(spark):
+    plan = plan_of(jobs.gender_mix_by_port(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<i94port:string,gender:string>" in plan
+    plan = plan_of(jobs.port_rank_by_month(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<port:string,month:int,year:int>" in plan
+    assert "i94_arrivals" not in plan

@@ -164,6 +164,45 @@ def average_stay_by_country(records: DataFrame) -> DataFrame:
     )
 
 
+# Lower bounds, in days, of the stay-length bands; the last band is open.
+STAY_BAND_STARTS = [0, 4, 8, 15, 31, 91, 181]
+
+
+def stay_length_by_visa(records: DataFrame, lists: DataFrame) -> DataFrame:
+    """Records per visa category and stay-length band, with the band's share of the category.
+
+    Over records with an arrival and a departure day and departure on or after
+    arrival (as in ``average_stay_by_country``): ``stay_days`` is departure
+    minus arrival in whole days, banded by ``STAY_BAND_STARTS``.
+    ``band_end_days`` is the band's last day, null for the open last band.
+    """
+    stay = whole_number("depdate") - whole_number("arrdate")
+    start = F.lit(None).cast("int")
+    end = F.lit(None).cast("int")
+    for lower, upper in zip(STAY_BAND_STARTS, STAY_BAND_STARTS[1:] + [None]):
+        start = F.when(stay >= lower, F.lit(lower)).otherwise(start)
+        end = F.when(stay >= lower, F.lit(upper - 1 if upper is not None else None).cast("int")).otherwise(end)
+    counts = (
+        records.where(
+            F.col("arrdate").isNotNull()
+            & F.col("depdate").isNotNull()
+            & (F.col("depdate") >= F.col("arrdate"))
+        )
+        .select(
+            whole_number("i94visa").alias("visa_code"),
+            start.alias("band_start_days"),
+            end.alias("band_end_days"),
+        )
+        .groupBy("visa_code", "band_start_days", "band_end_days")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    named = _decode(counts, F.col("visa_code"), lists, "visa_l", "visa_category")
+    return named.select(
+        "visa_code", "visa_category", "band_start_days", "band_end_days", "arrivals",
+        _share("arrivals", "visa_code").alias("share"),
+    )
+
+
 def gender_mix_by_port(records: DataFrame) -> DataFrame:
     """Records per port split by gender ('F', 'M', other), with the female share."""
     counts = (
@@ -429,6 +468,7 @@ __all__ = [
     "reconcile_fact_to_raw",
     "distinct_records",
     "sample_arrivals_by_port",
+    "stay_length_by_visa",
     "stored_records",
     "top_origin_countries_per_port",
     "unknown_port_codes",

@@ -131,6 +131,42 @@ def arrivals_by_mode(records: DataFrame, lists: DataFrame) -> DataFrame:
     return named.select("year", "mode_code", "mode_name", "arrivals")
 
 
+# Codes of the mode-of-arrival list (i94mode): 1 air, 2 sea, 3 land.
+MODE_CODES = {"air": 1, "sea": 2, "land": 3}
+
+
+def port_arrival_mode_shift(records: DataFrame) -> DataFrame:
+    """Per port and year, the shares of air, sea and land records and their change.
+
+    Shares are of all the port-year's records (records with another or no
+    mode count in ``arrivals`` only). ``<mode>_share_change`` is the share
+    minus the share of the year before, null when the port has no records in
+    that year (gaps are not bridged).
+    """
+    mode = whole_number("i94mode")
+    counts = (
+        records.where(F.col("i94port").isNotNull())
+        .groupBy(F.col("i94port").alias("port"), whole_number("i94yr").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            *[F.count_if(mode == code).alias(f"_{name}") for name, code in MODE_CODES.items()],
+        )
+    )
+    order = Window.partitionBy("port").orderBy("year")
+    follows = F.lag("year").over(order) == F.col("year") - 1
+    shares = counts.select(
+        "port", "year", "arrivals",
+        *[(F.col(f"_{name}") / F.col("arrivals")).cast("double").alias(f"{name}_share") for name in MODE_CODES],
+    )
+    changes = [
+        F.when(follows, F.col(f"{name}_share") - F.lag(f"{name}_share").over(order))
+        .cast("double")
+        .alias(f"{name}_share_change")
+        for name in MODE_CODES
+    ]
+    return shares.select("*", *changes)
+
+
 def arrivals_by_visa_category_year(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Records per year and visa category, with the category name."""
     counts = (
@@ -462,6 +498,7 @@ __all__ = [
     "heavy_hitter_ports",
     "late_arrival_report",
     "overstay_report",
+    "port_arrival_mode_shift",
     "residence_vs_citizenship",
     "visa_class_mix_by_port",
     "quarantined_arrivals",

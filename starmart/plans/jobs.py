@@ -265,6 +265,10 @@ def average_stay_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.average_stay_by_country(_records(spark, folder))
 
 
+def port_arrival_mode_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_reports.port_arrival_mode_shift(_records(spark, folder))
+
+
 def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.stay_length_by_visa(_records(spark, folder), _lists(spark, folder))
 

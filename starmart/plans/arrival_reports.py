@@ -465,19 +465,33 @@ def valid_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrival_rejections(arrivals).where(F.col("reason").isNull()).drop("reason")
 
 
-def reconcile_fact_to_raw(arrivals: DataFrame, fact: DataFrame) -> DataFrame:
-    """Raw rows, distinct raw rows and fact rows per reporting month."""
-    per_row = arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_n"))
-    raw = per_row.groupBy(
-        whole_number("i94yr").alias("year"), whole_number("i94mon").alias("month")
-    ).agg(F.sum("_n").cast("bigint").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw_rows"))
-    facts = fact.groupBy("year", "month").agg(F.count(F.lit(1)).alias("fact_rows"))
+def reconcile_fact_to_raw(arrivals: DataFrame, records: DataFrame, fact: DataFrame) -> DataFrame:
+    """Raw rows, distinct raw rows and fact rows per reporting month.
+
+    ``records`` are the distinct whole rows of ``arrivals`` (``distinct_records``
+    or ``stored_records``) and ``fact`` the fact table built from them, so each
+    count is a grouped count with map-side partial aggregation; no step here
+    shuffles whole rows.
+    """
+    def per_month(df: DataFrame, alias: str) -> DataFrame:
+        return df.groupBy(
+            whole_number("i94yr").alias("year"), whole_number("i94mon").alias("month")
+        ).agg(F.count(F.lit(1)).alias(alias))
+
+    raw = per_month(arrivals, "raw_rows")
+    distinct = per_month(records, "distinct_raw_rows").withColumnsRenamed({"year": "_y", "month": "_m"})
+    facts = fact.groupBy(F.col("year").alias("_fy"), F.col("month").alias("_fm")).agg(
+        F.count(F.lit(1)).alias("fact_rows")
+    )
     joined = raw.join(
-        facts,
-        raw.year.eqNullSafe(facts.year) & raw.month.eqNullSafe(facts.month),
-        "left",
-    ).select(raw.year, raw.month, "raw_rows", "distinct_raw_rows",
-             F.coalesce(facts.fact_rows, F.lit(0)).alias("fact_rows"))
+        distinct, raw.year.eqNullSafe(distinct._y) & raw.month.eqNullSafe(distinct._m), "left"
+    ).join(
+        facts, F.col("year").eqNullSafe(F.col("_fy")) & F.col("month").eqNullSafe(F.col("_fm")), "left"
+    ).select(
+        "year", "month", "raw_rows",
+        F.coalesce("distinct_raw_rows", F.lit(0)).alias("distinct_raw_rows"),
+        F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
+    )
     return joined.withColumn("dropped", F.col("raw_rows") - F.col("fact_rows"))
 
 

@@ -224,7 +224,9 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_to_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.reconcile_fact_to_raw(_t(spark, folder, ARRIVALS), _stored_fact(spark, folder))
+    return arrival_reports.reconcile_fact_to_raw(
+        _t(spark, folder, ARRIVALS), _records(spark, folder), _stored_fact(spark, folder)
+    )
 
 
 def age_birth_year_mismatches(spark: SparkSession, folder: str) -> DataFrame:

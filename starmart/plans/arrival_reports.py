@@ -297,15 +297,26 @@ def late_arrival_report(arrivals: DataFrame) -> DataFrame:
     return counts.withColumn("late_share", (F.col("late_rows") / F.col("rows")).cast("double"))
 
 
-def duplicate_record_ids(arrivals: DataFrame) -> DataFrame:
-    """Record numbers carried by more than one distinct row, with row counts."""
-    per_row = arrivals.where(F.col("cicid").isNotNull()).groupBy(*arrivals.columns).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_id = per_row.groupBy(whole_number("cicid", "bigint").alias("immigration_number")).agg(
-        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return per_id.where(F.col("distinct_rows") > 1)
+def duplicate_record_ids(arrivals: DataFrame, records: DataFrame) -> DataFrame:
+    """Record numbers carried by more than one distinct row, with row counts.
+
+    ``records`` are the distinct whole rows of ``arrivals`` (``distinct_records``
+    or ``stored_records``). Both sides are counted per record number, so only
+    that one column is shuffled; the two counts meet on the same partitioning.
+    """
+    number = whole_number("cicid", "bigint").alias("immigration_number")
+    repeated = (
+        records.where(F.col("cicid").isNotNull())
+        .groupBy(number)
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+        .where(F.col("distinct_rows") > 1)
+    )
+    rows = arrivals.where(F.col("cicid").isNotNull()).groupBy(number.alias("_number")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    # Null-safe: a cicid that is no whole number (NaN) forms its own group.
+    joined = repeated.join(rows, F.col("immigration_number").eqNullSafe(F.col("_number")))
+    return joined.select("immigration_number", "rows", "distinct_rows")
 
 
 def age_birth_year_mismatches(arrivals: DataFrame, tolerance: float = 1.0) -> DataFrame:

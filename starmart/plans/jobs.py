@@ -216,7 +216,7 @@ def unknown_port_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_record_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.duplicate_record_ids(_t(spark, folder, ARRIVALS))
+    return arrival_reports.duplicate_record_ids(_t(spark, folder, ARRIVALS), _records(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,3 +37,15 @@ def test_records_are_stored_once_and_follow_input_changes(spark, scratch):
     changed = stored_records(spark.read.parquet(path), path)
     assert len(set(_attempts(spark)) - before) == 2
     assert changed.count() == 4
+
+
+def test_repeated_record_numbers_from_narrow_counts(spark):
+    from starmart.plans.arrival_reports import distinct_records, duplicate_record_ids
+
+    # Made-up rows: a NaN record number on two different rows, an exact
+    # repeat (not a conflict), a number on two different rows and null numbers.
+    rows = [(float("nan"), "A"), (float("nan"), "B"), (1.0, "A"), (1.0, "A"),
+            (2.0, "A"), (2.0, "B"), (2.0, "B"), (None, "A"), (None, "B")]
+    df = spark.createDataFrame(rows, "cicid double, i94port string")
+    got = sorted(map(tuple, duplicate_record_ids(df, distinct_records(df)).collect()), key=repr)
+    assert got == [(2, 3, 2), (None, 2, 2)]

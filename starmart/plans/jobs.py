@@ -81,6 +81,13 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return warehouse.build_tables(read_inputs(spark, folder))
 
 
+def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five tables for the check reports, the fact table read from its stored copy."""
+    tables = _tables(spark, folder)
+    tables["fact_immigration"] = _stored_fact(spark, folder)
+    return tables
+
+
 def _out(spark: SparkSession, job: str, folder: str) -> str:
     return storage.job_folder(spark, job, folder)
 
@@ -182,15 +189,15 @@ def quarantine_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # Quality.
 
 def check_non_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.non_empty_report(_tables(spark, folder))
+    return checks.non_empty_report(_report_tables(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.not_null_report(_tables(spark, folder))
+    return checks.not_null_report(_report_tables(spark, folder))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.primary_key_report(_tables(spark, folder))
+    return checks.primary_key_report(_report_tables(spark, folder))
 
 
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,12 @@ table, and returns the operator's full result for the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.llm.language import language_scores
 from starmart.llm.near_duplicates import near_duplicate_classes
+from starmart.llm.neighbours import nearest_neighbours
+from starmart.llm.quality import quality_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +21,28 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of 5-word shingles and its near-duplicate class (Jaccard 0.8 or more)."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def _remainder(column: str, divisor: int) -> Column:
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score; a third of the ids is held out from learning, to measure it."""
+    docs = _table(spark, folder, "documents")
+    learned = _table(spark, folder, "labels").where(_remainder("doc_id", 3) != 1)
+    scores = quality_scores(docs, learned)
+    return scores.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language; a quarter of the ids is held out from learning, to measure it."""
+    docs = _table(spark, folder, "documents")
+    scores = language_scores(docs, docs.where(_remainder("doc_id", 4) != 2))
+    return scores.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one by id, among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.llm.html_text import page_texts
 from starmart.llm.language import language_scores
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
@@ -46,3 +47,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one by id, among all."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's article text and its length."""
+    return page_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))

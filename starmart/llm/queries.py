@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.html_text import page_texts
 from starmart.llm.language import language_scores
+from starmart.llm.mixing import mixed_sources
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.quality import quality_scores
+from starmart.llm.sharding import sharded
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +55,36 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's article text and its length."""
     return page_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+#: Names of the shards that training data is dealt to.
+SHARDS = [f"shard-{i:03d}" for i in range(64)]
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document."""
+    return sharded(_table(spark, folder, "documents").select("doc_id"), SHARDS)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    return mixed_sources(_table(spark, folder, "documents"), (5, 2, 1))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in each document; it is contaminated if they make up a twentieth of its words."""
+    matches = benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    return matches.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def is_contaminated() -> Column:
+    """Whether benchmark passages make up at least a twentieth of a document's words."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))

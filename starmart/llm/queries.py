@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.html_text import page_texts
 from starmart.llm.language import language_scores
+from starmart.llm.licenses import license_matches
 from starmart.llm.mixing import mixed_sources
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.quality import quality_scores
 from starmart.llm.sharding import sharded
+from starmart.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +90,20 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def is_contaminated() -> Column:
     """Whether benchmark passages make up at least a twentieth of a document's words."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold, read back record by record."""
+    records = archived_pages(_table(spark, folder, "pages"), date="2024-01-01T00:00:00Z")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and how like its closest notice is to the licence's own."""
+    matches = license_matches(_table(spark, folder, "documents"))
+    return matches.select(
+        "doc_id",
+        F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["license"]))).alias("licenses"),
+        F.array_max(F.transform("matches", lambda m: m["likeness"])).alias("likeness"),
+        "matches",
+    )

@@ -1,7 +1,7 @@
 """Shared storage: where jobs keep checkpoints and the tables they write.
 
 All output of the jobs lives below the folder that the cluster names in
-``spark.checkpoint.dir``. That folder is shared by every executor, so a
+``spark.checkpoint.dir``, or below the SQL warehouse where none is named. That folder is shared by every executor, so a
 written table or a checkpoint survives the loss of any executor. Small file
 operations (markers, listings) go through Hadoop's FileSystem API, so the same
 code works on local disks, HDFS and object stores.
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint folder set on the SparkContext; raises when
-    neither is set.
+    Where that is unset, the checkpoint folder set on the SparkContext, or
+    else a folder below the SQL warehouse, which executors share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that all executors share"
-        )
+        own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_starmart"
+        chosen = spark.sparkContext.getCheckpointDir()
+        root = own if not chosen or f"{own.removeprefix('file:')}/" in chosen else chosen
     return root.rstrip("/")
 
 

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.tables import written
@@ -37,9 +37,13 @@ TOKEN_BITS = 50
 #: Most n-grams that the order treats as common (their list is sent to every task).
 COMMON_TOKENS = 1 << 17
 #: Texts of one Arrow batch that must share an n-gram for it to count as common.
-COMMON_IN_BATCH = 8
+COMMON_IN_BATCH = 4
 #: Most members in one group of the matrix; larger groups are split.
 GROUP_MEMBERS = 64
+#: Bits of the map that marks the documents whose sets are compared (16 MB).
+BITMAP_BITS = 1 << 27
+#: Buckets of tokens in a profile.
+BUCKETS = 256
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,6 +95,18 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _profiles(tokens: np.ndarray, starts: np.ndarray) -> pa.Array:
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    counts = np.bincount(text * BUCKETS + (tokens % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS * (len(starts) - 1))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(starts)) * BUCKETS, pa.int32()), pa.array(counts, pa.int32()))
+
+
+def _sums(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit sums over each text's tokens, which together tell different sets apart."""
+    sums = [np.append(np.uint64(0), np.cumsum(mixed(tokens + s))) for s in (np.uint64(1), _ODD)]
+    return [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
+
+
 def _fingerprints(texts: DataFrame, n: int) -> DataFrame:
     """``id, n_shingles, d1, d2``: the set's size and two sums over its tokens, equal for equal sets."""
 
@@ -98,10 +114,9 @@ def _fingerprints(texts: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             for a, b, data, offsets in slices(batch.column("text")):
                 tokens, starts = token_sets(data, offsets, n)
-                sums = [np.append(np.uint64(0), np.cumsum(mixed(tokens + s))) for s in (np.uint64(1), _ODD)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(a, b - a), pa.array(np.diff(starts), pa.int64())]
-                    + [pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for s in sums],
+                    + [pa.array(s) for s in _sums(tokens, starts)],
                     ["id", "n_shingles", "d1", "d2"],
                 )
 
@@ -140,54 +155,111 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _postings(texts: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``token, id, n_shingles`` for the tokens that a partner may have to share."""
+    """``token, id, n_shingles, rest`` for the tokens that a partner may have to share.
+
+    ``rest`` counts the text's tokens from this one on, in the common order.
+    Of texts with equal sets, each task lists only the first that it meets.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[tuple[int, int]] = set()
         for batch in batches:
             for a, b, data, offsets in slices(batch.column("text")):
                 tokens, starts = token_sets(data, offsets, n, sent.value)
                 sizes = np.diff(starts)
-                kept = np.where(sizes > 0, sizes + (-sizes * percent // 100) + 1, 0)
+                new = np.zeros(b - a, bool)
+                for i, one in enumerate(zip(*_sums(tokens, starts), strict=True)):
+                    new[i] = one not in met
+                    met.add(one)
+                kept = np.where(new & (sizes > 0), sizes + (-sizes * percent // 100) + 1, 0)
                 text = np.repeat(np.arange(b - a), kept)
                 at = np.arange(len(text)) - np.repeat(np.cumsum(kept) - kept, kept) + starts[:-1][text]
                 ids = batch.column("id").slice(a, b - a).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[at].view(np.int64)), pa.array(ids[text]), pa.array(sizes[text], pa.int64())],
-                    ["token", "id", "n_shingles"],
+                    [
+                        pa.array(tokens[at].view(np.int64)),
+                        pa.array(ids[text]),
+                        pa.array(sizes[text], pa.int64()),
+                        pa.array(starts[1:][text] - at, pa.int64()),
+                    ],
+                    ["token", "id", "n_shingles", "rest"],
                 )
 
-    return texts.mapInArrow(run, "token long, id long, n_shingles long")
+    return texts.mapInArrow(run, "token long, id long, n_shingles long, rest long")
 
 
-def _sets(texts: DataFrame, n: int) -> DataFrame:
-    """``id, tokens``: each text's whole set."""
+def _of_texts(ids: DataFrame, texts: DataFrame, n: int, profiles: bool) -> DataFrame:
+    """``id, tokens``, the whole sets of the texts with these ids and of a few others; or ``id, profile``.
+
+    A profile counts a set's tokens by bucket. No overlap can exceed the sum
+    of the smaller counts of both sets.
+
+    A bitmap of fixed size goes to all tasks and passes every wanted id, so
+    neither texts nor the sets of unwanted ones are shuffled.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
+    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
+    rows = (
+        ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
+    )
+    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
+    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("bit").to_numpy(zero_copy_only=False)
+            wanted = sent.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
+            batch = batch.filter(pa.array(wanted.astype(bool)))
             for a, b, data, offsets in slices(batch.column("text")):
                 tokens, starts = token_sets(data, offsets, n)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(a, b - a), _lists(tokens, starts)], ["id", "tokens"]
-                )
+                lists = _profiles(tokens, starts) if profiles else _lists(tokens, starts)
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), lists], ["id", kind.split()[0]])
 
-    return texts.mapInArrow(run, "id long, tokens array<long>")
+    kind = "profile array<int>" if profiles else "tokens array<long>"
+    marked = texts.where("id is not null").withColumn("bit", bit)
+    return written(marked.mapInArrow(run, f"id long, {kind}"), "profiles" if profiles else "sets")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the threshold."""
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
+    near = pairs.join(profiles.select(F.col("id").alias("a"), F.col("profile").alias("pa")), "a").join(
+        profiles.select(F.col("id").alias("b"), F.col("profile").alias("pb")), "b"
+    )
+    near = near.where((100 + percent) * _overlap_bound("pa", "pb") >= percent * (_total("pa") + _total("pb")))
+    near = written(near.select("a", "b"), "pairs")
+    sets = _of_texts(near.select(F.explode(F.array("a", "b")).alias("id")), texts, n, profiles=False)
+    joined = near.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("tokens").alias("tb")), "b"
     )
     both = joined.select("a", "b", F.size("ta").alias("na"), F.size("tb").alias("nb"), F.size(F.array_intersect("ta", "tb")).alias("n"))
     return both.where(100 * F.col("n") >= percent * (F.col("na") + F.col("nb") - F.col("n"))).select("a", "b")
 
 
-def _close_sizes(a: str, b: str, percent: int):
+def _total(profile: str | Column) -> Column:
+    return F.aggregate(profile, F.lit(0), lambda done, count: done + count)
+
+
+def _union(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: F.greatest(x, y))
+
+
+def _overlap_bound(a: str, b: str) -> Column:
+    """The most tokens that sets with these profiles can share."""
+    return _total(F.zip_with(a, b, lambda x, y: F.least(x, y)))
+
+
+def _close_sizes(a: str, b: str, percent: int) -> Column:
     """Whether sets of these sizes can reach the threshold at all."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _enough_left(a: str, b: str, rest_a: str, rest_b: str, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` can reach the threshold if this is the first token they share."""
+    return (100 + percent) * F.least(rest_a, rest_b) >= percent * (F.col(a) + F.col(b))
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -204,17 +276,18 @@ def near_duplicate_classes(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     prints = written(_fingerprints(texts, n), "fingerprints")
-    known = prints.where("n_shingles > 0 and id is not null")
-    classes = known.groupBy("n_shingles", "d1", "d2").agg(F.min("id").alias("first"))
-    first = written(classes.select(F.col("first").alias("id")).distinct(), "representatives")
-    representatives = texts.join(first, "id", "left_semi")
+    alike = ["n_shingles", "d1", "d2"]
+    classes = prints.where("n_shingles > 0 and id is not null").groupBy(*alike).agg(F.min("id").alias("first"))
+    firsts = written(prints.join(classes, alike, "left").select("id", "n_shingles", "first"), "firsts")
+    first_of = firsts.where("first is not null").select("id", "first").distinct()
 
-    # Posting lists of the tokens that at least two representatives have.
+    # Posting lists of the tokens that at least two documents have.
     token = Window.partitionBy("token").orderBy("id")
     shared = written(
-        _postings(representatives, n, percent, _common(texts, n))
+        _postings(texts.where("id is not null"), n, percent, _common(texts, n))
         .withColumn("pivot", F.first("id").over(token))
         .withColumn("pivot_n", F.first("n_shingles").over(token))
+        .withColumn("pivot_rest", F.first("rest").over(token))
         .withColumn("next", F.lead("id").over(token))
         .where("id <> pivot or next <> id"),
         "postings",
@@ -222,14 +295,20 @@ def near_duplicate_classes(
 
     # Groups: what is similar to the first document of a shared list.
     pairs = shared.where("id <> pivot").where(_close_sizes("n_shingles", "pivot_n", percent))
-    pairs = pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    sets = written(_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), n).dropDuplicates(["id"]), "sets")
-    links = written(_similar(pairs, sets, percent), "links")
+    pairs = pairs.where(_enough_left("n_shingles", "pivot_n", "rest", "pivot_rest", percent))
+    pairs = (
+        pairs.select("id", "pivot").distinct()
+        .join(first_of.withColumnRenamed("first", "a"), "id")
+        .join(first_of.select(F.col("id").alias("pivot"), F.col("first").alias("b")), "pivot")
+        .select("a", "b").where("a <> b").distinct()
+    )
+    profiles = _of_texts(shared.select("id").distinct().join(first_of, "id").select(F.col("first").alias("id")), texts, n, profiles=True)
+    links = written(_similar(pairs, profiles, texts, n, percent), "links")
     grouped = written(connected_components(links), "groups")
 
     # The matrix: which other groups hold a token of the document.
     member = (
-        shared.select("token", "id", "n_shingles")
+        shared.join(first_of, "id").select("token", F.col("first").alias("id"), "n_shingles", "rest").distinct()
         .join(grouped, "id", "left")
         .withColumn("family", F.coalesce("component_id", "id"))
         .drop("component_id")
@@ -246,39 +325,42 @@ def near_duplicate_classes(
     )
     placed = written(placed, "group_members")
     matrix = open_lists.join(placed.select("id", "part"), "id").groupBy("token", "family", "part").agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("rest").alias("most_rest")
     )
     asked = (
-        open_lists.select("token", "id", "n_shingles", F.col("family").alias("own"))
+        open_lists.select("token", "id", "n_shingles", "rest", F.col("family").alias("own"))
         .join(matrix, "token")
         .where("own > family")
         .where(100 * F.col("n_shingles") >= percent * F.col("least"))
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
+        .where(_enough_left("n_shingles", "least", "rest", "most_rest", percent))
         .select("id", "n_shingles", "family", "part")
         .distinct()
     )
+    asked = written(asked, "asked")
 
-    # The bound: a member shares no more with the document than the group's union does.
+    # The bound: a member shares no more with the document than the group's union does. Sets are
+    # kept as profiles, and the union of profiles has the largest count of each bucket.
     unions = (
-        placed.join(sets, "id")
+        placed.join(asked.select("family", "part").distinct(), ["family", "part"], "left_semi")
+        .join(profiles, "id")
         .groupBy("family", "part")
-        .agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+        .agg(F.collect_list("profile").alias("all"))
+        .select("family", "part", F.aggregate("all", F.array_repeat(F.lit(0), BUCKETS), _union).alias("union"))
     )
     opened = (
-        asked.join(sets, "id")
+        asked.join(profiles, "id")
         .join(unions, ["family", "part"])
-        .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n_shingles"))
+        .where(100 * _overlap_bound("profile", "union") >= percent * F.col("n_shingles"))
         .select(F.col("id").alias("a"), F.col("n_shingles").alias("na"), "family", "part")
     )
     inside = placed.select("family", "part", F.col("id").alias("b"), F.col("n_shingles").alias("nb"))
     across = opened.join(inside, ["family", "part"]).where(_close_sizes("na", "nb", percent)).select("a", "b")
-    more = _similar(across, sets, percent)
+    more = _similar(across, profiles, texts, n, percent)
 
     joined = written(
         connected_components(links.unionByName(more)).select(F.col("id").alias("first"), "component_id"), "classes"
     )
-    named = classes.join(joined, "first", "left").withColumn("component_id", F.coalesce("component_id", "first"))
-    return (
-        prints.join(named.drop("first"), ["n_shingles", "d1", "d2"], "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    return firsts.join(joined, "first", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "first", "id").alias("component_id")
     )

@@ -100,7 +100,9 @@ def mixed_sources(
         F.when(F.col("rest") - F.col("before") <= F.col("best.miss"), F.col("least") - 1).otherwise(F.col("best.hash")).alias("last"),
     )
     plan = targets.join(ends, "source", "left").withColumn("last", F.coalesce("last", F.lit(-1)))
+    # One row per source and bucket, so that the documents of a large source spread over many tasks.
+    plan = buckets.select("source", "bucket").join(plan, "source")
     taken = F.col("size") * (F.col("passes") + (F.col("hash") <= F.col("last")).cast("long"))
-    return sized.join(plan, "source").select(
+    return sized.withColumn("bucket", coarse).join(plan, ["source", "bucket"]).select(
         F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")
     )

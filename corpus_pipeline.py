@@ -9,31 +9,27 @@ read again, so a lost executor never costs an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import benchmark_matches
+from starmart.llm.idsets import without_ids
 from starmart.llm.language import language_scores
-from starmart.llm.mixing import mixed_sources
+from starmart.llm.mixing import mixed_documents
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.queries import SHARDS, is_contaminated
 from starmart.llm.sharding import sharded
 from starmart.llm.tables import written
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in ``gone``; rows without an id stay."""
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of no recognisable language: null texts and texts without a letter."""
-    return _without(docs, language_scores(docs, docs).where("lang_pred = 'und'"))
+    return without_ids(docs, written(language_scores(docs, docs).where("lang_pred = 'und'"), "unknown_language"), "doc_id")
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class; of rows repeated with one id, one."""
     classes = written(near_duplicate_classes(docs), "document_classes")
-    kept = _without(docs, classes.where("component_id <> doc_id"))
+    kept = without_ids(docs, classes.where("component_id <> doc_id"), "doc_id")
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
 
@@ -41,19 +37,15 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
     matches = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, matches.where(is_contaminated()))
+    return without_ids(docs, written(matches.where(is_contaminated()).select("doc_id"), "contaminated"), "doc_id")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that the sources' words meet the mix's targets.
 
-    A document taken three times becomes three equal rows. Documents without
-    words add nothing to a mix and are dropped.
+    A document taken three times becomes three equal rows.
     """
-    taken = mixed_sources(docs, (5, 2, 1)).where("taken > 0")
-    copies = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__copies")).dropDuplicates(["doc_id"])
-    repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-    return repeated.select(docs.columns)
+    return mixed_documents(docs, (5, 2, 1))
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

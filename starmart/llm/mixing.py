@@ -51,25 +51,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     return rated.withColumn("target", target).select("source", "source_size", "target")
 
 
-def mixed_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
-) -> DataFrame:
-    """``id_col, size, source_size, target, taken`` for every row of ``docs``.
+def _name(source_col: str) -> Column:
+    """The source's name, never null, sorting as the source does with null last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col(source_col).cast("string")), F.lit("1"))
 
-    ``size`` is the text's number of words (0 for null) and ``taken`` the words
-    that the mix takes of it: a whole multiple of its size, repeats counted.
-    Null sources are one source. Rows with equal ids in a source are taken
-    alike, and reruns agree. A source without words has target 0; an empty
-    table gives no rows.
-    """
-    # A name that is never null and sorts as the source does, null last.
-    name = F.coalesce(F.concat(F.lit("0"), F.col(source_col).cast("string")), F.lit("1"))
-    bits = COARSE_BITS + FINE_BITS
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_col)), 64 - bits)
-    sized = written(
-        docs.select(F.col(id_col).alias("id"), name.alias("source"), word_count(F.col(text_col)).alias("size"), hashed.alias("hash")),
-        "sized",
+
+def _hash(id_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_col)), 64 - COARSE_BITS - FINE_BITS)
+
+
+def _passes() -> Column:
+    """How often a document is taken: in each whole pass, and once more if its hash is low enough."""
+    return F.col("passes") + (F.col("hash") <= F.col("last")).cast("long")
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    sized = docs.select(
+        F.col(id_col).alias("id"), _name(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), _hash(id_col).alias("hash")
     )
+    return written(sized, "sized")
+
+
+def _plan(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """``source, source_size, target, passes, last``: whole passes and the last hash of the one after them."""
     coarse = F.shiftright("hash", FINE_BITS)
     buckets = written(sized.groupBy("source", coarse.alias("bucket")).agg(F.sum("size").alias("size")), "buckets")
     targets = source_targets(buckets.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
@@ -99,10 +103,34 @@ def mixed_sources(
         "source",
         F.when(F.col("rest") - F.col("before") <= F.col("best.miss"), F.col("least") - 1).otherwise(F.col("best.hash")).alias("last"),
     )
-    plan = targets.join(ends, "source", "left").withColumn("last", F.coalesce("last", F.lit(-1)))
-    # One row per source and bucket, so that the documents of a large source spread over many tasks.
-    plan = buckets.select("source", "bucket").join(plan, "source")
-    taken = F.col("size") * (F.col("passes") + (F.col("hash") <= F.col("last")).cast("long"))
-    return sized.withColumn("bucket", coarse).join(plan, ["source", "bucket"]).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")
+    # Written, so that its size is known: a table of few sources is then sent to the documents.
+    return written(
+        targets.join(ends, "source", "left").withColumn("last", F.coalesce("last", F.lit(-1))).drop("rest"), "mix_plan"
     )
+
+
+def mixed_sources(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
+    """``id_col, size, source_size, target, taken`` for every row of ``docs``.
+
+    ``size`` is the text's number of words (0 for null) and ``taken`` the words
+    that the mix takes of it: a whole multiple of its size, repeats counted.
+    Null sources are one source. Rows with equal ids in a source are taken
+    alike, and reruns agree. A source without words has target 0; an empty
+    table gives no rows.
+    """
+    sized = _sized(docs, id_col, text_col, source_col)
+    return sized.join(_plan(sized, weights), "source").select(
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * _passes()).cast("long").alias("taken")
+    )
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
+    """The rows of ``docs`` as often as ``mixed_sources`` takes them: left out, once, or repeated."""
+    plan = _plan(_sized(docs, id_col, text_col, source_col), weights).select(F.col("source").alias("__source"), "passes", "last")
+    rows = docs.select(F.struct("*").alias("row"), _name(source_col).alias("__source"), _hash(id_col).alias("hash"))
+    times = rows.join(plan, "__source").withColumn("times", _passes()).where("times > 0")
+    return times.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")

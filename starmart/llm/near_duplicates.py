@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.idsets import id_bit, id_bitmap, is_marked
 from starmart.llm.tables import written
 from starmart.llm.words import SPACED_WORDS, mixed, slices, words_of
 
@@ -40,8 +41,6 @@ COMMON_TOKENS = 1 << 17
 COMMON_IN_BATCH = 4
 #: Most members in one group of the matrix; larger groups are split.
 GROUP_MEMBERS = 64
-#: Bits of the map that marks the documents whose sets are compared (16 MB).
-BITMAP_BITS = 1 << 27
 #: Buckets of tokens in a profile.
 BUCKETS = 256
 
@@ -198,27 +197,18 @@ def _of_texts(ids: DataFrame, texts: DataFrame, n: int, profiles: bool) -> DataF
     A bitmap of fixed size goes to all tasks and passes every wanted id, so
     neither texts nor the sets of unwanted ones are shuffled.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
-    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    rows = (
-        ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
-    )
-    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
+    sent = texts.sparkSession.sparkContext.broadcast(id_bitmap(ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("bit").to_numpy(zero_copy_only=False)
-            wanted = sent.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
-            batch = batch.filter(pa.array(wanted.astype(bool)))
+            batch = batch.filter(pa.array(is_marked(sent.value, batch.column("bit").to_numpy(zero_copy_only=False))))
             for a, b, data, offsets in slices(batch.column("text")):
                 tokens, starts = token_sets(data, offsets, n)
                 lists = _profiles(tokens, starts) if profiles else _lists(tokens, starts)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), lists], ["id", kind.split()[0]])
 
     kind = "profile array<int>" if profiles else "tokens array<long>"
-    marked = texts.where("id is not null").withColumn("bit", bit)
+    marked = texts.where("id is not null").withColumn("bit", id_bit("id"))
     return written(marked.mapInArrow(run, f"id long, {kind}"), "profiles" if profiles else "sets")
 
 
@@ -307,14 +297,21 @@ def near_duplicate_classes(
     grouped = written(connected_components(links), "groups")
 
     # The matrix: which other groups hold a token of the document.
-    member = (
-        shared.join(first_of, "id").select("token", F.col("first").alias("id"), "n_shingles", "rest").distinct()
-        .join(grouped, "id", "left")
-        .withColumn("family", F.coalesce("component_id", "id"))
-        .drop("component_id")
+    families = first_of.join(grouped.withColumnRenamed("id", "first"), "first", "left").select(
+        "id", "first", F.coalesce("component_id", "first").alias("family")
+    )
+    holders = Window.partitionBy("token")
+    open_lists = written(
+        shared.select("token", "id", "n_shingles", "rest")
+        .join(families, "id")
+        .select("token", F.col("first").alias("id"), "n_shingles", "rest", "family")
+        .withColumn("lo", F.min("family").over(holders))
+        .withColumn("hi", F.max("family").over(holders))
+        .where("lo <> hi")
+        .drop("lo", "hi")
+        .dropDuplicates(["token", "id"]),
+        "open_lists",
     )
-    mixed_tokens = member.groupBy("token").agg(F.min("family").alias("lo"), F.max("family").alias("hi")).where("lo <> hi")
-    open_lists = written(member.join(mixed_tokens.select("token"), "token"), "open_lists")
     size = open_lists.select("family", "id").distinct().groupBy("family").agg(F.count("*").alias("members"))
     placed = (
         open_lists.select("family", "id", "n_shingles")

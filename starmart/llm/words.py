@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; bounds the arrays that a task holds.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Most texts handled at once (their number must fit beside a token in 64 bits).
 SLICE_TEXTS = 1 << 13
 #: Words longer than this many bytes are hashed one by one.

@@ -3,7 +3,7 @@
 The streaming jobs keep their deduplication state in the sink tables
 themselves, not in the state store: each micro-batch appends only the rows
 its target partitions do not hold yet (a null-safe anti-join against those
-partitions, pruned by dynamic partition pruning), then recounts the touched
+partitions, which are named in the scan's filter, so no others are read), then recounts the touched
 partitions. State therefore lives in shared storage, grows with the table and
 not with executor memory, and a micro-batch that is replayed after a failure
 appends nothing twice.
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +26,20 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str])
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def stored_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, touched: Sequence[Row], partition_columns: Sequence[str]
+) -> DataFrame:
+    """The stored rows of the ``touched`` partitions; no other partition is read."""
+    wanted = [
+        reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_columns]) for row in touched
+    ]
+    stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return stored.where(reduce(lambda a, b: a | b, wanted, F.lit(False)))
+
+
 def append_new_rows(
     rows: DataFrame, path: str, schema: T.StructType, partition_columns: Sequence[str]
-) -> DataFrame:
+) -> list[Row]:
     """Append the distinct ``rows`` that ``path`` does not hold; return the touched partitions.
 
     ``rows`` must have the columns of ``schema``. Rows equal to stored ones
@@ -39,27 +50,24 @@ def append_new_rows(
     # Used three times below; a lost block is recomputed from the batch's files.
     fresh = rows.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # One row per partition the batch touches: bounded by the months in one batch.
-    touched = fresh.select(*partition_columns).distinct()
-    if storage.path_exists(spark, f"{path}/_SUCCESS"):
-        stored = spark.read.schema(schema).parquet(path).select(*cols)
-        stored = stored.join(
-            F.broadcast(touched), _null_safe_match(stored, touched, partition_columns), "left_semi"
-        )
+    touched = fresh.select(*partition_columns).distinct().collect()
+    # Any folder counts: a commit that stopped half-way leaves rows without a marker.
+    if storage.path_exists(spark, path):
+        stored = stored_partitions(spark, path, schema, touched, partition_columns)
         new_rows = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
     else:
         new_rows = fresh
     # Written as spread by the dedup shuffle: a month with many rows gets many writers.
     new_rows.write.mode("append").partitionBy(*partition_columns).parquet(path)
-    touched = touched.collect()
     fresh.unpersist()
-    return rows.sparkSession.createDataFrame(touched, fresh.select(*partition_columns).schema)
+    return touched
 
 
 def recount_partitions(
     spark: SparkSession,
     keys_path: str,
     keys_schema: T.StructType,
-    touched: DataFrame,
+    touched: Sequence[Row],
     partition_columns: Sequence[str],
     group_columns: Sequence[str],
     counts_path: str,
@@ -69,8 +77,7 @@ def recount_partitions(
     Counts are rows of the key table per ``group_columns``; only the touched
     partitions are read and replaced (dynamic partition overwrite).
     """
-    keys = spark.read.schema(keys_schema).parquet(keys_path)
-    keys = keys.join(F.broadcast(touched), _null_safe_match(keys, touched, partition_columns), "left_semi")
+    keys = stored_partitions(spark, keys_path, keys_schema, touched, partition_columns)
     counts = keys.groupBy(*group_columns).agg(F.count(F.lit(1)).alias("arrivals"))
     (
         counts.repartition(*partition_columns)

@@ -6,8 +6,6 @@ error, also with ANSI mode on.
 """
 
 from starmart.functions.dates import (
-    date_month,
-    date_year,
     parse_date_text,
     period_index,
     sas_days_to_date,
@@ -18,9 +16,7 @@ from starmart.functions.text import (
     composite_key,
     label_city,
     label_state,
-    map_literal_lookup,
     quoted_text,
-    regex_extract_pair,
     replace_spaces,
     split_coordinates,
     split_piece,
@@ -30,18 +26,14 @@ from starmart.functions.text import (
 
 __all__ = [
     "composite_key",
-    "date_month",
-    "date_year",
     "haversine_km",
     "integer_text_to_long",
     "label_city",
     "label_state",
-    "map_literal_lookup",
     "parse_date_text",
     "parse_hemisphere_degrees",
     "period_index",
     "quoted_text",
-    "regex_extract_pair",
     "replace_spaces",
     "sas_days_to_date",
     "split_coordinates",

@@ -25,16 +25,6 @@ def parse_date_text(text: Column | str, pattern: str) -> Column:
     return F.try_to_date(_col(text), pattern)
 
 
-def date_year(text: Column | str) -> Column:
-    """Year of an ISO date string, null when it is not a date."""
-    return F.year(_col(text).try_cast("date"))
-
-
-def date_month(text: Column | str) -> Column:
-    """Month (1 to 12) of an ISO date string, null when it is not a date."""
-    return F.month(_col(text).try_cast("date"))
-
-
 def period_index(year: Column | str, month: Column | str) -> Column:
     """Months since year 0: ``year * 12 + month``; differences count months."""
     return _col(year) * 12 + _col(month)

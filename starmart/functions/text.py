@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,11 +56,6 @@ def quoted_text(raw: Column | str) -> Column:
     return F.replace(_col(raw), F.lit("''"), F.lit("'"))
 
 
-def regex_extract_pair(line: Column | str, pattern: str) -> tuple[Column, Column]:
-    """Groups 1 and 2 of ``pattern`` in ``line``; empty strings when it does not match."""
-    return F.regexp_extract(_col(line), pattern, 1), F.regexp_extract(_col(line), pattern, 2)
-
-
 def label_city(label: Column | str) -> Column:
     """Upper-cased, trimmed text before the last ', ' of a label; null without one."""
     c = _col(label)
@@ -74,17 +67,3 @@ def label_state(label: Column | str) -> Column:
     """Trimmed text after the last ', ' of a label; null without one."""
     c = _col(label)
     return F.when(F.instr(c, ", ") > 0, F.trim(F.substring_index(c, ", ", -1)))
-
-
-def map_literal_lookup(mapping: Mapping[str, str], key: Column | str) -> Column:
-    """Value of ``key`` in a small literal dictionary, null when absent.
-
-    Only for dictionaries that are fixed and tiny; a lookup table that can grow
-    belongs in a join (see ``starmart.operators.lookup_enrich``).
-    """
-    if not mapping:
-        return F.lit(None).cast("string")
-    pairs: list[Column] = []
-    for k, v in mapping.items():
-        pairs.extend([F.lit(k), F.lit(v)])
-    return F.try_element_at(F.create_map(*pairs), _col(key))

@@ -29,14 +29,14 @@ class NullKeyError(ValueError):
 def require_table(name: str, df: DataFrame | None) -> DataFrame:
     """``df`` itself; raises ``MissingTableError`` when it was not built."""
     if df is None:
-        raise MissingTableError(f"Data quality check failed: table {name} does not exist")
+        raise MissingTableError(f"{name}: no such table was built")
     return df
 
 
 def require_non_empty(name: str, df: DataFrame | None) -> None:
     """Raise ``MissingTableError`` for no table and ``EmptyTableError`` for no rows."""
     if require_table(name, df).isEmpty():
-        raise EmptyTableError(f"Data quality check failed: table {name} exists but holds no rows")
+        raise EmptyTableError(f"{name}: the table was built without a single row")
 
 
 def require_not_null(name: str, df: DataFrame, columns: Sequence[str]) -> None:

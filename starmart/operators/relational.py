@@ -1,74 +1,18 @@
-"""Composable relational steps: ``DataFrame -> DataFrame`` functions.
-
-Each takes column names as arguments, so steps chain with
-``DataFrame.transform`` and stay declarative: Catalyst prunes columns and
-pushes filters into the scans below them.
-"""
+"""Relational steps that Spark has no single call for."""
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_alias(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Keep, order and name columns: ``{source: alias}``."""
-    return df.select(*[F.col(src).alias(alias) for src, alias in columns.items()])
-
-
-def derive_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Append columns, or replace those of the same name."""
-    return df.withColumns(dict(columns))
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename one column."""
-    return df.withColumnRenamed(old, new)
-
-
 def rename_by_mapping(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename many columns at once; names not present are ignored."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
-def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Drop rows where any column of ``subset`` is null."""
-    return df.na.drop(how="any", subset=list(subset))
-
-
-def filter_since_date(df: DataFrame, column: str, start: datetime.date | str) -> DataFrame:
-    """Rows whose ``column`` parses as a date on or after ``start``."""
-    if isinstance(start, str):
-        start = datetime.date.fromisoformat(start)
-    return df.where(F.col(column).try_cast("date") >= F.lit(start))
-
-
-def filter_equals_and(df: DataFrame, predicates: Mapping[str, object]) -> DataFrame:
-    """Rows where every ``column == value`` holds exactly; nulls fail."""
-    cond = F.lit(True)
-    for name, value in predicates.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(F.coalesce(cond, F.lit(False)))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to the given types; a value that does not fit becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row dedup; nulls compare equal."""
-    return df.distinct()
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Unweighted mean of ``value`` per group; map-side partial aggregation."""
-    return df.groupBy(*keys).agg(F.avg(value).alias(alias or value))
-
-
 def pivot_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -90,23 +34,6 @@ def pivot_sum(
     return rename_by_mapping(pivoted, names or {})
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, one column ``rows``: the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def join_inner_equi(left: DataFrame, right: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """Inner equi-join on shared key names; null keys never match."""
-    return left.join(right, on=keys if isinstance(keys, str) else list(keys), how="inner")
-
-
-def sql_over_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Register ``views`` under their names and run ``sql`` over them."""
-    for name, frame in views.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Rows of all frames, matched by column name."""
     frames = list(frames)

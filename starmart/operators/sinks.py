@@ -25,7 +25,8 @@ def sink_parquet_partitioned(
     """
     cols = list(columns)
     out = df.repartition(*cols) if files_per_partition else df
-    out.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    # Static, whatever the session says: partitions absent from the new rows must go.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -31,11 +31,6 @@ def guarded_corr(x: Column | str, y: Column | str) -> Column:
     )
 
 
-def guarded_slope(y: Column | str, x: Column | str) -> Column:
-    """Least-squares slope of ``y`` on ``x``; null with fewer than two points or no spread."""
-    return F.regr_slope(_col(y), _col(x))
-
-
 def least_squares_two(
     df: DataFrame, y: str, x1: str, x2: str, relative_tolerance: float = 1e-12
 ) -> DataFrame:

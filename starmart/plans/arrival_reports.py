@@ -448,7 +448,7 @@ def residence_vs_citizenship(records: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _is_whole(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 1e18) & (c == F.floor(c))
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) & (c == F.rint(c))
 
 
 def arrival_rejections(arrivals: DataFrame) -> DataFrame:

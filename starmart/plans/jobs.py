@@ -88,8 +88,8 @@ def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return tables
 
 
-def _out(spark: SparkSession, job: str, folder: str) -> str:
-    return storage.job_folder(spark, job, folder)
+def _out(spark: SparkSession, job: str, *inputs: str) -> str:
+    return storage.job_folder(spark, job, *inputs)
 
 
 # Lookups from the code-description file.
@@ -431,20 +431,25 @@ def conform_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams over the arrival files.
 
+def _arrivals_version(spark: SparkSession, folder: str) -> str:
+    """Names the files as they are now, so that a replaced file starts a new result."""
+    return storage.fingerprint(spark, [table_path(folder, ARRIVALS)])
+
+
 def stream_fact_immigration(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_fact_immigration", folder)
+    out = _out(spark, "stream_fact_immigration", _arrivals_version(spark, folder))
     return streams.stream_fact_immigration(
         spark, table_path(folder, ARRIVALS), _t(spark, folder, LABEL_LINES), f"{out}/fact", f"{out}/progress"
     )
 
 
 def stream_port_month_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_port_month_arrivals", folder)
+    out = _out(spark, "stream_port_month_arrivals", _arrivals_version(spark, folder))
     return streams.stream_port_month_arrivals(spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress")
 
 
 def stream_arrivals_by_arrival_month(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_arrivals_by_arrival_month", folder)
+    out = _out(spark, "stream_arrivals_by_arrival_month", _arrivals_version(spark, folder))
     return streams.stream_arrivals_by_arrival_month(
         spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress"
     )

@@ -1,4 +1,4 @@
--- Port-months whose arrivals stray far from the port's seasonal-trend fit.
+-- Port-months whose arrivals stray far from what the port's other months suggest.
 WITH
 fact AS (
     SELECT DISTINCT CAST(trunc(cicid) AS BIGINT) AS immigration_number, i94addr AS state_code, i94port AS port,
@@ -9,25 +9,23 @@ pm AS (
     SELECT port, year, month, year * 12 + month AS t, CAST(count(*) AS BIGINT) AS arrivals
     FROM fact WHERE port IS NOT NULL GROUP BY port, year, month
 ),
-season AS (SELECT port, month, avg(arrivals) AS month_mean FROM pm GROUP BY port, month),
-port_mean AS (SELECT port, avg(arrivals) AS port_mean FROM pm GROUP BY port),
-levels AS (
-    SELECT pm.*, s.month_mean / p.port_mean AS seasonal_index,
-           pm.arrivals / (s.month_mean / p.port_mean) AS level
-    FROM pm JOIN season s USING (port, month) JOIN port_mean p USING (port)
-),
-trend AS (
-    SELECT port, coalesce(regr_slope(level, t), 0) AS slope, avg(level) AS mean_level, avg(t) AS mean_t,
-           count(*) AS history_months
-    FROM levels GROUP BY port
+months AS (SELECT month, sum(arrivals) AS s, count(*) AS n FROM pm GROUP BY month),
+ports AS (SELECT port, sum(arrivals) AS s, count(*) AS n FROM pm GROUP BY port),
+port_months AS (SELECT port, month, sum(arrivals) AS s, count(*) AS n FROM pm GROUP BY port, month),
+whole AS (SELECT sum(arrivals) AS s, count(*) AS n FROM pm),
+seasons AS (
+    SELECT x.port, x.month,
+           coalesce(((m.s - x.s) / nullif(m.n - x.n, 0)) / nullif((w.s - p.s) / nullif(w.n - p.n, 0), 0), 1) AS season
+    FROM port_months x JOIN months m USING (month) JOIN ports p ON p.port = x.port CROSS JOIN whole w
 ),
+levels AS (SELECT pm.*, season, arrivals / season AS level FROM pm JOIN seasons USING (port, month)),
 fitted AS (
-    SELECT l.port, l.year, l.month, l.arrivals,
-           greatest(CAST(0 AS DOUBLE), (mean_level + slope * (l.t - mean_t)) * l.seasonal_index) AS expected_arrivals
-    FROM levels l JOIN trend USING (port)
-    WHERE history_months >= 12
+    SELECT *, season * quantile_disc(level, 0.5) OVER (
+        PARTITION BY port ORDER BY t RANGE BETWEEN 12 PRECEDING AND 12 FOLLOWING EXCLUDE CURRENT ROW
+    ) AS expected_arrivals
+    FROM levels
 ),
-residuals AS (SELECT *, arrivals - expected_arrivals AS residual FROM fitted),
+residuals AS (SELECT *, arrivals - expected_arrivals AS residual FROM fitted WHERE expected_arrivals IS NOT NULL),
 spread AS (SELECT port, quantile_disc(abs(residual), 0.5) AS mad FROM residuals GROUP BY port),
 scored AS (
     SELECT r.*, residual / greatest(CAST(1.4826 AS DOUBLE) * mad, sqrt(expected_arrivals), CAST(1 AS DOUBLE)) AS score

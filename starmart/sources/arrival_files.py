@@ -41,18 +41,16 @@ def read_arrival_parquet(
 ) -> DataFrame:
     """Arrival files stored as Parquet, read with the declared raw schema.
 
-    Fails when the files lack a required column. Files without a
-    ``source_file`` column get the name of the file each row came from.
+    Fails when any file lacks a required column. Rows without a
+    ``source_file`` get the name of the file that they came from.
     """
-    found = set(spark.read.option("mergeSchema", "true").parquet(path).columns)
-    missing = [c for c in required if c not in found]
-    if missing:
-        raise MissingColumnsError(f"arrival files lack required columns: {', '.join(missing)}")
-    if "source_file" in found:
-        return spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
-    body = ARRIVAL_SCHEMA.fieldNames()[:-1]
-    df = spark.read.schema(ARRIVAL_SCHEMA[:-1]).parquet(path)
-    return df.select(*body, F.col("_metadata.file_name").alias("source_file"))
+    for file in spark.read.parquet(path).inputFiles():
+        found = set(spark.read.parquet(file).columns)
+        missing = [c for c in required if c not in found]
+        if missing:
+            raise MissingColumnsError(f"{posixpath.basename(file)} lacks required columns: {', '.join(missing)}")
+    df = spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
+    return df.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
 
 
 def sas7bdat_decoder(chunk_rows: int = 200_000) -> Decoder:
@@ -104,6 +102,9 @@ def read_arrival_sas(
                     for name in names:
                         if name not in chunk.columns:
                             out[name] = None
+                        elif pd.api.types.is_datetime64_any_dtype(chunk[name]):
+                            # Columns with a date format are decoded as times; the raw layout counts days.
+                            out[name] = (chunk[name] - pd.Timestamp("1960-01-01")) / pd.Timedelta(days=1)
                         elif name in numeric:
                             out[name] = pd.to_numeric(chunk[name], errors="coerce").astype("float64")
                         else:

@@ -9,17 +9,22 @@ from starmart.sources.tables import require_columns
 
 
 def scan_csv(
-    spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ","
+    spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ",", multi_line: bool = False
 ) -> DataFrame:
     """A CSV file with a header, every value read as a string.
 
     Columns bind by header name: ``columns`` lists the ones the job needs, in
     the order wanted, and a missing one raises. No schema inference, so the
-    scan is a single pass.
+    scan is a single pass. A doubled quote inside a quoted field is one quote.
+    Set ``multi_line`` for files whose quoted fields can hold line breaks: Spark
+    then reads each file in one task.
     """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)

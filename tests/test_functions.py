@@ -14,7 +14,6 @@ from starmart.functions import (
     integer_text_to_long,
     label_city,
     label_state,
-    map_literal_lookup,
     parse_date_text,
     parse_hemisphere_degrees,
     replace_spaces,
@@ -102,26 +101,12 @@ def test_text_dates_reject_non_dates(spark):
     assert got == [datetime.date(2012, 1, 13), None, None, None]
 
 
-def test_map_literal_lookup(spark):
-    df = one_column(spark, ["a", "z", None], "string")
-    got = [r[0] for r in df.select(map_literal_lookup({"a": "A"}, "v")).collect()]
-    assert got == ["A", None, None]
-
-
 @pytest.mark.parametrize("bad", ["", "abc"])
 def test_bad_number_text_is_null_not_error(spark, bad):
     df = one_column(spark, [bad], "string")
     assert df.select(F.col("v").try_cast("double")).first()[0] is None
 
 
-def test_date_year_and_month_of_text_dates(spark):
-    from starmart.functions import date_month, date_year
-
-    df = one_column(spark, ["1990-01-01", "2013-09-30", "not a date", "2013-13-01", None], "string")
-    rows = [tuple(r) for r in df.select(date_year("v"), date_month("v")).collect()]
-    assert rows == [(1990, 1), (2013, 9), (None, None), (None, None), (None, None)]
-
-
 def test_split_coordinates_in_either_token_order(spark):
     from starmart.functions import split_coordinates
 

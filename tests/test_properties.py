@@ -6,9 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.functions.text import regex_extract_pair
 from starmart.operators.joins import lookup_enrich
-from starmart.operators.relational import distinct_rows, pivot_sum
+from starmart.operators.relational import pivot_sum
 from starmart.plans.warehouse import fact_immigration
 from starmart.sources.labels import PORT_ENTRY
 from starmart.sources.tables import ARRIVAL_SCHEMA
@@ -22,15 +21,6 @@ rows = st.lists(
 )
 
 
-@SETTINGS
-@given(rows)
-def test_dedup_is_idempotent(spark, data):
-    df = spark.createDataFrame(data, "k string, c string, v int")
-    once = distinct_rows(df)
-    assert sorted(map(tuple, distinct_rows(once).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
-    assert once.count() == len(set(data))
-
-
 @SETTINGS
 @given(rows)
 def test_lookup_keeps_every_row(spark, data):
@@ -77,6 +67,6 @@ def test_fact_ignores_input_partitioning(spark, data, parts):
 @given(st.text(alphabet="AB' =", min_size=0, max_size=12))
 def test_port_entry_pattern_never_fails_on_text(spark, line):
     df = spark.createDataFrame([(line,)], "line string")
-    code, label = regex_extract_pair("line", PORT_ENTRY)
+    code, label = (F.regexp_extract("line", PORT_ENTRY, k) for k in (1, 2))
     got = df.select(code, label).first()
     assert got[0] is not None and got[1] is not None

@@ -1,66 +1,17 @@
-"""The small relational steps, on hand-made rows with nulls and repeats."""
+"""The relational steps, on hand-made rows with nulls and repeats."""
 
 from __future__ import annotations
 
-import datetime
+from starmart.operators import pivot_sum, rename_by_mapping
 
-from starmart.operators import (
-    cast_columns,
-    derive_columns,
-    distinct_rows,
-    drop_null_rows,
-    filter_equals_and,
-    filter_since_date,
-    group_mean,
-    join_inner_equi,
-    pivot_sum,
-    project_alias,
-    rename_by_mapping,
-    rename_column,
-    row_count,
-    sql_over_views,
-)
-from pyspark.sql import functions as F
 
-
-def test_projection_renames_and_derivations(spark):
-    df = spark.createDataFrame([("a", "1")], "x string, y string")
-    out = project_alias(df, {"y": "why", "x": "ex"})
-    assert out.columns == ["why", "ex"]
-    out = derive_columns(out, {"ex": F.upper("ex"), "z": F.lit(1)})
-    assert out.first().asDict() == {"why": "1", "ex": "A", "z": 1}
-    assert rename_column(out, "z", "zed").columns[-1] == "zed"
-    assert rename_by_mapping(out, {"why": "w", "absent": "q"}).columns == ["w", "ex", "z"]
-
-
-def test_filters_and_casts(spark):
-    rows = [("1989-12-01", "United States", "1"), ("1990-01-01", "United States", "x"),
-            ("1990-01-01", "united states", "2"), ("junk", "United States", None), (None, None, "3")]
-    df = spark.createDataFrame(rows, "dt string, country string, v string")
-    kept = filter_since_date(df, "dt", datetime.date(1990, 1, 1))
-    kept = filter_equals_and(kept, {"country": "United States"})
-    assert [r.v for r in kept.collect()] == ["x"]
-    assert [r.v for r in cast_columns(df, {"v": "int"}).collect()] == [1, None, 2, None, 3]
-    assert drop_null_rows(df, ["dt", "v"]).count() == 3
-
-
-def test_dedup_mean_pivot_count_join_and_sql(spark):
-    df = spark.createDataFrame(
-        [("a", "r1", 10), ("a", "r1", 10), ("a", "r1", 5), ("a", "r2", None), ("b", "r1", 1), (None, None, None)],
-        "k string, c string, v int",
-    )
-    assert distinct_rows(df).count() == 5
-    means = {r.k: r.v for r in group_mean(df, ["k"], "v").collect()}
-    assert means["a"] == 25 / 3 and means[None] is None
-    wide = {r.k: r for r in pivot_sum(distinct_rows(df), ["k"], "c", "v", values=["r1", "r2", "r3"]).collect()}
+def test_pivot_and_renames(spark):
+    rows = [("a", "r1", 10), ("a", "r1", 5), ("a", "r2", None), ("b", "r1", 1), (None, None, None)]
+    df = spark.createDataFrame(rows, "k string, c string, v int")
+    wide = {r.k: r for r in pivot_sum(df, ["k"], "c", "v", values=["r1", "r2", "r3"]).collect()}
     assert wide["a"].r1 == 15 and wide["a"].r2 is None and wide["a"].r3 is None
-    found = pivot_sum(df.where("c IS NOT NULL"), ["k"], "c", "v").columns
-    assert found == ["k", "r1", "r2"]
-    assert row_count(df).first().rows == 6
-    other = spark.createDataFrame([("a", 1), (None, 2)], "k string, w int")
-    assert join_inner_equi(df, other, "k").count() == 4
-    out = sql_over_views(spark, {"t": df}, "SELECT count(DISTINCT k) AS n FROM t")
-    assert out.first().n == 2
+    assert pivot_sum(df.where("c IS NOT NULL"), ["k"], "c", "v").columns == ["k", "r1", "r2"]
+    assert rename_by_mapping(df, {"k": "key", "absent": "q"}).columns == ["key", "c", "v"]
 
 
 def test_surrogate_key_numbers_rows_in_order_across_partitions(spark):

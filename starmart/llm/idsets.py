@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Bits of the map that is sent to every task (4 MB), however many ids there are.
+#: Bits of the map that is sent to every task, however many ids there are.
 BITMAP_BITS = 1 << 25
 
 
@@ -15,11 +14,16 @@ def id_bit(id_col: str) -> Column:
     return F.when(F.col(id_col).isNotNull(), F.pmod(F.xxhash64(F.col(id_col)), F.lit(BITMAP_BITS)))
 
 
-def id_bitmap(ids: DataFrame) -> np.ndarray:
-    """A map with the bits of all ids in column ``id`` set. Other ids can share a bit with them."""
+def _words(ids: DataFrame) -> DataFrame:
+    """``word, bits``: the map in words of 64 bits, so at most BITMAP_BITS / 64 rows."""
     one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
     marked = ids.where("id is not null").select(id_bit("id").alias("bit"))
-    rows = marked.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
+    return marked.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(one).alias("bits"))
+
+
+def id_bitmap(ids: DataFrame) -> np.ndarray:
+    """A map with the bits of all ids in column ``id`` set. Other ids can share a bit with them."""
+    rows = _words(ids).toPandas()
     bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return bitmap
@@ -36,12 +40,9 @@ def without_ids(rows: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
     The map tells at once which rows surely stay; only the others are joined.
     """
     ids = gone.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct()
-    sent = rows.sparkSession.sparkContext.broadcast(id_bitmap(ids.withColumnRenamed(id_col, "id")))
-
-    def run(bits: pd.Series) -> pd.Series:
-        known = bits.notna().to_numpy()
-        return pd.Series(known & is_marked(sent.value, bits.fillna(0).to_numpy().astype(np.int64)))
-
-    marked = rows.withColumn("__maybe", F.pandas_udf(run, "boolean")(id_bit(id_col)))
+    words = F.broadcast(_words(ids.withColumnRenamed(id_col, "id")).select(F.col("word").alias("__word"), F.col("bits").alias("__bits")))
+    bit = rows.withColumn("__bit", id_bit(id_col)).withColumn("__word", F.floor(F.col("__bit") / 64))
+    set_there = F.expr("shiftright(__bits, cast(__bit % 64 as int)) & 1L") == 1
+    marked = bit.join(words, "__word", "left").withColumn("__maybe", F.coalesce(set_there, F.lit(False)))
     unsure = marked.where("__maybe").join(ids, id_col, "left_anti")
     return marked.where("not __maybe").unionByName(unsure).select(rows.columns)

@@ -36,9 +36,9 @@ from starmart.llm.words import SPACED_WORDS, mixed, slices, words_of
 #: Bits of a token. A text's number in its slice takes the other bits while sorting.
 TOKEN_BITS = 50
 #: Most n-grams that the order treats as common (their list is sent to every task).
-COMMON_TOKENS = 1 << 17
-#: Texts of one Arrow batch that must share an n-gram for it to count as common.
-COMMON_IN_BATCH = 4
+COMMON_TOKENS = 1 << 18
+#: Different texts of one Arrow batch that must share an n-gram for it to count as common.
+COMMON_IN_BATCH = 2
 #: Most members in one group of the matrix; larger groups are split.
 GROUP_MEMBERS = 64
 #: Buckets of tokens in a profile.
@@ -130,9 +130,15 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [token_sets(data, offsets, n)[0] for _, _, data, offsets in slices(batch.column("text"))]
-            if not found:
-                continue
+            found, met = [np.zeros(0, np.uint64)], np.zeros(0, np.int64)
+            for _, _, data, offsets in slices(batch.column("text")):
+                tokens, starts = token_sets(data, offsets, n)
+                sums = _sums(tokens, starts)[0]
+                new = np.zeros(len(sums), bool)
+                new[np.unique(sums, return_index=True)[1]] = True
+                new &= ~np.isin(sums, met)
+                met = np.union1d(met, sums)
+                found.append(tokens[np.repeat(new, np.diff(starts))])
             tokens = np.sort(np.concatenate(found))
             at = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, int)
             counts = np.diff(np.append(at, len(tokens)))

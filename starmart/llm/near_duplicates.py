@@ -147,16 +147,18 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
                 [pa.array(tokens[at[many]].view(np.int64)), pa.array(counts[many], pa.int64())], ["token", "n"]
             )
 
-    rows = (
-        texts.select("text")
-        .mapInArrow(run, "token long, n long")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "token")
-        .limit(COMMON_TOKENS)
-        .toPandas()
+    counts = written(
+        texts.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "common"
     )
-    return rows["token"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
+    # The least count that leaves no more tokens than may be sent.
+    least, total = None, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n")).toLocalIterator():
+        total += row["tokens"]
+        if total > COMMON_TOKENS:
+            break
+        least = row["n"]
+    rows = counts.where(F.col("n") >= F.lit(least).cast("long")).toPandas().sort_values(["n", "token"], ascending=[True, False])
+    return rows["token"].to_numpy(np.int64).view(np.uint64).copy()
 
 
 def _postings(texts: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:

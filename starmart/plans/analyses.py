@@ -349,6 +349,13 @@ def conform_fact_keys(fact: DataFrame, airport: DataFrame, demographics: DataFra
     or several distinct ones match. Both lookups hold one row per key before
     the join, so the fact row count never changes.
     """
+    return with_star_keys(fact, airport, demographics).select(
+        "immigration_number", "city", "state_code", "port", "month", "year", "airport_id", "city_id"
+    )
+
+
+def with_star_keys(rows: DataFrame, airport: DataFrame, demographics: DataFrame) -> DataFrame:
+    """``rows`` (with ``port`` and its label ``city``) with ``airport_id`` and ``city_id`` added."""
     airports = airport.where(F.col("iata_code").isNotNull()).groupBy("iata_code").agg(
         F.min("airport_id").alias("airport_id")
     )
@@ -359,11 +366,54 @@ def conform_fact_keys(fact: DataFrame, airport: DataFrame, demographics: DataFra
         .where(F.col("_ids") == 1)
         .drop("_ids")
     )
-    keyed = fact.withColumns({"_lc": label_city("city"), "_ls": label_state("city")})
+    keyed = rows.withColumns({"_lc": label_city("city"), "_ls": label_state("city")})
     with_airport = keyed.join(airports, keyed.port == airports.iata_code, "left").drop("iata_code")
     with_city = with_airport.join(
         cities, (F.col("_lc") == F.col("_key")) & (F.col("_ls") == F.col("_state")), "left"
     )
-    return with_city.select(
-        "immigration_number", "city", "state_code", "port", "month", "year", "airport_id", "city_id"
+    return with_city.select(*rows.columns, "airport_id", "city_id")
+
+
+def arrivals_mart(
+    fact: DataFrame, airport: DataFrame, demographics: DataFrame, temperature: DataFrame
+) -> DataFrame:
+    """Arrivals per port and reporting month with airport, city and climate columns beside them.
+
+    Fact rows are counted first, so all lookups join to a table of port-months.
+    Every lookup holds one row per key: cities with several demographic rows,
+    and city names with several temperature locations or several readings for
+    a month, are left out and give null. No port-month is dropped or repeated.
+    """
+    months = with_star_keys(_count(fact, "year", "month", "port", "city"), airport, demographics)
+    airports = airport.groupBy("airport_id").agg(
+        F.min(F.struct("name", "latitude", "longitude")).alias("_airport")
+    )
+    once = F.count(F.lit(1)) == 1
+    cities = (
+        demographics.withColumn("diversity", diversity()[1].cast("double"))
+        .groupBy("city_id")
+        .agg(
+            once.alias("_once"),
+            *[F.first(c).alias(c) for c in ("total_population", "foreign_born_population", "diversity")],
+        )
+        .where("_once")
+        .drop("_once")
+    )
+    climate = (
+        single_location_temperatures(temperature)
+        .groupBy("name", "month")
+        .agg(once.alias("_once"), F.first("average_temperature").alias("average_temperature"))
+        .where("_once")
+        .select(F.col("name").alias("_name"), F.col("month").alias("_month"), "average_temperature")
+    )
+    return (
+        months.withColumn("_lc", label_city("city"))
+        .join(airports, "airport_id", "left")
+        .join(cities, "city_id", "left")
+        .join(climate, (F.col("_lc") == F.col("_name")) & (F.col("month") == F.col("_month")), "left")
+        .select(
+            "year", "month", "port", "city", "arrivals", "airport_id",
+            F.col("_airport.name").alias("airport_name"), "_airport.latitude", "_airport.longitude",
+            "city_id", "total_population", "foreign_born_population", "diversity", "average_temperature",
+        )
     )

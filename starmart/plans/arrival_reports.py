@@ -411,6 +411,74 @@ def overstay_report(records: DataFrame) -> DataFrame:
     )
 
 
+def visitors_present_by_month(records: DataFrame) -> DataFrame:
+    """Visitors in the country at each reporting month's end, per address state.
+
+    A record is present from the month of its arrival until the month before
+    its departure; one without a departure date counts in ``open_stays``
+    instead. Months are those that the table reports. Records become changes
+    per state and month first (one more in the arrival's month, one less in
+    the departure's), and running totals over these few rows give the stock.
+    """
+    month = whole_number("i94mon")
+    reported = (
+        records.where(month.between(1, 12))
+        .select((whole_number("i94yr") * 12 + month - 1).alias("at"))
+        .where("at is not null")
+        .distinct()
+    )
+    first, last = reported.agg(F.min("at"), F.max("at")).first()
+
+    def month_of(days: str) -> Column:
+        date = sas_days_to_date(days)
+        return period_index(F.year(date), F.month(date)) - 1
+
+    # Stays that began before the first reported month count from that month on.
+    stays = records.where("arrdate is not null").select(
+        F.col("i94addr").alias("state_code"),
+        F.greatest(month_of("arrdate"), F.lit(first)).alias("came"),
+        month_of("depdate").alias("left"),
+    )
+    changes = (
+        stays.where("left is null or left > came")
+        .select(
+            "state_code",
+            F.explode(
+                F.array(
+                    F.struct(F.col("came").alias("at"), F.lit(1).alias("change"), F.col("left").isNull().alias("open")),
+                    F.struct(F.col("left").alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("open")),
+                )
+            ).alias("c"),
+        )
+        .select("state_code", "c.*")
+        .where(F.col("at") <= F.lit(last))
+        .groupBy("state_code", "at")
+        .agg(
+            F.sum(F.when(~F.col("open"), F.col("change")).otherwise(0)).alias("present"),
+            F.sum(F.when(F.col("open"), F.col("change")).otherwise(0)).alias("open_stays"),
+        )
+    )
+    by_month = Window.partitionBy("state_code").orderBy("at")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A total holds until the state's next change.
+    totals = changes.select(
+        "state_code", "at",
+        F.coalesce(F.lead("at").over(by_month) - 1, F.lit(last)).alias("until"),
+        F.sum("present").over(so_far).alias("present"),
+        F.sum("open_stays").over(so_far).alias("open_stays"),
+    )
+    return (
+        totals.where("present > 0 or open_stays > 0")
+        .withColumn("at", F.explode(F.sequence("at", "until")))
+        .join(reported, "at", "left_semi")
+        .select(
+            F.floor(F.col("at") / 12).cast("int").alias("year"),
+            (F.col("at") % 12 + 1).cast("int").alias("month"),
+            "state_code", "present", "open_stays",
+        )
+    )
+
+
 def visa_class_mix_by_port(records: DataFrame) -> DataFrame:
     """Records per port, year and visa class, with the class's share of the port-year."""
     counts = (

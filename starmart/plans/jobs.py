@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
+from starmart.operators.sinks import read_parquet, sink_parquet, sink_sql_table
 from starmart.plans import analyses, arrival_reports, build, checks, port_reports, warehouse
 from starmart.sources import labels
 from starmart.sources.arrival_files import ingest_arrival_files as _ingest
@@ -137,8 +138,6 @@ def stage_immigration(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows written as Parquet (replacing the previous staging) and read back."""
     staged = warehouse.stage_immigration(_t(spark, folder, ARRIVALS), _ports(spark, folder))
     path = f"{_out(spark, 'stage_immigration', folder)}/stage_immigration"
-    from starmart.operators.sinks import sink_parquet
-
     sink_parquet(staged, path)
     return spark.read.parquet(path).select(*staged.columns)
 
@@ -302,6 +301,10 @@ def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.overstay_report(_records(spark, folder))
 
 
+def visitors_present_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_reports.visitors_present_by_month(_records(spark, folder))
+
+
 def visa_class_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.visa_class_mix_by_port(_records(spark, folder))
 
@@ -429,6 +432,17 @@ def conform_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def arrivals_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat monthly table, saved as catalog table ``arrivals_mart`` and read back."""
+    mart = analyses.arrivals_mart(
+        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
+        _dim_temperature(spark, folder),
+    )
+    path = f"{_out(spark, 'arrivals_mart', folder)}/arrivals_mart"
+    sink_sql_table(mart, "arrivals_mart", path)
+    return read_parquet(spark, path, mart.schema)
+
+
 # Streams over the arrival files.
 
 def _arrivals_version(spark: SparkSession, folder: str) -> str:

@@ -13,7 +13,7 @@ number of places, not by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,15 +210,20 @@ def stage_immigration(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
     return add_port_city(dated, "i94port", ports)
 
 
-def dim_immigrant(arrivals: DataFrame) -> DataFrame:
-    """Five person attributes per arrival record, deduplicated; codes stay codes."""
-    return arrivals.select(
+def person_attributes() -> list[Column]:
+    """The columns of the person dimension, from raw arrival columns."""
+    return [
         whole_number("cicid", "bigint").alias("immigration_number"),
         whole_number("i94bir").alias("age"),
         whole_number("i94visa").alias("visa_type"),
         whole_number("biryear").alias("birth_year"),
-        "gender",
-    ).distinct()
+        F.col("gender"),
+    ]
+
+
+def dim_immigrant(arrivals: DataFrame) -> DataFrame:
+    """Five person attributes per arrival record, deduplicated; codes stay codes."""
+    return arrivals.select(*person_attributes()).distinct()
 
 
 def fact_immigration(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
@@ -268,6 +273,7 @@ __all__ = [
     "dim_immigrant",
     "dim_temperature",
     "fact_immigration",
+    "person_attributes",
     "port_lookup",
     "stage_immigration",
 ]

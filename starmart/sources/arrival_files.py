@@ -54,10 +54,13 @@ def read_arrival_parquet(
 
 
 def sas7bdat_decoder(chunk_rows: int = 200_000) -> Decoder:
-    """Decode sas7bdat bytes with pandas in chunks of ``chunk_rows`` rows."""
+    """Decode sas7bdat bytes with pandas in chunks of ``chunk_rows`` rows.
+
+    Text is decoded by the character set that the file names.
+    """
 
     def decode(content: bytes) -> Iterator[pd.DataFrame]:
-        reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", chunksize=chunk_rows)
+        reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="infer", chunksize=chunk_rows)
         for chunk in reader:
             yield chunk
 

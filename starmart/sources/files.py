@@ -15,7 +15,8 @@ def scan_csv(
 
     Columns bind by header name: ``columns`` lists the ones the job needs, in
     the order wanted, and a missing one raises. No schema inference, so the
-    scan is a single pass. A doubled quote inside a quoted field is one quote.
+    scan is a single pass. A doubled quote inside a quoted field is one quote,
+    white space around a value is kept, and empty text is null, quoted or not.
     Set ``multi_line`` for files whose quoted fields can hold line breaks: Spark
     then reads each file in one task.
     """
@@ -29,14 +30,16 @@ def scan_csv(
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return require_columns(df, columns, path) if columns else df
+    if columns:
+        df = require_columns(df, columns, path)
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
 def scan_csv_delimited(
-    spark: SparkSession, path: str, sep: str = ";", columns: list[str] | None = None
+    spark: SparkSession, path: str, sep: str = ";", columns: list[str] | None = None, multi_line: bool = False
 ) -> DataFrame:
     """A delimited text file with a header (the demographics file uses ``;``)."""
-    return scan_csv(spark, path, columns=columns, sep=sep)
+    return scan_csv(spark, path, columns=columns, sep=sep, multi_line=multi_line)
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:

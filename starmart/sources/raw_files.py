@@ -5,6 +5,8 @@ city demographics (headers with spaces, such as ``Median Age``), a comma CSV
 of airport codes, the code-description text file, and the monthly arrival
 files. These readers bind columns by header name and return the same columns
 as the Parquet tables of ``sources.tables``, so every job runs on either.
+Quoted values may hold line breaks, so each delimited file is read by one task;
+pass ``multi_line=False`` for a very large file that has none, to split it.
 """
 
 from __future__ import annotations
@@ -43,17 +45,17 @@ DEMOGRAPHIC_HEADERS = {
 }
 
 
-def read_temperature_csv(spark: SparkSession, path: str) -> DataFrame:
-    return scan_csv(spark, path, columns=TEMPERATURE_COLUMNS)
+def read_temperature_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return scan_csv(spark, path, columns=TEMPERATURE_COLUMNS, multi_line=multi_line)
 
 
-def read_demographics_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    raw = scan_csv_delimited(spark, path, sep=sep, columns=list(DEMOGRAPHIC_HEADERS))
+def read_demographics_csv(spark: SparkSession, path: str, sep: str = ";", multi_line: bool = True) -> DataFrame:
+    raw = scan_csv_delimited(spark, path, sep=sep, columns=list(DEMOGRAPHIC_HEADERS), multi_line=multi_line)
     return raw.select(*[F.col(f"`{h}`").alias(c) for h, c in DEMOGRAPHIC_HEADERS.items()])
 
 
-def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
-    return scan_csv(spark, path, columns=AIRPORT_COLUMNS)
+def read_airport_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return scan_csv(spark, path, columns=AIRPORT_COLUMNS, multi_line=multi_line)
 
 
 def read_raw_files(spark: SparkSession, paths: Mapping[str, str], arrivals_format: str = "sas") -> dict[str, DataFrame]:

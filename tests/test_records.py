@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from starmart.plans.arrival_reports import gender_mix_by_port, stored_records
+from starmart.plans.arrival_reports import gender_mix_by_port, stored_records, visitors_present_by_month
 
 
 def _attempts(spark):
@@ -49,3 +49,22 @@ def test_repeated_record_numbers_from_narrow_counts(spark):
     df = spark.createDataFrame(rows, "cicid double, i94port string")
     got = sorted(map(tuple, duplicate_record_ids(df, distinct_records(df)).collect()), key=repr)
     assert got == [(2, 3, 2), (None, 2, 2)]
+
+
+def test_visitors_count_at_month_ends_between_arrival_and_departure(spark):
+    # Made-up stays; day 20454 is 2016-01-01, and the months reported are January and March 2016.
+    rows = [
+        (1.0, 1.0, "NY", 20454.0, 20454.0 + 31),  # leaves on February 1st: present at the end of January only
+        (2.0, 1.0, "NY", 20454.0 + 30, 20454.0 + 30),  # leaves on the day of arrival
+        (3.0, 3.0, "NY", 20000.0, 20454.0 + 95),  # came long before the first month, leaves in April
+        (4.0, 3.0, None, 20454.0 + 45, None),  # came in February, no departure known
+        (5.0, 3.0, "CA", 20454.0 + 80, 20454.0 + 60),  # leaves before arriving
+        (6.0, 3.0, "CA", None, 20454.0 + 99),
+    ]
+    records = spark.createDataFrame(
+        [(i, 2016.0, month, state, came, left) for i, month, state, came, left in rows],
+        "cicid double, i94yr double, i94mon double, i94addr string, arrdate double, depdate double",
+    )
+    got = {tuple(r) for r in visitors_present_by_month(records).collect()}
+    assert got == {(2016, 1, "NY", 2, 0), (2016, 3, "NY", 1, 0), (2016, 3, None, 0, 1)}
+    assert visitors_present_by_month(records.where("false")).count() == 0

@@ -1,14 +1,13 @@
 """Building, publishing and refreshing the warehouse.
 
 ``build_warehouse`` is the entry point: it builds the port lookup once, then
-for each table checks that it holds rows and writes it. A failed check raises
-before that table's write, so its previous output stays as it was.
+writes each table to a fresh version folder, checks the rows written there, and
+publishes the version in one step. A failed check or a stop before that leaves
+the published table as it was. Earlier versions are kept; remove them by the
+storage's own retention rules once no query reads them.
 
 ``resume_warehouse_build`` finishes an interrupted build. A table counts as
-done only when its folder holds a committed Spark write (``_SUCCESS``) and a
-marker with the fingerprint of the inputs it was built from; the marker is
-written after the commit, so a stop at any point leaves the table either done
-or to be rebuilt, never half counted.
+done only when its published version names the fingerprint of these inputs.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
-from starmart.operators.quality import require_non_empty, require_not_null
+from starmart.operators.quality import MissingTableError, require_non_empty, require_not_null, require_table
 from starmart.operators.sinks import (
     read_json,
     read_parquet,
@@ -42,7 +41,7 @@ from starmart.plans.warehouse import (
 
 # Order of the build: demographics, immigration, airports, temperatures.
 BUILD_ORDER = ["dim_demographics", "dim_immigrant", "fact_immigration", "dim_airport", "dim_temperature"]
-# Marker written after a table's commit: the fingerprint of its inputs.
+# File in a version's folder: the fingerprint of the inputs it was built from.
 DONE_MARKER = "_BUILT_FROM"
 # Bumped when a change to the build changes what it writes.
 BUILD_VERSION = "1"
@@ -53,7 +52,7 @@ def table_folder(out_root: str, table: str) -> str:
 
 
 def write_table(df: DataFrame, table: str, path: str) -> None:
-    """Write one warehouse table in its folder layout, replacing the previous one."""
+    """Write one warehouse table to ``path`` in its folder layout."""
     parts = PARTITIONS.get(table)
     if parts:
         sink_parquet_partitioned(df, path, parts)
@@ -62,26 +61,30 @@ def write_table(df: DataFrame, table: str, path: str) -> None:
 
 
 def read_back(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A written warehouse table with its declared schema."""
-    return read_parquet(spark, table_folder(out_root, table), SCHEMAS[table])
+    """The published version of a warehouse table, with its declared schema."""
+    version = storage.published_version(spark, table_folder(out_root, table))
+    if version is None:
+        raise MissingTableError(f"{table} has no published version below {out_root}")
+    return read_parquet(spark, version, SCHEMAS[table])
 
 
-def checked_write(name: str, df: DataFrame | None, path: str) -> None:
-    """Check ``df`` is built, non-empty and has no null keys, then write it.
+def checked_write(name: str, df: DataFrame | None, folder: str, built_from: str | None = None) -> None:
+    """Publish ``df`` in ``folder`` if it is built, holds rows and has no null keys.
 
-    The table is persisted for the checks and the write, so it is computed
-    once (lost blocks are recomputed from lineage), then released. A failed
-    check raises before the write, leaving the previous table in place.
+    The table is computed once, by its write; the checks read what was written
+    and scan only the key columns. A failed check raises before the new
+    version is published, so readers keep the previous one.
     """
-    if df is not None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_non_empty(name, df)
-        require_not_null(name, df, [c for c in NOT_NULL_COLUMNS.get(name, []) if c in df.columns])
-        write_table(df, name, path)
-    finally:
-        if df is not None:
-            df.unpersist()
+    df = require_table(name, df)
+    spark = df.sparkSession
+    version = storage.new_version(folder)
+    write_table(df, name, version)
+    written = read_parquet(spark, version, df.schema)
+    require_non_empty(name, written)
+    require_not_null(name, written, [c for c in NOT_NULL_COLUMNS.get(name, []) if c in df.columns])
+    if built_from is not None:
+        storage.write_text(spark, f"{version}/{DONE_MARKER}", built_from)
+    storage.publish_version(spark, version)
 
 
 def _each_table(work: Callable[[str], object], names: list[str]) -> list[object]:
@@ -113,19 +116,13 @@ def build_warehouse(
 ) -> DataFrame:
     """Build, check and write the five tables; ``(table_name, rows)`` read back from disk.
 
-    With ``input_paths`` each committed table also gets the marker that
-    ``resume_warehouse_build`` uses to skip it.
+    With ``input_paths`` each table also names the inputs it was built from,
+    by which ``resume_warehouse_build`` skips it.
     """
     tables = build_tables(dict(inputs))
     fp = input_fingerprint(spark, input_paths) if input_paths else None
 
-    def write(name: str) -> None:
-        folder = table_folder(out_root, name)
-        checked_write(name, tables.get(name), folder)
-        if fp is not None:
-            storage.write_text(spark, f"{folder}/{DONE_MARKER}", fp)
-
-    _each_table(write, BUILD_ORDER)
+    _each_table(lambda name: checked_write(name, tables.get(name), table_folder(out_root, name), fp), BUILD_ORDER)
     return _counts(spark, out_root, BUILD_ORDER)
 
 
@@ -134,10 +131,8 @@ def input_fingerprint(spark: SparkSession, input_paths: list[str]) -> str:
 
 
 def is_done(spark: SparkSession, out_root: str, table: str, fingerprint: str) -> bool:
-    folder = table_folder(out_root, table)
-    if not storage.path_exists(spark, f"{folder}/_SUCCESS"):
-        return False
-    return storage.read_text(spark, f"{folder}/{DONE_MARKER}") == fingerprint
+    version = storage.published_version(spark, table_folder(out_root, table))
+    return version is not None and storage.read_text(spark, f"{version}/{DONE_MARKER}") == fingerprint
 
 
 def resume_warehouse_build(
@@ -148,8 +143,8 @@ def resume_warehouse_build(
 ) -> DataFrame:
     """Complete a build: rebuild only tables not fully written from these inputs.
 
-    Returns ``(table_name, rows, rebuilt)``; the folders end up as one
-    uninterrupted ``build_warehouse`` writes them.
+    Returns ``(table_name, rows, rebuilt)``; the published tables end up as one
+    uninterrupted ``build_warehouse`` leaves them.
     """
     fp = input_fingerprint(spark, input_paths)
     tables = build_tables(dict(inputs))
@@ -157,9 +152,7 @@ def resume_warehouse_build(
     def complete(name: str) -> bool:
         if is_done(spark, out_root, name, fp):
             return False
-        folder = table_folder(out_root, name)
-        checked_write(name, tables.get(name), folder)
-        storage.write_text(spark, f"{folder}/{DONE_MARKER}", fp)
+        checked_write(name, tables.get(name), table_folder(out_root, name), fp)
         return True
 
     rebuilt = dict(zip(BUILD_ORDER, _each_table(complete, BUILD_ORDER)))

@@ -93,6 +93,35 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def new_version(folder: str) -> str:
+    """A fresh path below ``folder`` for the next version of the table kept there."""
+    return f"{folder}/version-{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Make ``version`` the one that readers of its table find.
+
+    This creates one empty file that names the version, which happens at once
+    on every storage: readers see the old table or the new one, never a part.
+    Earlier versions stay for the queries that still read them.
+    """
+    folder, name = version.rsplit("/", 1)
+    number = int(max(_published_names(spark, folder), default="0").split(".")[0]) + 1
+    fs, jpath, _ = _fs(spark, f"{folder}/_published/{number:09d}.{name}")
+    fs.create(jpath, False).close()
+
+
+def published_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the version published last in ``folder``, or None."""
+    last = max(_published_names(spark, folder), default=None)
+    return f"{folder}/{last.split('.')[1]}" if last else None
+
+
+def _published_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath, _ = _fs(spark, f"{folder}/_published")
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """A digest of the files below ``paths``: names, sizes and change times.
 

@@ -11,6 +11,7 @@ from reference import data_dir
 from starmart.operators.quality import EmptyTableError, MissingTableError, check_non_empty
 from starmart.plans import build, jobs
 from starmart.plans.warehouse import FACT_IMMIGRATION_SCHEMA, fact_immigration, port_lookup
+from starmart.storage import published_version
 from starmart.sources.tables import ARRIVALS, LABEL_LINES, RAW_TABLES, read_inputs, read_table, table_path
 
 
@@ -29,11 +30,24 @@ def test_failed_check_leaves_previous_output(spark, scratch):
     path = os.path.join(scratch, "dim_immigrant")
     good = spark.createDataFrame([(1, 2, 3, 4, "F")], "a long, b int, c int, d int, e string")
     build.checked_write("dim_immigrant", good, path)
-    before = sorted(os.listdir(path))
+    before = published_version(spark, path)
     with pytest.raises(EmptyTableError):
         build.checked_write("dim_immigrant", good.where("a < 0"), path)
-    assert sorted(os.listdir(path)) == before
-    assert spark.read.parquet(path).count() == 1
+    assert published_version(spark, path) == before
+    assert spark.read.parquet(before).count() == 1
+
+
+def test_write_that_stops_midway_leaves_previous_table(spark, scratch):
+    path = os.path.join(scratch, "dim_immigrant")
+    rows = spark.range(100).selectExpr("id as immigration_number", "cast(id as int) as age")
+    build.checked_write("dim_immigrant", rows, path)
+    broken = rows.withColumn("age", F.when(F.col("age") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("age")))
+    with pytest.raises(Exception, match="stopped"):
+        build.checked_write("dim_immigrant", broken, path)
+    assert spark.read.parquet(published_version(spark, path)).count() == 100
+    # The next good write replaces it, older versions and failed ones aside.
+    build.checked_write("dim_immigrant", rows.where("age < 7"), path)
+    assert spark.read.parquet(published_version(spark, path)).count() == 7
 
 
 def test_build_then_resume_rebuilds_only_missing_tables(spark, scratch):
@@ -42,8 +56,8 @@ def test_build_then_resume_rebuilds_only_missing_tables(spark, scratch):
     paths = [table_path(folder, n) for n in RAW_TABLES]
     built = {r.table_name: r.rows for r in build.build_warehouse(spark, inputs, scratch, paths).collect()}
     assert set(built) == set(build.BUILD_ORDER) and all(n > 0 for n in built.values())
-    # Simulate a stop: one table lost its commit, another was never written.
-    os.remove(os.path.join(scratch, "dim_airport", "_SUCCESS"))
+    # Simulate a stop: one table was written but not published, another was never written.
+    os.rename(os.path.join(scratch, "dim_airport", "_published"), os.path.join(scratch, "stale_airport"))
     os.rename(os.path.join(scratch, "dim_temperature"), os.path.join(scratch, "stale_temperature"))
     resumed = {r.table_name: (r.rows, r.rebuilt) for r in
                build.resume_warehouse_build(spark, inputs, paths, scratch).collect()}
@@ -57,7 +71,7 @@ def test_partitioned_layout_and_partition_pruning(spark, scratch):
     folder = data_dir("sf0.001")
     build.build_warehouse(spark, read_inputs(spark, folder), scratch)
     temps = build.read_back(spark, scratch, "dim_temperature")
-    assert any(d.startswith("country=") for d in os.listdir(os.path.join(scratch, "dim_temperature")))
+    assert any(d.startswith("country=") for d in os.listdir(published_version(spark, os.path.join(scratch, "dim_temperature"))))
     plan = temps.where(F.col("country") == "United States")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(country" in plan
 
@@ -102,7 +116,7 @@ def test_null_keys_stop_the_write(spark, scratch):
     rows = spark.createDataFrame([(None, 1, 2, 3, "F")], "immigration_number long, a int, b int, c int, g string")
     with pytest.raises(NullKeyError):
         build.checked_write("dim_immigrant", rows, os.path.join(scratch, "dim_immigrant"))
-    assert not os.path.exists(os.path.join(scratch, "dim_immigrant"))
+    assert published_version(spark, os.path.join(scratch, "dim_immigrant")) is None
 
 
 def test_partition_values_read_back_unchanged(spark, scratch):

@@ -5,11 +5,14 @@ the stage before kept, and the folder of the other tables, and returns what it
 keeps, with the columns of ``documents`` (the last adds the shard). ``run``
 applies them all; every stage's result is written to the shared folder and
 read again, so a lost executor never costs an earlier stage.
+
+A stage names what it drops by id, so rows without an id are never dropped by
+the first three. Empty tables pass through every stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.idsets import without_ids
@@ -27,11 +30,14 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class; of rows repeated with one id, one."""
+    """Keeps the document with the smallest id of each near-duplicate class; of rows with equal ids and texts, one."""
     classes = written(near_duplicate_classes(docs), "document_classes")
     kept = without_ids(docs, classes.where("component_id <> doc_id"), "doc_id")
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    repeated = written(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    several = kept.join(repeated, "doc_id", "left_semi").withColumn("__text", F.sha2("text", 256))
+    return without_ids(kept, repeated, "doc_id").unionByName(several.dropDuplicates(["doc_id", "__text"]).drop("__text"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,8 +40,10 @@ def sharded(rows: DataFrame, shards: Sequence[str], key_col: str = "doc_id", sha
     Rows with equal keys share a shard, rows with a null key as well. Every row
     is kept once, in any order; an empty table stays empty.
     """
-    owners = [(slot, str(shards[i])) for slot, i in enumerate(lookup_table(shards))]
-    table = rows.sparkSession.createDataFrame(owners, "__slot int, __shard string")
+    owners = F.split(F.lit(" ".join(map(str, lookup_table(shards)))), " ")
+    names = F.array(*[F.lit(str(s)) for s in shards])
+    table = rows.sparkSession.range(1).select(F.posexplode(owners).alias("__slot", "__owner"))
+    table = table.select("__slot", F.get(names, F.col("__owner").cast("int")).alias("__shard"))
     slot = F.pmod(F.xxhash64(F.lit("shard"), F.col(key_col)), F.lit(SLOTS)).cast("int")
     kept = [c for c in rows.columns if c != shard_col]
     placed = rows.withColumn("__slot", slot).join(F.broadcast(table), "__slot", "left")

@@ -27,7 +27,7 @@ from starmart.operators.sinks import (
     sink_parquet_partitioned,
     sink_sql_table,
 )
-from starmart.operators.sketches import frequent_items, heavy_hitters, uniform_hash
+from starmart.operators.sketches import heavy_hitters, uniform_hash
 from starmart.operators.stats import guarded_corr, least_squares_two
 
 __all__ = [
@@ -37,7 +37,6 @@ __all__ = [
     "check_non_empty",
     "check_not_null",
     "check_primary_key",
-    "frequent_items",
     "guarded_corr",
     "heavy_hitters",
     "least_squares_two",

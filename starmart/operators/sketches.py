@@ -2,82 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from starmart.storage import checkpointed
-
-
-def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
-    """Misra-Gries summary of ``column`` in one pass: ``(item, lower_count, rows)``.
-
-    Each task keeps at most ``k`` counters over its rows, folding in Arrow
-    batches of value counts, and emits them with its row count. Summing the
-    counters of all tasks per item gives, for every item, a count that is at
-    most ``N / (k + 1)`` below the true count, where N is the total number of
-    rows (the sum of ``rows``). Memory per task is O(k) whatever the data and
-    however skewed it is; the merge input is at most ``k`` rows per task.
-    Null items are counted in ``rows`` but not summarised.
-    """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def shrink(counters: pd.Series) -> pd.Series:
-            # Keep at most k counters: subtract the (k+1)-th largest, drop the rest.
-            if len(counters) <= k:
-                return counters
-            cut = counters.nlargest(k + 1).iloc[-1]
-            reduced = counters - cut
-            return reduced[reduced > 0]
 
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            counts = values.dropna().value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            counters = shrink(counters)
-        out = pd.DataFrame(
-            {"item": counters.index.astype(str), "lower_count": counters.values.astype("int64")}
-        )
-        out["rows"] = 0
-        total = pd.DataFrame({"item": [None], "lower_count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    schema = T.StructType(
-        [
-            T.StructField("item", T.StringType()),
-            T.StructField("lower_count", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    )
-    return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarise, schema)
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``support`` of all rows, with estimated counts.
 
-    Built on ``frequent_items``: an item's estimate is its merged lower count
-    plus half the error bound, so it is within ``N / (2 (k + 1))`` of the true
-    count. Every item at or above ``support * N`` is returned, and none below
-    ``(support - 1 / (k + 1)) * N``. Output ``(item, estimated_count)``.
+    One pass keeps a frequent-items sketch of at most ``tracked`` items per
+    task, however many items there are and however skewed they are. An estimate
+    is never below the true count, and above it by at most ``2.7 / tracked`` of
+    all rows. So every item at or above ``support`` is returned, provided that
+    it exceeds twice that error. Null items count as rows and are not returned.
+    Output ``(item, estimated_count)``.
     """
-    # The data is read once: the summary (at most k + 1 rows per task) is
-    # materialised in the shared checkpoint folder, and the total and the
-    # merge below both read it.
-    summary = checkpointed(frequent_items(df, column, k))
-    merged = summary.groupBy("item").agg(
-        F.sum("lower_count").alias("lower"), F.sum("rows").alias("rows")
+    name = "`" + column.replace("`", "``") + "`"
+    summary = df.agg(
+        F.expr(f"approx_top_k(cast({name} as string), {tracked}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows")
+    )
+    return (
+        summary.select("rows", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= support * F.col("rows")))
+        .select("item", F.col("count").cast("double").alias("estimated_count"))
     )
-    n = merged.agg(F.sum("rows")).scalar()
-    slack = n / F.lit(float(k + 1))
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("lower") + slack >= F.lit(support) * n)
-    ).select("item", (F.col("lower") + slack / 2).cast("double").alias("estimated_count"))
 
 
 def approx_quantiles(column: str, quantiles: list[float], accuracy: int = 10_000) -> Column:

@@ -25,8 +25,8 @@ def test_heavy_hitters_with_a_tiny_summary_stay_within_bounds(spark):
     df = spark.createDataFrame(rows, "i94port string").repartition(5)
     from starmart.operators.sketches import heavy_hitters
 
-    got = {r.item: r.estimated_count for r in heavy_hitters(df, "i94port", support=0.05, k=20).collect()}
-    assert "hot" in got and abs(got["hot"] - 300) <= len(rows) / 21
+    got = {r.item: r.estimated_count for r in heavy_hitters(df, "i94port", support=0.05, tracked=60).collect()}
+    assert set(got) == {"hot"} and 0 <= got["hot"] - 300 <= len(rows) * 2.7 / 60
 
 
 def test_approx_distinct_within_five_percent(spark):

@@ -30,14 +30,15 @@ def distinct_records(arrivals: DataFrame) -> DataFrame:
 
 
 def stored_records(arrivals: DataFrame, input_path: str) -> DataFrame:
-    """``distinct_records(arrivals)``, computed once per input and kept in the shared folder.
+    """``distinct_records(arrivals)``, computed once per input file and kept in the shared folder.
 
     The whole-row dedup shuffles every column of every row, so the record
-    reports share one (see ``storage.stored_once``); each report then scans
+    reports share one (see ``storage.stored_distinct``); each report then scans
     only the columns it needs. ``input_path`` names the files ``arrivals``
-    was read from.
+    was read from. Equal rows name the same delivered file, so a new month is
+    compared with stored rows of its own file alone.
     """
-    return storage.stored_once(distinct_records(arrivals), "records", [input_path])
+    return storage.stored_distinct(arrivals, input_path, distinct_records, "records", ["source_file"])
 
 
 def _share(count: str, *over: str) -> Column:

@@ -48,15 +48,19 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table, deduplicated once per input and kept in the shared folder.
+    """The fact table, deduplicated once per input file and kept in the shared folder.
 
     The reports over the fact table read it from there, so its dedup shuffle
     runs once for all of them.
     """
-    return storage.stored_once(
-        _fact(spark, folder),
+    ports = _ports(spark, folder)
+    return storage.stored_distinct(
+        _t(spark, folder, ARRIVALS),
+        table_path(folder, ARRIVALS),
+        lambda arrivals: warehouse.fact_immigration(arrivals, ports),
         "fact",
-        [table_path(folder, ARRIVALS), table_path(folder, LABEL_LINES)],
+        within=["year", "month"],
+        others=[table_path(folder, LABEL_LINES)],
         version=build.BUILD_VERSION,
     )
 

@@ -10,9 +10,12 @@ code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -146,27 +149,78 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return digest.hexdigest()
 
 
-def stored_once(df: DataFrame, name: str, input_paths: list[str], version: str = "1") -> DataFrame:
-    """``df``, computed once per input and kept in the shared folder.
-
-    ``df`` must be derived from the files at ``input_paths`` only. The first
-    call writes it as Parquet below the shared folder, in a folder named for
-    ``name``, the columns and the fingerprint of those files (names, sizes,
-    change times); later calls over unchanged files read it back, so jobs
-    that share an expensive step (a wide dedup) pay for it once and then scan
-    only the columns they need. Each write goes to a fresh attempt folder and
-    is published by a marker written after its commit, so a stopped or
-    concurrent run never exposes partial rows. Callers change ``version``
-    when they change how ``df`` is computed, so older stored rows are not
-    read for the new definition.
+def _data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and change time of each data file below ``path``."""
+    fs, jpath, _ = _fs(spark, path)
+    found, files = {}, fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] not in "_.":
+            found[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
+def stored_distinct(
+    source: DataFrame,
+    path: str,
+    derive: Callable[[DataFrame], DataFrame],
+    name: str,
+    within: Sequence[str],
+    others: Sequence[str] = (),
+    version: str = "1",
+) -> DataFrame:
+    """``derive(source)``, distinct rows that are computed once per input file and kept in the shared folder.
+
+    ``source`` is read from the Parquet files at ``path``, and ``derive`` maps
+    its rows one by one and then drops repeats. Jobs that share this step pay for it
+    once and then scan only the columns they need. When files are added, only
+    these are read and deduplicated; of the stored rows, just those that agree
+    with a new one in the columns ``within`` (say, its month) are compared with them. When a file
+    was changed or removed, or a file in ``others`` differs, everything is computed anew.
+
+    Each write goes to a fresh folder, which a list written afterwards makes
+    visible, so a stopped or concurrent run never exposes partial rows. Callers
+    change ``version`` when they change ``derive``.
     """
-    spark = df.sparkSession
-    fp = fingerprint(spark, input_paths, salt=f"{name}-{version}|" + ",".join(df.columns))
-    base = f"{storage_root(spark)}/starmart/{name}-{fp[:24]}"
-    marker = f"{base}/_CURRENT"
-    current = read_text(spark, marker)
-    if current is None or not path_exists(spark, f"{base}/{current}/_SUCCESS"):
-        current = f"attempt-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{base}/{current}")
-        write_text(spark, marker, current)
-    return spark.read.schema(df.schema).parquet(f"{base}/{current}").select(*df.columns)
+    spark, whole = source.sparkSession, derive(source)
+    tag = fingerprint(spark, list(others), salt=f"{name}-{version}|{path}|" + ",".join(whole.columns))
+    base = f"{storage_root(spark)}/starmart/{name}-{tag[:24]}"
+    listed = json.loads(read_text(spark, f"{base}/_CURRENT") or "{}")
+    files, known, folders = _data_files(spark, path), listed.get("files", {}), listed.get("folders", [])
+    if any(files.get(file) != state for file, state in known.items()) or not all(path_exists(spark, f) for f in folders):
+        known, folders = {}, []
+
+    def stored(*paths: str) -> DataFrame:
+        return spark.read.schema(whole.schema).parquet(*paths).select(*whole.columns)
+
+    def write(rows: DataFrame) -> str:
+        folder = f"{base}/attempt-{uuid.uuid4().hex}"
+        # Sorted, so that a scan for a few values of these columns skips most row groups.
+        rows.sortWithinPartitions(*within).write.parquet(folder)
+        return folder
+
+    added = sorted(files.keys() - known.keys())
+    if added or not folders:
+        if folders:
+            reader = spark.read.schema(source.schema)
+            reader = reader.option("basePath", path) if is_directory(spark, path) else reader
+            fresh = write(derive(reader.parquet(*added)))
+            near = stored(*folders).where(_agrees(stored(fresh), within))
+            if not near.isEmpty():
+                first, fresh = fresh, write(stored(fresh).subtract(near))
+                fs, jpath, _ = _fs(spark, first)
+                fs.delete(jpath, True)  # written above and never listed
+            folders = [*folders, fresh]
+        else:
+            folders = [write(whole)]
+        write_text(spark, f"{base}/_CURRENT", json.dumps({"files": files, "folders": folders}))
+    return stored(*folders)
+
+
+def _agrees(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether each of ``columns`` has a value that occurs there in ``rows``, null included."""
+    found = rows.agg(*[F.collect_set(c).alias(c) for c in columns], *[F.count_if(F.col(c).isNull()).alias(f"{c} null") for c in columns]).first()
+    agrees = F.lit(True)
+    for c in columns:
+        agrees &= F.col(c).isin(found[c]) | F.col(c).isNull() if found[f"{c} null"] else F.col(c).isin(found[c])
+    return agrees

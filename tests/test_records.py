@@ -13,10 +13,13 @@ def _attempts(spark):
     return sorted(glob.glob(os.path.join(root, "starmart", "records-*", "attempt-*")))
 
 
+ARRIVALS = "cicid double, i94port string, gender string, source_file string"
+
+
 def test_records_are_stored_once_and_follow_input_changes(spark, scratch):
     path = os.path.join(scratch, "arrivals")
-    rows = [(1.0, "NYC", "F"), (1.0, "NYC", "F"), (2.0, None, None), (2.0, None, None), (3.0, "BOS", "M")]
-    spark.createDataFrame(rows, "cicid double, i94port string, gender string").write.parquet(path)
+    rows = [(1.0, "NYC", "F", "jan"), (1.0, "NYC", "F", "jan"), (2.0, None, None, None), (2.0, None, None, None), (3.0, "BOS", "M", "jan")]
+    spark.createDataFrame(rows, ARRIVALS).write.parquet(path)
     before = set(_attempts(spark))
 
     first = stored_records(spark.read.parquet(path), path)
@@ -30,13 +33,23 @@ def test_records_are_stored_once_and_follow_input_changes(spark, scratch):
     by_port = {r.port: (r.arrivals, r.female, r.male) for r in gender_mix_by_port(again).collect()}
     assert by_port == {"NYC": (1, 1, 0), None: (1, 0, 0), "BOS": (1, 0, 1)}
 
-    # A new file in the input folder gives a new fingerprint and new records.
-    spark.createDataFrame([(4.0, "BOS", "F")], "cicid double, i94port string, gender string").write.mode(
-        "append"
-    ).parquet(path)
-    changed = stored_records(spark.read.parquet(path), path)
-    assert len(set(_attempts(spark)) - before) == 2
-    assert changed.count() == 4
+    # A new month is stored beside the rows that are there, which stay as they are.
+    new = [(4.0, "BOS", "F", "feb"), (4.0, "BOS", "F", "feb")]
+    spark.createDataFrame(new, ARRIVALS).coalesce(1).write.mode("append").parquet(path)
+    assert sorted(map(tuple, stored_records(spark.read.parquet(path), path).collect()), key=repr) == sorted(set(rows + new), key=repr)
+    month = set(_attempts(spark)) - before - made
+    assert len(month) == 1 and made <= set(_attempts(spark))
+    assert [r.cicid for r in spark.read.parquet(*month).collect()] == [4.0]
+
+    # More files of earlier months repeat stored rows, nulls included; only the others are added.
+    more = [rows[0], rows[2], (5.0, "BOS", None, "jan")]
+    spark.createDataFrame(more, ARRIVALS).write.mode("append").parquet(path)
+    assert sorted(map(tuple, stored_records(spark.read.parquet(path), path).collect()), key=repr) == sorted(set(rows + new + more), key=repr)
+    assert len(set(_attempts(spark)) - before) == 3
+
+    # A replaced file takes its rows away.
+    spark.createDataFrame(new, ARRIVALS).write.mode("overwrite").parquet(path)
+    assert [tuple(r) for r in stored_records(spark.read.parquet(path), path).collect()] == [new[0]]
 
 
 def test_repeated_record_numbers_from_narrow_counts(spark):

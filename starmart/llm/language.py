@@ -28,6 +28,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Longest piece, and longest run of a word scored at once, in bytes.
 PIECE_BYTES = 8
 RUN_BYTES = 24
+#: Runs scored at once; bounds the memory of the forward pass.
+RUNS_AT_ONCE = 4096
 ROUNDS = 4
 
 #: Letters: ASCII ones in lower case and all bytes of other characters.
@@ -90,13 +92,14 @@ class LanguageModel:
     def word_chances(self, padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log probability of each run in each language, over all its segmentations."""
         order = np.argsort(-lengths, kind="stable")
-        starts, lengths = starts[order], lengths[order]
-        forward = np.zeros((RUN_BYTES + 1, len(starts), len(self.languages)))
-        forward[0] = 1
-        for begin, end, run, piece in _cuts(self.pieces, padded, starts, lengths):
-            forward[end, run] += forward[begin, run] * self.chances[piece]
         out = np.empty((len(starts), len(self.languages)))
-        out[order] = np.log(forward[lengths, np.arange(len(starts))])
+        for first in range(0, len(order), RUNS_AT_ONCE):
+            some = order[first : first + RUNS_AT_ONCE]
+            forward = np.zeros((lengths[some[0]] + 1, len(some), len(self.languages)))
+            forward[0] = 1
+            for begin, end, run, piece in _cuts(self.pieces, padded, starts[some], lengths[some]):
+                forward[end, run] += forward[begin, run] * self.chances[piece]
+            out[some] = np.log(forward[lengths[some], np.arange(len(some))])
         return out
 
     def texts(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

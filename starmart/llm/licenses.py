@@ -1,10 +1,10 @@
 """Licence notices in texts, by likeness to templates.
 
-A text's lines, its paragraphs and the whole text are compared with licence
-templates: all are normalised to lower-case words, and two are alike by the
-Dice coefficient of their distinct word bigrams. Sizes alone bound the
-coefficient, so a passage meets only templates of a fitting size, and only if
-it holds enough bigrams that occur in any template.
+Every run of words of a text is compared with licence templates, wherever it
+stands in the text and however it is laid out: both are normalised to
+lower-case words, and they are alike by the Dice coefficient of their distinct
+word bigrams. Sizes bound the coefficient, so a text meets only those templates
+of which it holds enough bigrams, and a run ends where it has grown too large.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.llm.license_texts import TEMPLATES
-from starmart.llm.words import ALNUM_WORDS, hash_words, mixed, slices, word_bounds
+from starmart.llm.words import ALNUM_WORDS, mixed, slices, words_of
 
 #: Least Dice coefficient of a match.
 LIKENESS = 0.9
@@ -24,46 +24,120 @@ LIKENESS = 0.9
 _MATCHES = "array<struct<license:string,likeness:double,start:long,end:long>>"
 
 
-def _bigrams(words: np.ndarray) -> np.ndarray:
-    return mixed(words[:-1] * np.uint64(3) + words[1:])
+def _words(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, with one spelling of "license", and the index of each text's first word."""
+    words, first = words_of(data, offsets, ALNUM_WORDS)
+    british, american = words_of(b"licence license", np.array([0, 15]), ALNUM_WORDS)[0]
+    words[words == british] = american
+    return words, first
 
 
-def _passages(padded: bytes, data: bytes, offsets: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word (exclusive) of every line, paragraph and text, each once."""
-    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
-    lines = np.union1d(np.searchsorted(starts, breaks), first)
-    # A line without words ends a paragraph: two breaks then stand before the same word.
-    at = np.searchsorted(starts, breaks)
-    paragraphs = np.union1d(at[1:][at[1:] == at[:-1]], first)
-    spans = np.unique(np.concatenate([np.stack([x[:-1], x[1:]], axis=1) for x in (lines, paragraphs, np.unique(first))]), axis=0)
-    return spans[:, 0], spans[:, 1]
+def _bigrams(words: np.ndarray) -> np.ndarray:
+    return mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
-def _matches(data: bytes, offsets: np.ndarray, templates: list[tuple[str, frozenset[int]]], known: np.ndarray, likeness: float) -> list[tuple[int, str, float, int, int]]:
+class _Templates:
+    """The distinct bigrams of each template, and which templates hold a bigram."""
+
+    def __init__(self, templates: Sequence[tuple[str, str]], likeness: float) -> None:
+        self.names = [name for name, _ in templates]
+        encoded = [text.encode() for _, text in templates]
+        self.bigrams = [np.unique(_bigrams(_words(text, np.array([0, len(text)]))[0])) for text in encoded]
+        self.sizes = np.array([len(grams) for grams in self.bigrams])
+        # A run that is like enough holds at least ``least`` bigrams of the template, and at most ``most`` in all.
+        self.least = np.maximum(np.ceil(likeness * self.sizes / (2 - likeness) - 1e-9), 1).astype(int)
+        self.most = np.floor(self.sizes * (2 - likeness) / likeness + 1e-9).astype(int)
+        self.likeness = likeness
+        grams = np.concatenate(self.bigrams)
+        order = np.argsort(grams, kind="stable")
+        self.known, self.begin = np.unique(grams[order], return_index=True)
+        self.count = np.diff(np.append(self.begin, len(grams)))
+        self.holders = np.repeat(np.arange(len(templates)), self.sizes)[order]
+
+    def possible(self, pairs: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """``text, template`` wherever a text holds enough of a template's bigrams. ``texts`` has each bigram's text."""
+        at = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
+        hits = np.flatnonzero((self.known[at] == pairs) & (texts >= 0))
+        held, gram = np.divmod(np.unique(texts[hits] * len(self.known) + at[hits]), len(self.known))
+        count = self.count[gram]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        holders = self.holders[np.repeat(self.begin[gram], count) + nth]
+        both, shared = np.unique(np.repeat(held, count) * len(self.names) + holders, return_counts=True)
+        both = both[shared >= self.least[both % len(self.names)]]
+        return np.stack(np.divmod(both, len(self.names)), axis=1)
+
+    def runs(self, pairs: np.ndarray, before: np.ndarray, template: int) -> Iterator[tuple[int, float, int, int]]:
+        """Shared bigrams, likeness, first and last bigram of each run of a text that is like the template.
+
+        ``before`` has the place where each bigram last stood, or -1. Of runs that overlap, the likest counts.
+        """
+        grams = self.bigrams[template]
+        hit = grams[np.minimum(np.searchsorted(grams, pairs), len(grams) - 1)] == pairs
+        places = np.flatnonzero(hit)
+        # Between the hits of a run lie at most ``most`` bigrams that are new to the text.
+        new = np.cumsum(before < 0)
+        least = self.least[template]
+        close = np.flatnonzero(new[places[least - 1 :]] - new[places[: len(places) - least + 1]] <= self.most[template])
+        groups = np.split(close, np.flatnonzero(np.diff(close) > 1) + 1) if len(close) else []
+        parts = [(int(places[group[0]]), int(places[group[-1] + least - 1]) + 1) for group in groups]
+        while parts:
+            low, high = parts.pop()
+            if np.count_nonzero(hit[low:high]) < least:
+                continue
+            best = self._likest(hit, before, template, low, high)
+            if best:
+                yield best
+                parts += [(low, best[2]), (best[3] + 1, high)]
+
+    def _likest(self, hit: np.ndarray, before: np.ndarray, template: int, low: int, high: int) -> tuple[int, float, int, int] | None:
+        """The first run between two places that is like the template, or a liker one that overlaps it."""
+        size, least, most = int(self.sizes[template]), self.least[template], self.most[template]
+        # For each start, the distinct bigrams up to the current place, and how many of them are the template's.
+        own, shared = np.zeros(high - low, np.int32), np.zeros(high - low, np.int32)
+        best, start = None, 0
+        for end, (is_hit, last) in enumerate(zip(hit[low:high].tolist(), before[low:high].tolist(), strict=True)):
+            since = max(last + 1 - low, 0)
+            own[since : end + 1] += 1
+            while own[start] > most:
+                start += 1
+            if best and start + low > best[3]:
+                break
+            if not is_hit:
+                continue
+            shared[since : end + 1] += 1
+            if shared[start] < least:
+                continue
+            stop = min(end, best[3] - low) + 1 if best else end + 1
+            alike = 2 * shared[start:stop] / (own[start:stop] + size)
+            at = stop - 1 - int(np.argmax(alike[::-1]))  # the shortest of the likest
+            if alike[at - start] >= (np.nextafter(best[1], 2) if best else self.likeness):
+                best = (int(shared[at]), float(alike[at - start]), at + low, end + low)
+        return best
+
+
+def _matches(data: bytes, offsets: np.ndarray, templates: _Templates) -> list[tuple[int, str, float, int, int]]:
     """Text, licence, likeness, first word and end of each match."""
-    padded, starts, lengths, first = word_bounds(data, offsets, ALNUM_WORDS)
-    words = hash_words(padded, starts, lengths)
+    words, first = _words(data, offsets)
     if len(words) < 2:
         return []
     pairs = _bigrams(words)
-    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-    hits = np.append(0, np.cumsum(np.append(known[at] == pairs, False)))
-    begin, end = _passages(padded, data, offsets, starts, first)
-    # At least this many of a passage's bigrams must be a template's for the coefficient to be reached.
-    shared = hits[np.maximum(end - 1, begin)] - hits[begin]
+    texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    texts = np.where(texts[:-1] == texts[1:], texts[:-1], -1)  # no bigram spans two texts
+    possible = templates.possible(pairs, texts)
     out = []
-    for i in np.flatnonzero(shared > 0):
-        own = frozenset(pairs[begin[i] : end[i] - 1].tolist())
-        if shared[i] * (2 - likeness) < likeness * len(own):
-            continue
-        best = max(
-            (2 * len(own & grams) / (len(own) + len(grams)), name)
-            for name, grams in [*templates, ("", frozenset())]
-            if not name or 2 * min(len(own), len(grams)) >= likeness * (len(own) + len(grams))
-        )
-        if best[0] >= likeness:
-            text = int(np.searchsorted(first, begin[i], "right")) - 1
-            out.append((text, best[1], best[0], int(begin[i] - first[text]), int(end[i] - first[text])))
+    for group in np.split(possible, np.flatnonzero(np.diff(possible[:, 0])) + 1) if len(possible) else []:
+        text = int(group[0, 0])
+        own = pairs[first[text] : first[text + 1] - 1]
+        order = np.argsort(own, kind="stable")
+        before = np.full(len(own), -1)
+        same = own[order[1:]] == own[order[:-1]]
+        before[order[1:][same]] = order[:-1][same]
+        found = [(*run[:2], templates.names[t], *run[2:]) for t in group[:, 1].tolist() for run in templates.runs(own, before, t)]
+        taken = np.zeros(len(own), bool)
+        for _, alike, name, begin, end in sorted(found, reverse=True):
+            if not taken[begin : end + 1].any():
+                taken[begin : end + 1] = True
+                out.append((text, name, alike, begin, end + 2))
     return out
 
 
@@ -72,25 +146,21 @@ def license_matches(
 ) -> DataFrame:
     """``id_col, matches`` for every row of ``docs``.
 
-    ``matches`` lists each line, paragraph or whole text that is like a
-    template: the licence, the coefficient, and the first word and end of the
-    passage. Among templates that are equally like, the last licence by name
-    counts. Null texts, empty texts and texts of one word have no matches. Repeated
-    rows give repeated results; an empty table gives no rows.
+    ``matches`` lists each run of words that is like a template: the licence,
+    the coefficient, and the first word and end of the run. Where runs overlap,
+    the one that shares most with its template counts, then the likest, then
+    the last licence by name. Null texts, empty texts and texts of one word
+    have no matches. Repeated rows give repeated results; an empty table gives
+    no rows.
     """
-    sets = []
-    for name, text in templates:
-        encoded = text.encode()
-        padded, starts, lengths, _ = word_bounds(encoded, np.array([0, len(encoded)]), ALNUM_WORDS)
-        sets.append((name, frozenset(_bigrams(hash_words(padded, starts, lengths)).tolist())))
-    known = np.array(sorted(frozenset().union(*(grams for _, grams in sets))), np.uint64)
+    known = _Templates(templates, likeness)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [pa.field(n, t) for n, t in (("license", pa.string()), ("likeness", pa.float64()), ("start", pa.int64()), ("end", pa.int64()))]
         for batch in batches:
             for a, b, data, offsets in slices(batch.column("text")):
-                found = sorted(_matches(data, offsets, sets, known, likeness), key=lambda m: (m[0], m[3], m[4]))
+                found = sorted(_matches(data, offsets, known), key=lambda m: (m[0], m[3], m[4]))
                 columns = [pa.array([m[k] for m in found], f.type) for k, f in enumerate(fields, 1)]
                 places = np.searchsorted(np.array([m[0] for m in found], int), np.arange(b - a + 1))
                 lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.StructArray.from_arrays(columns, fields=fields))

@@ -13,7 +13,8 @@ from starmart.llm.components import connected_components
 from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.html_text import main_text, page_texts
 from starmart.llm.language import language_scores
-from starmart.llm.licenses import license_matches
+from starmart.llm.license_texts import TEMPLATES
+from starmart.llm.licenses import _matches, _Templates, license_matches
 from starmart.llm.mixing import mixed_documents, mixed_sources, source_targets
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
@@ -196,6 +197,42 @@ def test_license_notices_are_found_by_likeness(spark):
     assert got == {1: ["MIT"], 2: ["GPL-3.0"], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_license_notices_are_found_inside_other_text(spark):
+    texts = {name: text for name, text in TEMPLATES if name in ("Apache-2.0", "MIT") and len(text) > 200}
+    apache = texts["Apache-2.0"].replace("You may obtain", "\n#\n# You may obtain").replace("Unless required", "\n#\n# Unless required")
+    mit = texts["MIT"].replace("The above copyright", "\n\nThe above copyright").replace("THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    rows = [
+        (1, f"# Copyright 2020 Someone\n#\n# {apache}\n\nimport os\n", "s"),
+        (2, f"A list of parts.\n\nCopyright (c) 2020 Someone\n\n{mit}\n\nAnd other parts.", "s"),
+        (3, "This project is licensed under the MIT License. See the file.", "s"),
+        (4, "Copyright 2020 X. All rights reserved.", "s"),
+        (5, "Released under the MIT licence, released under the MIT License and all rights to it are reserved.", "s"),
+        (6, "Released under the\nMIT", "s"), (7, "License. All rights", "s"), (8, "reserved.", "s"),
+    ]
+    got = {r.doc_id: [(m.license, m.start, m.end) for m in r.matches] for r in license_matches(_docs(spark, rows)).collect()}
+    assert [m[0] for m in got.pop(1)] == ["Apache-2.0"] and [m[0] for m in got.pop(2)] == ["MIT"]
+    rights = "LicenseRef-all-rights-reserved"
+    assert got == {3: [("MIT", 3, 8)], 4: [(rights, 3, 6)], 5: [("MIT", 0, 5), ("MIT", 5, 10)], 6: [], 7: [], 8: []}
+
+
+def test_license_runs_match_brute_force():
+    rng = random.Random(8)
+    for likeness in (0.6, 0.8, 0.9):
+        for _ in range(150):
+            template, text = (" ".join(rng.choices("abcd", k=n)) for n in (rng.randint(2, 9), rng.randint(2, 25)))
+            grams, words = (list(zip(x.split(), x.split()[1:], strict=False)) for x in (template, text))
+            alike = {
+                (i, j + 1): 2 * len(set(words[i:j]) & set(grams)) / (len(set(words[i:j])) + len(set(grams)))
+                for i in range(len(words)) for j in range(i + 1, len(words) + 1)
+            }
+            data = text.encode()
+            got = _matches(data, np.array([0, len(data)]), _Templates([("x", template)], likeness))
+            assert all(alike[begin, end] == value for _, _, value, begin, end in got)
+            # Every run that is like enough is reported, or overlaps one that is.
+            for (i, j), value in alike.items():
+                assert value < likeness or any(i < end - 1 and begin < j - 1 for *_, begin, end in got)
+
+
 def test_benchmark_passages_match_brute_force(spark):
     rng = random.Random(6)
     items = [(i, " ".join(_words(rng, n, "abc"))) for i, n in enumerate([40, 13, 14, 3, 1])] + [(9, None), (10, "...")]

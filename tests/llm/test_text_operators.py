@@ -14,7 +14,7 @@ from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.html_text import main_text, page_texts
 from starmart.llm.language import language_scores
 from starmart.llm.license_texts import TEMPLATES
-from starmart.llm.licenses import _matches, _Templates, license_matches
+from starmart.llm.licenses import LIKENESS, _matches, _Templates, license_matches
 from starmart.llm.mixing import mixed_documents, mixed_sources, source_targets
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
@@ -215,6 +215,25 @@ def test_license_notices_are_found_inside_other_text(spark):
     assert got == {3: [("MIT", 3, 8)], 4: [(rights, 3, 6)], 5: [("MIT", 0, 5), ("MIT", 5, 10)], 6: [], 7: [], 8: []}
 
 
+def test_common_licenses_are_told_apart():
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    full = {name: text for name, text in TEMPLATES if len(text) > 1400}
+    cases = [(text, name) for name, text in full.items()] + [
+        (gnu.format("program", "Affero General Public License", 3), "AGPL-3.0-or-later"),
+        (gnu.format("program", "General Public License", 3), "GPL-3.0-or-later"),
+        (gnu.format("library", "Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License.", "GPL-1.0-or-later"),
+        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+    ]
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(full)
+    known = _Templates(TEMPLATES, LIKENESS)
+    for text, name in cases:
+        data = f"Some words before.\n{text}\nSome words after.".encode()
+        assert [m[1] for m in _matches(data, np.array([0, len(data)]), known)] == [name]
+
+
 def test_license_runs_match_brute_force():
     rng = random.Random(8)
     for likeness in (0.6, 0.8, 0.9):

@@ -5,6 +5,10 @@ belongs to an article (scripts, menus, forms, notices and the like) leaves
 empty lines. Text lengths are then summed over sliding windows of lines. Where
 the sums surge from nothing a stretch of text begins, and where they dive to
 nothing it ends; stretches that are dense enough are the article.
+
+Names such as "sidebar" also stand on elements around a whole page, and some
+pages lie in one form. Such elements are kept if they hold the article or most
+of the page's text; the page is then read again with them open.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -40,6 +45,14 @@ _MARKS = frozenset(
 )
 _WHOLE = frozenset("html body main article".split())
 _COMMENTS = frozenset("comment comments reply replies".split())
+#: Words among the marks that name a box of its own, however long its text, and never what surrounds a page.
+_BOXES = frozenset(
+    "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice"
+    " notification popup modal overlay dialog newsletter subscribe signup login disqus respond discussion related recommended"
+    " comment comments reply replies".split()
+)
+#: Blocks of running text; what holds them is their container.
+_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table tbody thead tr td th".split())
 #: Elements that close an open one of their own kind.
 _REPEATING = frozenset("p li dt dd tr td th option".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -47,24 +60,46 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
 
+class _Element(NamedTuple):
+    tag: str
+    #: Whether its text is left out, and whether that holds whatever the element contains.
+    dropped: bool
+    closed: bool
+    #: Its number, and that of the element that holds the running text it belongs to.
+    number: int
+    container: int
+    #: Whether it may surround the page's text, and the page's text before it.
+    around: bool
+    before: int
+
+
 class _Lines(HTMLParser):
-    """Collects a page's lines: their text and its length outside links."""
+    """Collects a page's lines: their text, its length outside links and its container.
+
+    Elements whose numbers are in ``kept`` are not dropped for their names.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        self._kept = kept
         self._parts: list[str] = []
         self._plain = 0
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[_Element] = []
         self._names: Counter[str] = Counter()
-        self._dropped = 0
+        self._dropped = self._closed = self._number = 0
+        # Text outside links: all that could belong to an article, and what is not dropped.
+        self._possible = self._shown = 0
+        # Number, last number inside and text of what was dropped for its name; number and text of articles.
+        self._wrappers: list[tuple[int, int, int, bool]] = []
+        self._articles: list[tuple[int, int]] = []
 
     def end_line(self, gap: bool = False) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            self.lines.append((text, min(self._plain, len(text))))
+            self.lines.append((text, min(self._plain, len(text)), self._open[-1].container if self._open else 0))
         if gap:
-            self.lines.extend([("", 0)] * WINDOW)
+            self.lines.extend([("", 0, -1)] * WINDOW)
         self._parts, self._plain = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,14 +109,19 @@ class _Lines(HTMLParser):
             self._parts.append(" ")
         if tag in _VOID:
             return
-        if tag in _REPEATING and self._open and self._open[-1][0] == tag:
+        if tag in _REPEATING and self._open and self._open[-1].tag == tag:
             self._pop()
         if tag in ("main", "article"):
             self._keep_forms()
-        dropped = self._drops(tag, dict(attrs))
-        self._open.append((tag, dropped))
+        self._number += 1
+        closed, marks = self._drops(tag, dict(attrs))
+        dropped = closed or ((tag == "form" or bool(marks)) and self._number not in self._kept)
+        running = tag in _TEXT or tag in _INLINE
+        container = (self._open[-1].container if self._open else 0) if running else self._number
+        self._open.append(_Element(tag, dropped, closed, self._number, container, not marks & _BOXES, self._possible))
         self._names[tag] += 1
         self._dropped += dropped
+        self._closed += closed
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -90,39 +130,69 @@ class _Lines(HTMLParser):
         if tag not in _INLINE:
             self.end_line(gap=self._is_edge(tag))
         if self._names[tag]:
-            while self._open[-1][0] != tag:
+            while self._open[-1].tag != tag:
                 self._pop()
             self._pop()
 
     def handle_data(self, data: str) -> None:
+        size = 0 if self._names["a"] else len(data.strip())
+        if not self._closed:
+            self._possible += size
         if not self._dropped:
             self._parts.append(data)
-            if not self._names["a"]:
-                self._plain += len(data.strip())
+            self._plain += size
+            self._shown += size
+
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        while self._open:
+            self._pop()
+
+    def wrappers(self) -> frozenset[int]:
+        """Dropped elements that hold an article longer than all text shown, or most of the page's text."""
+        main = [number for number, size in self._articles if size > self._shown]
+        return frozenset(
+            first
+            for first, last, size, around in self._wrappers
+            if (around and 2 * size > self._possible) or any(first < number <= last for number in main)
+        )
 
     def _pop(self) -> None:
-        tag, dropped = self._open.pop()
-        self._names[tag] -= 1
-        self._dropped -= dropped
+        element = self._open.pop()
+        self._names[element.tag] -= 1
+        self._dropped -= element.dropped
+        self._closed -= element.closed
+        size = self._possible - element.before
+        if element.dropped and not element.closed:
+            self._wrappers.append((element.number, self._number, size, element.around))
+        elif element.tag in ("main", "article") and size:
+            self._articles.append((element.number, size))
 
     def _is_edge(self, tag: str) -> bool:
         """Whether text before and after this tag belongs to different parts of the page."""
-        return tag in _WHOLE or (tag in ("nav", "header", "footer", "aside", "form") and not self._names["article"])
-
-    def _drops(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in _DROPPED or (tag == "header" and not self._names["article"]):
-            return True
+        inside = self._names["article"]
+        return tag in _WHOLE or (tag in ("nav", "header", "footer", "aside", "form") and not inside)
+
+    def _drops(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, frozenset[str]]:
+        """Whether the element is dropped whatever it holds, and the marks for which it may be dropped."""
+        if tag in ("html", "body"):
+            return False, frozenset()
+        if (tag in _DROPPED and tag != "form") or (tag == "header" and not self._names["article"]):
+            return True, frozenset()
         if "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN.search(attrs.get("style") or ""):
-            return tag not in ("html", "body")
+            return True, frozenset()
         named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        marks = {word.lower() for word in _NAME.findall(named)} if named.strip() else set()
-        return bool(marks & (_COMMENTS if tag in _WHOLE else _MARKS)) and tag not in ("html", "body")
+        words = frozenset(word.lower() for word in _NAME.findall(named)) if named.strip() else frozenset()
+        if words & _COMMENTS:
+            return True, frozenset()
+        return False, frozenset() if tag in _WHOLE else words & _MARKS
 
     def _keep_forms(self) -> None:
         """An article inside a form: the form wraps the page and is no form to drop."""
-        for i, (tag, dropped) in enumerate(self._open):
-            if tag == "form" and dropped:
-                self._open[i] = (tag, False)
+        for i, element in enumerate(self._open):
+            if element.tag == "form" and element.dropped and not element.closed:
+                self._open[i] = element._replace(dropped=False)
                 self._dropped -= 1
 
 
@@ -130,19 +200,23 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by two line breaks; empty if there is none."""
     parser = _Lines()
     parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser.finish()
+    if kept := parser.wrappers():
+        parser = _Lines(kept)
+        parser.feed(html or "")
+        parser.finish()
     lines = parser.lines
-    sizes = [size for _, size in lines]
+    sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(len(lines))]
     stretches: list[tuple[int, list[str]]] = []
-    empty = WINDOW
-    for (text, _), window in zip(lines, sums, strict=True):
+    empty, last = WINDOW, -1
+    for (text, _, container), window in zip(lines, sums, strict=True):
         if text:
             if empty >= WINDOW:  # a surge
                 stretches.append((0, []))
             stretches[-1][1].append(text)
             stretches[-1] = (max(stretches[-1][0], window), stretches[-1][1])
+            last = container
         empty = 0 if text else empty + 1  # a full window of empty lines is a dive
     densest = max((peak for peak, _ in stretches), default=0)
     return "\n\n".join(t for peak, texts in stretches if peak and peak >= min(SURGE, densest) for t in texts)

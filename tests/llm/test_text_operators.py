@@ -135,6 +135,27 @@ def test_page_text_keeps_the_article_alone(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+LONG = "A paragraph of the article that is long enough to be told apart from menus, notices and other short texts."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article><div class='sidebar'>Other things to read</div></div>",
+        "<div class='has-sidebar'><main>{}</main></div>",
+        "<main><div class='has-sidebar'><article>{}</article></div></main>",
+        "<div class='has-sidebar'><div>{}</div><div class='widget'>Other things to read</div></div>",
+        "<form action='/'><input name='state'><div>{}</div><div class='footer'>About</div></form>",
+        "<form action='/'><div class='no-sidebar'><div>{}</div></div></form>",
+        "<div>{}</div><div class='related'><article>Another article</article></div>",
+        "<article>{}</article><div class='comments'><article>" + 9 * "A reader's long comment. " + "</article></div>",
+        "<article>{}</article><div class='cookie-notice'>" + 9 * "We use cookies on this site. " + "</div>",
+    ],
+)
+def test_page_text_is_kept_inside_marked_wrappers(page):
+    assert main_text(f"<html><body><nav>Menu</nav>{page.format(f'<p>{LONG}</p>')}</body></html>") == LONG
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(10)]
     table, fewer = lookup_table(shards), lookup_table(shards[:-1])

@@ -4,7 +4,8 @@ Markup is stripped so that each block of text is one line, and what never
 belongs to an article (scripts, menus, forms, notices and the like) leaves
 empty lines. Text lengths are then summed over sliding windows of lines. Where
 the sums surge from nothing a stretch of text begins, and where they dive to
-nothing it ends; stretches that are dense enough are the article.
+nothing it ends, unless the text goes on in the same container; stretches that
+are dense enough are the article.
 
 Names such as "sidebar" also stand on elements around a whole page, and some
 pages lie in one form. Such elements are kept if they hold the article or most
@@ -171,7 +172,7 @@ class _Lines(HTMLParser):
 
     def _is_edge(self, tag: str) -> bool:
         """Whether text before and after this tag belongs to different parts of the page."""
-        inside = self._names["article"]
+        inside = self._names["article"] or self._names["main"]
         return tag in _WHOLE or (tag in ("nav", "header", "footer", "aside", "form") and not inside)
 
     def _drops(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, frozenset[str]]:
@@ -212,7 +213,7 @@ def main_text(html: str | None) -> str:
     empty, last = WINDOW, -1
     for (text, _, container), window in zip(lines, sums, strict=True):
         if text:
-            if empty >= WINDOW:  # a surge
+            if empty >= WINDOW and container != last:  # a surge
                 stretches.append((0, []))
             stretches[-1][1].append(text)
             stretches[-1] = (max(stretches[-1][0], window), stretches[-1][1])

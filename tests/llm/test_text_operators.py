@@ -156,6 +156,19 @@ def test_page_text_is_kept_inside_marked_wrappers(page):
     assert main_text(f"<html><body><nav>Menu</nav>{page.format(f'<p>{LONG}</p>')}</body></html>") == LONG
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><p>Short intro.</p><aside>Other things to read</aside><p>{}</p><p>Short end.</p></main>",
+        "<main><div><p>Short intro.</p></div><nav>Parts</nav><div><p>{}</p><p>Short end.</p></div></main>",
+        "<div><p>Short intro.</p><p>{}</p><form><input name='mail'></form><p>Short end.</p></div>",
+    ],
+)
+def test_short_paragraphs_stay_beside_removed_elements(page):
+    html = f"<html><body><div>Name of the site</div><nav>Menu</nav>{page.format(LONG)}<footer>About</footer><div>Imprint</div></body></html>"
+    assert main_text(html) == f"Short intro.\n\n{LONG}\n\nShort end."
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(10)]
     table, fewer = lookup_table(shards), lookup_table(shards[:-1])

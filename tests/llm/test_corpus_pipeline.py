@@ -61,6 +61,17 @@ def test_contaminated_documents_go(spark, folder):
     assert _ids(pipeline.without_benchmarks(spark, _docs(spark, rows), folder)) == {2: 1, 3: 1, 4: 1, 5: 1}
 
 
+def test_rows_are_judged_by_their_own_text(spark, folder):
+    def kept(stage, rows):
+        return Counter((r.doc_id, r.text) for r in stage(spark, _docs(spark, [(i, t, "a") for i, t in rows]), folder).collect())
+
+    a, b, taken = _text(6), _text(2), _text(3) + " " + PASSAGE
+    assert kept(pipeline.in_known_language, [(7, "12"), (7, a), (None, "12"), (None, None), (None, b)]) == {(7, a): 1, (None, b): 1}
+    rows = [(3, a), (7, a), (7, b), (None, a), (None, _text(4)), (None, _text(4))]
+    assert kept(pipeline.one_of_each_class, rows) == {(3, a): 1, (7, b): 1, (None, _text(4)): 1}
+    assert kept(pipeline.without_benchmarks, [(7, taken), (7, a), (None, taken), (None, b)]) == {(7, a): 1, (None, b): 1}
+
+
 def test_mixing_repeats_whole_rows(spark, folder):
     docs = _docs(spark, [(i, _text(i, 10), "a" if i < 20 else "b") for i in range(120)] + [(900, None, None)])
     taken = _ids(pipeline.mixed(spark, docs, folder))

@@ -232,7 +232,7 @@ def test_license_notices_are_found_by_likeness(spark):
 
 
 def test_license_notices_are_found_inside_other_text(spark):
-    texts = {name: text for name, text in TEMPLATES if name in ("Apache-2.0", "MIT") and len(text) > 200}
+    texts = {name: text for name, text in TEMPLATES if name in ("Apache-2.0", "MIT") and 200 < len(text) < 2000}
     apache = texts["Apache-2.0"].replace("You may obtain", "\n#\n# You may obtain").replace("Unless required", "\n#\n# Unless required")
     mit = texts["MIT"].replace("The above copyright", "\n\nThe above copyright").replace("THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
     rows = [

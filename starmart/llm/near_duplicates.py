@@ -71,7 +71,9 @@ def token_sets(data: bytes, offsets: np.ndarray, n: int, common: np.ndarray | No
         tokens = _common_last(tokens, common)
     keys = np.sort((text << np.uint64(TOKEN_BITS + 1)) | tokens)
     keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    starts = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(TOKEN_BITS + 1))
+    starts = np.searchsorted(keys, np.arange(len(counts), dtype=np.uint64) << np.uint64(TOKEN_BITS + 1))
+    # A full slice's end mark would not fit in 64 bits.
+    starts = np.append(starts, len(keys))
     return keys & np.uint64((1 << (TOKEN_BITS + 1)) - 1), starts
 
 

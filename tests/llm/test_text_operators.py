@@ -64,6 +64,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicate_classes(_docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_very_many_short_texts_in_one_batch(spark):
+    texts = [f"text {i // 2} of many short ones" for i in range(9500)]
+    docs = _docs(spark, [(i, t, "s") for i, t in enumerate(texts)]).coalesce(1)
+    got = near_duplicate_classes(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (2, i - i % 2) for i in range(9500)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(7, 7), (8, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.llm.alignment import aligned_tokens
+from starmart.llm.clusters import centroid_digest, vector_clusters
 from starmart.llm.decontamination import benchmark_matches
 from starmart.llm.html_text import page_texts
 from starmart.llm.language import language_scores
@@ -16,6 +18,7 @@ from starmart.llm.mixing import mixed_sources
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.quality import quality_scores
+from starmart.llm.repeated_lines import without_repeated_lines
 from starmart.llm.sharding import sharded
 from starmart.llm.warc import archived_pages
 
@@ -107,3 +110,20 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform("matches", lambda m: m["likeness"])).alias("likeness"),
         "matches",
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each 64-dimensional embedding among 40, with the clusters' inertia."""
+    clusters = vector_clusters(_table(spark, folder, "embeddings"), k=40, rounds=5, width=64, scale=256, seed=2)
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid_digest().alias("centroid_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in each document, and how common their links are."""
+    return aligned_tokens(_table(spark, folder, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because five or more documents hold them, and a digest of the rest."""
+    cleaned = without_repeated_lines(_table(spark, folder, "documents"), least_chars=40, least_docs=5)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

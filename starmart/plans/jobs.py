@@ -47,7 +47,7 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact_immigration(_t(spark, folder, ARRIVALS), _ports(spark, folder))
 
 
-def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, deduplicated once per input file and kept in the shared folder.
 
     The reports over the fact table read it from there, so its dedup shuffle
@@ -65,7 +65,7 @@ def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct whole arrival rows, stored once per input in the shared folder."""
     return arrival_reports.stored_records(_t(spark, folder, ARRIVALS), table_path(folder, ARRIVALS))
 
@@ -89,7 +89,7 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five tables for the check reports, the fact table read from its stored copy."""
     tables = _tables(spark, folder)
-    tables["fact_immigration"] = _stored_fact(spark, folder)
+    tables["fact_immigration"] = stored_fact(spark, folder)
     return tables
 
 
@@ -205,7 +205,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return checks.referential_integrity_report(
-        _stored_fact(spark, folder), _dim_airport(spark, folder), _ports(spark, folder), _lists(spark, folder)
+        stored_fact(spark, folder), _dim_airport(spark, folder), _ports(spark, folder), _lists(spark, folder)
     )
 
 
@@ -226,7 +226,7 @@ def unknown_port_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_record_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.duplicate_record_ids(_t(spark, folder, ARRIVALS), _records(spark, folder))
+    return arrival_reports.duplicate_record_ids(_t(spark, folder, ARRIVALS), distinct_records(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +235,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_fact_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.reconcile_fact_to_raw(
-        _t(spark, folder, ARRIVALS), _records(spark, folder), _stored_fact(spark, folder)
+        _t(spark, folder, ARRIVALS), distinct_records(spark, folder), stored_fact(spark, folder)
     )
 
 
@@ -246,15 +246,15 @@ def age_birth_year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over arrival records.
 
 def age_distribution_by_visa(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.age_distribution_by_visa(_records(spark, folder))
+    return arrival_reports.age_distribution_by_visa(distinct_records(spark, folder))
 
 
 def airline_share_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.airline_share_by_port(_records(spark, folder))
+    return arrival_reports.airline_share_by_port(distinct_records(spark, folder))
 
 
 def approx_age_quantiles_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.approx_age_quantiles_by_port(_records(spark, folder))
+    return arrival_reports.approx_age_quantiles_by_port(distinct_records(spark, folder))
 
 
 def approx_distinct_travellers_by_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,35 +262,35 @@ def approx_distinct_travellers_by_port(spark: SparkSession, folder: str) -> Data
 
 
 def arrivals_by_citizenship_country(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_citizenship_country(_records(spark, folder), _lists(spark, folder))
+    return arrival_reports.arrivals_by_citizenship_country(distinct_records(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_mode(_records(spark, folder), _lists(spark, folder))
+    return arrival_reports.arrivals_by_mode(distinct_records(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_visa_category_year(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.arrivals_by_visa_category_year(_records(spark, folder), _lists(spark, folder))
+    return arrival_reports.arrivals_by_visa_category_year(distinct_records(spark, folder), _lists(spark, folder))
 
 
 def average_stay_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.average_stay_by_country(_records(spark, folder))
+    return arrival_reports.average_stay_by_country(distinct_records(spark, folder))
 
 
 def port_arrival_mode_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.port_arrival_mode_shift(_records(spark, folder))
+    return arrival_reports.port_arrival_mode_shift(distinct_records(spark, folder))
 
 
 def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.stay_length_by_visa(_records(spark, folder), _lists(spark, folder))
+    return arrival_reports.stay_length_by_visa(distinct_records(spark, folder), _lists(spark, folder))
 
 
 def gender_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.gender_mix_by_port(_records(spark, folder))
+    return arrival_reports.gender_mix_by_port(distinct_records(spark, folder))
 
 
 def top_origin_countries_per_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.top_origin_countries_per_port(_records(spark, folder))
+    return arrival_reports.top_origin_countries_per_port(distinct_records(spark, folder))
 
 
 def daily_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,19 +302,19 @@ def heavy_hitter_ports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overstay_report(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.overstay_report(_records(spark, folder))
+    return arrival_reports.overstay_report(distinct_records(spark, folder))
 
 
 def visitors_present_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.visitors_present_by_month(_records(spark, folder))
+    return arrival_reports.visitors_present_by_month(distinct_records(spark, folder))
 
 
 def visa_class_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.visa_class_mix_by_port(_records(spark, folder))
+    return arrival_reports.visa_class_mix_by_port(distinct_records(spark, folder))
 
 
 def residence_vs_citizenship(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_reports.residence_vs_citizenship(_records(spark, folder), _lists(spark, folder))
+    return arrival_reports.residence_vs_citizenship(distinct_records(spark, folder), _lists(spark, folder))
 
 
 def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,74 +324,74 @@ def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over the fact table.
 
 def arrivals_by_port_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_port_month(_stored_fact(spark, folder), _ports(spark, folder))
+    return port_reports.arrivals_by_port_month(stored_fact(spark, folder), _ports(spark, folder))
 
 
 def arrivals_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_state_month(_stored_fact(spark, folder), _lists(spark, folder))
+    return port_reports.arrivals_by_state_month(stored_fact(spark, folder), _lists(spark, folder))
 
 
 def arrivals_by_destination_city(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_by_destination_city(_stored_fact(spark, folder))
+    return port_reports.arrivals_by_destination_city(stored_fact(spark, folder))
 
 
 def arrivals_rollup_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrivals_rollup_dashboard(_stored_fact(spark, folder))
+    return port_reports.arrivals_rollup_dashboard(stored_fact(spark, folder))
 
 
 def port_monthly_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_monthly_running_total(_stored_fact(spark, folder))
+    return port_reports.port_monthly_running_total(stored_fact(spark, folder))
 
 
 def port_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_rank_by_month(_stored_fact(spark, folder))
+    return port_reports.port_rank_by_month(stored_fact(spark, folder))
 
 
 def port_to_state_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_to_state_flows(_stored_fact(spark, folder))
+    return port_reports.port_to_state_flows(stored_fact(spark, folder))
 
 
 def port_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_yoy_growth(_stored_fact(spark, folder))
+    return port_reports.port_yoy_growth(stored_fact(spark, folder))
 
 
 def seasonal_arrival_index(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.seasonal_arrival_index(_stored_fact(spark, folder))
+    return port_reports.seasonal_arrival_index(stored_fact(spark, folder))
 
 
 def top_ports_per_state(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.top_ports_per_state(_stored_fact(spark, folder))
+    return port_reports.top_ports_per_state(stored_fact(spark, folder))
 
 
 def arrival_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.arrival_volume_forecast(_stored_fact(spark, folder))
+    return port_reports.arrival_volume_forecast(stored_fact(spark, folder))
 
 
 def port_month_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_month_anomalies(_stored_fact(spark, folder))
+    return port_reports.port_month_anomalies(stored_fact(spark, folder))
 
 
 def port_arrival_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return port_reports.port_arrival_profile_clusters(_stored_fact(spark, folder))
+    return port_reports.port_arrival_profile_clusters(stored_fact(spark, folder))
 
 
 # Analyses over the star.
 
 def temperature_vs_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.temperature_vs_arrivals(_stored_fact(spark, folder), _dim_temperature(spark, folder))
+    return analyses.temperature_vs_arrivals(stored_fact(spark, folder), _dim_temperature(spark, folder))
 
 
 def diversity_vs_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.diversity_vs_growth(_stored_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.diversity_vs_growth(stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def busiest_airports(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.busiest_airports(_stored_fact(spark, folder), _dim_airport(spark, folder))
+    return analyses.busiest_airports(stored_fact(spark, folder), _dim_airport(spark, folder))
 
 
 def arrivals_vs_foreign_born(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.arrivals_vs_foreign_born(
-        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
+        stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
         _dim_temperature(spark, folder),
     )
 
@@ -405,7 +405,7 @@ def airport_nearest_climate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_arrivals_vs_population(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.city_arrivals_vs_population(_stored_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.city_arrivals_vs_population(stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def city_diversity_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,7 +417,7 @@ def state_demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_arrivals_vs_foreign_born(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.state_arrivals_vs_foreign_born(_stored_fact(spark, folder), _dim_demographics(spark, folder))
+    return analyses.state_arrivals_vs_foreign_born(stored_fact(spark, folder), _dim_demographics(spark, folder))
 
 
 def temperature_location_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,20 +426,20 @@ def temperature_location_conflicts(spark: SparkSession, folder: str) -> DataFram
 
 def arrival_drivers_regression(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.arrival_drivers_regression(
-        _stored_fact(spark, folder), _dim_temperature(spark, folder), _dim_demographics(spark, folder)
+        stored_fact(spark, folder), _dim_temperature(spark, folder), _dim_demographics(spark, folder)
     )
 
 
 def conform_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.conform_fact_keys(
-        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder)
+        stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder)
     )
 
 
 def arrivals_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The flat monthly table, saved as catalog table ``arrivals_mart`` and read back."""
     mart = analyses.arrivals_mart(
-        _stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
+        stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
         _dim_temperature(spark, folder),
     )
     path = f"{_out(spark, 'arrivals_mart', folder)}/arrivals_mart"

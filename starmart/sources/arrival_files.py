@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import io
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +67,39 @@ def sas7bdat_decoder(chunk_rows: int = 200_000) -> Decoder:
     return decode
 
 
+def _as_text(value: object) -> str | None:
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return None
+    if isinstance(value, bytes):
+        return value.decode("utf-8", errors="replace")
+    return str(value)
+
+
+def raw_layout(decoded: pd.DataFrame, file_name: str, required: list[str] = REQUIRED_ARRIVAL_COLUMNS) -> pd.DataFrame:
+    """Rows decoded from an arrival file, with the columns of ``tables.ARRIVAL_SCHEMA``.
+
+    Fails when a required column is absent; other absent columns are null.
+    """
+    decoded = decoded.rename(columns=lambda c: str(c).strip().lower())
+    missing = [c for c in required if c not in decoded.columns]
+    if missing:
+        raise MissingColumnsError(f"{file_name} lacks required columns: {', '.join(missing)}")
+    out = pd.DataFrame(index=decoded.index)
+    for name, kind in ARRIVAL_COLUMNS:
+        if name == "source_file":
+            out[name] = file_name
+        elif name not in decoded.columns:
+            out[name] = None
+        elif pd.api.types.is_datetime64_any_dtype(decoded[name]):
+            # Columns with a date format are decoded as times; the raw layout counts days.
+            out[name] = (decoded[name] - pd.Timestamp("1960-01-01")) / pd.Timedelta(days=1)
+        elif kind.typeName() == "double":
+            out[name] = pd.to_numeric(decoded[name], errors="coerce").astype("float64")
+        else:
+            out[name] = decoded[name].map(_as_text)
+    return out
+
+
 def read_arrival_sas(
     spark: SparkSession,
     path: str,
@@ -80,47 +113,20 @@ def read_arrival_sas(
     ``source_file``.
     """
     decode = decoder or sas7bdat_decoder()
-    names = [n for n, _ in ARRIVAL_COLUMNS if n != "source_file"]
-    numeric = {n for n, t in ARRIVAL_COLUMNS if t.typeName() == "double"}
 
     def decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def as_text(value: object) -> str | None:
-            if value is None or (isinstance(value, float) and pd.isna(value)):
-                return None
-            if isinstance(value, bytes):
-                return value.decode("utf-8", errors="replace")
-            return str(value)
-
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
                 file_name = posixpath.basename(str(file_path))
                 for chunk in decode(bytes(content)):
-                    chunk = chunk.rename(columns=lambda c: str(c).strip().lower())
-                    missing = [c for c in required if c not in chunk.columns]
-                    if missing:
-                        raise MissingColumnsError(
-                            f"{file_name} lacks required columns: {', '.join(missing)}"
-                        )
-                    out = pd.DataFrame(index=chunk.index)
-                    for name in names:
-                        if name not in chunk.columns:
-                            out[name] = None
-                        elif pd.api.types.is_datetime64_any_dtype(chunk[name]):
-                            # Columns with a date format are decoded as times; the raw layout counts days.
-                            out[name] = (chunk[name] - pd.Timestamp("1960-01-01")) / pd.Timedelta(days=1)
-                        elif name in numeric:
-                            out[name] = pd.to_numeric(chunk[name], errors="coerce").astype("float64")
-                        else:
-                            out[name] = chunk[name].map(as_text)
-                    out["source_file"] = file_name
-                    yield out
+                    yield raw_layout(chunk, file_name, required)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(decode_files, schema=ARRIVAL_SCHEMA)
 
 
-def type_arrivals(raw: DataFrame) -> DataFrame:
-    """The raw layout with declared types; one row per input row.
+def type_arrivals(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw layout with declared types, behind the columns ``keep``; one row per input row.
 
     Whole-number doubles become int or bigint by truncation, day counts become
     dates from 1960-01-01, text dates parse to dates (``D/S`` and other
@@ -138,7 +144,7 @@ def type_arrivals(raw: DataFrame) -> DataFrame:
         elif name in _TEXT_DATES:
             c = parse_date_text(c, _TEXT_DATES[name])
         typed.append(c.alias(name))
-    return raw.select(*typed)
+    return raw.select(*keep, *typed)
 
 
 def ingest_arrival_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starmart.storage import new_version
+
 
 def sink_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet, replacing the folder."""
@@ -48,9 +50,30 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def sink_sql_table(df: DataFrame, name: str, path: str) -> None:
-    """Save ``df`` as catalog table ``name`` stored at ``path``, replacing it."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+def sink_sql_table(df: DataFrame, name: str, folder: str, check: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Publish ``df`` as catalog table ``name``, and return the table as written.
+
+    The rows go to a new folder below ``folder``; ``check`` may raise on what
+    was written there. Only then the catalog is pointed to it, so a write that
+    runs or fails leaves the previous table readable. Earlier folders stay for
+    queries that still read them. Where the columns changed, the catalog entry
+    is made anew. A managed table of this name is left alone, as dropping it would delete its rows.
+    """
+    spark, version = df.sparkSession, new_version(folder)
+    df.write.parquet(version)
+    written = spark.read.parquet(version)
+    if check is not None:
+        check(written)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table")
+        if spark.table(name).schema == written.schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(name)
+            return written
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=version, source="parquet")
+    return written
 
 
 def refresh_periods(df: DataFrame, path: str, columns: Sequence[str] = ("year", "month")) -> None:

@@ -7,7 +7,8 @@ instead of failing when a side has no variance, also with ANSI mode on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +59,34 @@ def least_squares_two(
         (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).alias("b0"),
         "b1", "b2", "observations",
     )
+
+
+def two_way_effect(rows: DataFrame, unit: str, period: str, x: str, y: str) -> float | None:
+    """The coefficient of ``x`` in the least-squares fit of ``y`` on ``x``, an effect per ``unit`` and one per ``period``.
+
+    None when the data do not determine it. Each row weighs the same, and
+    ``unit`` and ``period`` together are unique. Units may be many: their
+    effects go by taking each unit's means off. What is left are sums over
+    pairs of periods, whose number grows with time alone; these are solved here.
+    """
+    own = Window.partitionBy(unit)
+    x_value, y_value = (F.col(c).cast("double") for c in (x, y))
+    centred = rows.select(
+        unit, period, (x_value - F.avg(x_value).over(own)).alias("x"), (y_value - F.avg(y_value).over(own)).alias("y"),
+        (1 / F.count(F.lit(1)).over(own)).alias("share"),
+    )
+    sums = centred.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y")).orderBy(period).collect()
+    if not sums:
+        return None
+    total = centred.agg(F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.col("y")).alias("xy")).first()
+    at = {row[period]: i for i, row in enumerate(sums)}
+    met = centred.select(unit, F.col(period).alias("_one"), "share").join(centred.select(unit, F.col(period).alias("_other")), unit)
+    common = np.diag([float(row["n"]) for row in sums])
+    for one, other, share in met.groupBy("_one", "_other").agg(F.sum("share")).toLocalIterator():
+        common[at[one], at[other]] -= share
+    sums_x, sums_y = (np.array([row[c] for row in sums]) for c in ("x", "y"))
+    by_period = np.linalg.lstsq(common, np.column_stack([sums_x, sums_y]), rcond=1e-10)[0]
+    left = total["xx"] - sums_x @ by_period[:, 0]
+    if left <= 1e-9 * total["xx"]:
+        return None
+    return float((total["xy"] - sums_x @ by_period[:, 1]) / left)

@@ -22,7 +22,8 @@ from starmart.functions.dates import period_index
 from starmart.functions.geo import parse_hemisphere_degrees
 from starmart.functions.text import label_city, label_state
 from starmart.operators.joins import within_radius
-from starmart.operators.stats import guarded_corr, least_squares_two
+from starmart.operators.nearest import nearest_in_groups
+from starmart.operators.stats import guarded_corr, least_squares_two, two_way_effect
 from starmart.plans.warehouse import RACE_COLUMN_NAMES
 from starmart.storage import checkpointed
 
@@ -112,13 +113,18 @@ def temperature_vs_arrivals(fact: DataFrame, temperature: DataFrame) -> DataFram
     )
 
 
-def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Correlation of each city's racial diversity with the slope of its monthly arrivals."""
+def _diverse_cities_by_month(fact: DataFrame, demographics: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The diversity of each city, and the monthly arrivals of each port city."""
     _, div = diversity()
     cities = unique_cities(demographics).select(
         "city_key", "state_code", div.alias("diversity")
     )
-    monthly = _count(fact_with_label_keys(fact), "label_city", "label_state", "year", "month")
+    return cities, _count(fact_with_label_keys(fact), "label_city", "label_state", "year", "month")
+
+
+def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Correlation of each city's racial diversity with the slope of its monthly arrivals."""
+    cities, monthly = _diverse_cities_by_month(fact, demographics)
     growth = monthly.groupBy("label_city", "label_state").agg(
         F.regr_slope("arrivals", period_index("year", "month")).alias("growth")
     )
@@ -133,6 +139,31 @@ def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
+def diversity_growth_effect(fact: DataFrame, demographics: DataFrame) -> DataFrame:
+    """How much faster arrivals grow per unit of a city's diversity, lasting differences and common swings removed.
+
+    Least squares of the logarithm of a city's monthly arrivals on one effect
+    per city, one per reporting month, and diversity times time in years. The
+    coefficient is null where the data do not determine it.
+    """
+    cities, monthly = _diverse_cities_by_month(fact, demographics)
+    at = (F.col("city_key") == F.col("label_city")) & (F.col("state_code") == F.col("label_state"))
+    # Time counts from 2000; another start only shifts the cities' own effects.
+    years = F.col("year") - 2000 + F.col("month") / 12
+    observed = cities.where(F.col("diversity").isNotNull()).join(monthly, at).select(
+        F.struct("city_key", "state_code").alias("city"),
+        F.struct("year", "month").alias("period"),
+        F.log("arrivals").alias("y"),
+        (F.col("diversity") * years).alias("x"),
+    )
+    observed = checkpointed(observed)
+    sizes = observed.agg(
+        F.count(F.lit(1)).alias("observations"), F.count_distinct("city").alias("cities"), F.count_distinct("period").alias("months")
+    )
+    coefficient = two_way_effect(observed, "city", "period", "x", "y")
+    return sizes.select(F.lit(coefficient).cast("double").alias("coefficient"), "observations", "cities", "months")
+
+
 def busiest_airports(fact: DataFrame, airport: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` airports with the most average monthly arrivals at their code."""
     # The fact rows are deduplicated and counted once, per (port, year, month);
@@ -273,6 +304,35 @@ def airport_nearest_climate(airport: DataFrame, temperature: DataFrame, radius_k
     )
 
 
+def airport_climate(airport: DataFrame, temperature: DataFrame, k: int = 3) -> DataFrame:
+    """Each airport's monthly temperature: the mean of its ``k`` nearest locations with a value for the month.
+
+    Airports of all countries with valid coordinates take part, and locations
+    count at any distance. Also returns the distances of the nearest and the
+    farthest location taken.
+    """
+    places = temperature.select(
+        "month",
+        "average_temperature",
+        F.col("city").alias("t_city"),
+        F.col("latitude").alias("t_lat_text"),
+        F.col("longitude").alias("t_lon_text"),
+        parse_hemisphere_degrees("latitude").alias("t_lat"),
+        parse_hemisphere_degrees("longitude").alias("t_lon"),
+    ).where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
+    airports = airport.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).select(
+        "airport_id", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon")
+    )
+    nearest = nearest_in_groups(
+        airports, places, k, "airport_id", "month", ["t_city", "t_lat_text", "t_lon_text"], ("a_lat", "a_lon"), ("t_lat", "t_lon")
+    )
+    return nearest.groupBy("airport_id", "month").agg(
+        F.avg("average_temperature").alias("average_temperature"),
+        F.min("distance_km").alias("nearest_km"),
+        F.max("distance_km").alias("farthest_km"),
+    )
+
+
 def city_arrivals_vs_population(fact: DataFrame, demographics: DataFrame) -> DataFrame:
     """Arrivals per thousand residents for cities that are the city of their port."""
     cities = unique_cities(demographics)

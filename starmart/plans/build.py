@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
@@ -170,12 +169,7 @@ def register_warehouse_tables(
     prefix = f"{database}." if database else ""
 
     def publish(name: str) -> tuple[str, int]:
-        df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            require_non_empty(name, df)
-            sink_sql_table(df, f"{prefix}{name}", table_folder(out_root, name))
-        finally:
-            df.unpersist()
+        sink_sql_table(tables[name], f"{prefix}{name}", table_folder(out_root, name), lambda written: require_non_empty(name, written))
         return name, spark.sql(f"SELECT count(*) AS n FROM {prefix}{name}").first()[0]
 
     rows = _each_table(publish, BUILD_ORDER)

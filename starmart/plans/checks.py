@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmart.operators.keys_found import minimal_keys
 from starmart.operators.quality import (
     check_foreign_key,
     check_non_empty,
@@ -17,6 +19,7 @@ from starmart.operators.quality import (
 from starmart.operators.relational import union_all
 from starmart.plans.warehouse import KEYS, NOT_NULL_COLUMNS
 from starmart.sources.labels import list_codes
+from starmart.storage import checkpointed
 
 TABLE_ORDER = ["dim_temperature", "dim_demographics", "dim_airport", "dim_immigrant", "fact_immigration"]
 
@@ -75,3 +78,19 @@ def unmatched_airport_codes(airport: DataFrame, ports: DataFrame) -> DataFrame:
         F.lit("port_only").alias("side"), "code", F.lit(0).cast("bigint").alias("airports")
     )
     return airport_only.unionByName(port_only)
+
+
+def discovered_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every minimal key of each table, and whether its columns are free of nulls.
+
+    Doubles are rounded to 9 decimals first, so that the order of a sum makes no difference.
+    """
+    rows = []
+    for name, df in tables.items():
+        df = df.select(*[F.round(c, 9).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes])
+        # Every pass tests several column sets, so the table is computed once.
+        df = checkpointed(df)
+        filled = df.agg(*[(F.count(c) == F.count(F.lit(1))).alias(c) for c in df.columns]).first()
+        rows += [(name, ",".join(key), len(key), all(filled[c] for c in key)) for key in minimal_keys(df)]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(rows, "table_name string, key_columns string, column_count int, null_free boolean")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
-from starmart.operators.sinks import read_parquet, sink_parquet, sink_sql_table
+from starmart.operators.sinks import sink_parquet, sink_sql_table
 from starmart.plans import analyses, arrival_reports, build, checks, port_reports, warehouse
 from starmart.sources import labels
 from starmart.sources.arrival_files import ingest_arrival_files as _ingest
@@ -203,6 +203,10 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     return checks.primary_key_report(_report_tables(spark, folder))
 
 
+def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.discovered_keys(_report_tables(spark, folder))
+
+
 def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return checks.referential_integrity_report(
         stored_fact(spark, folder), _dim_airport(spark, folder), _ports(spark, folder), _lists(spark, folder)
@@ -404,6 +408,14 @@ def airport_nearest_climate(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.airport_nearest_climate(_dim_airport(spark, folder), _dim_temperature(spark, folder))
 
 
+def airport_climate(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.airport_climate(_dim_airport(spark, folder), _dim_temperature(spark, folder))
+
+
+def diversity_growth_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.diversity_growth_effect(stored_fact(spark, folder), _dim_demographics(spark, folder))
+
+
 def city_arrivals_vs_population(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.city_arrivals_vs_population(stored_fact(spark, folder), _dim_demographics(spark, folder))
 
@@ -442,9 +454,7 @@ def arrivals_mart(spark: SparkSession, folder: str) -> DataFrame:
         stored_fact(spark, folder), _dim_airport(spark, folder), _dim_demographics(spark, folder),
         _dim_temperature(spark, folder),
     )
-    path = f"{_out(spark, 'arrivals_mart', folder)}/arrivals_mart"
-    sink_sql_table(mart, "arrivals_mart", path)
-    return read_parquet(spark, path, mart.schema)
+    return sink_sql_table(mart, "arrivals_mart", f"{_out(spark, 'arrivals_mart', folder)}/arrivals_mart")
 
 
 # Streams over the arrival files.

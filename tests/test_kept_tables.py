@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 
 from starmart import storage
+from starmart.operators.sinks import sink_sql_table
 from starmart.plans.dimension_history import DeliveryError, count_by_version, record_delivery, stored_history
 from starmart.plans.port_month_store import UnknownRowsError, start_report, stored_report, update_report
 
@@ -77,3 +78,23 @@ def test_history_has_a_row_for_each_run_of_equal_deliveries(spark, scratch):
         with pytest.raises(DeliveryError):
             record_delivery(spark.createDataFrame(rows, schema), scratch, day, "id")
     assert storage.published_version(spark, scratch) == published
+
+
+def test_a_failed_write_leaves_the_catalog_table_readable(spark, scratch):
+    name = "published_numbers"
+
+    def refuse(written):
+        raise ValueError(f"{written.count()} rows are not enough")
+
+    sink_sql_table(spark.range(3), name, scratch)
+    reader = spark.table(name)
+    with pytest.raises(ValueError, match="2 rows"):
+        sink_sql_table(spark.range(2), name, scratch, refuse)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        sink_sql_table(spark.range(2).selectExpr("id div 0 as id"), name, scratch)
+    assert spark.table(name).count() == 3
+    sink_sql_table(spark.range(5), name, scratch)
+    assert spark.table(name).count() == 5 and reader.count() == 3
+    sink_sql_table(spark.range(2).selectExpr("id", "'x' as more"), name, scratch)
+    assert spark.table(name).columns == ["id", "more"]
+    spark.sql(f"DROP TABLE {name}")

@@ -9,7 +9,9 @@ are dense enough are the article.
 
 Names such as "sidebar" also stand on elements around a whole page, and some
 pages lie in one form. Such elements are kept if they hold the article or most
-of the page's text; the page is then read again with them open.
+of the page's text; the page is then read again with them open. The ids of an
+article's sections come from their headings, so a section called "discussion"
+is dropped for its id only if links make up most of it.
 """
 
 from __future__ import annotations
@@ -29,13 +31,16 @@ SURGE = 80
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark math q rp rt ruby s samp small"
+    " span strike strong sub sup svg time tt u var wbr".split()
 )
+#: Elements in which every other one is part of the line as well.
+_FORMULAS = frozenset(["math", "svg"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is never article text.
 _DROPPED = frozenset(
     "head script style noscript template nav aside footer form button select textarea input label fieldset dialog menu"
-    " iframe object svg math canvas audio video map".split()
+    " iframe object svg canvas audio video map annotation".split()
 )
 #: Words in an element's class, id or role that mark it as no part of the article.
 _MARKS = frozenset(
@@ -72,17 +77,20 @@ class _Element(NamedTuple):
     #: Whether it may surround the page's text, and the page's text before it.
     around: bool
     before: int
+    #: Whether it is an article's section, marked by its id alone, and all text before it, links included.
+    section: bool
+    all_before: int
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: their text, its length outside links and its container.
+    """Collects a page's lines: their text, its length outside links, its container and whether an article holds it.
 
     Elements whose numbers are in ``kept`` are not dropped for their names.
     """
 
     def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self._kept = kept
         self._parts: list[str] = []
         self._plain = 0
@@ -90,21 +98,29 @@ class _Lines(HTMLParser):
         self._names: Counter[str] = Counter()
         self._dropped = self._closed = self._number = 0
         # Text outside links: all that could belong to an article, and what is not dropped.
-        self._possible = self._shown = 0
+        self._possible = self._shown = self._all = 0
         # Number, last number inside and text of what was dropped for its name; number and text of articles.
         self._wrappers: list[tuple[int, int, int, bool]] = []
         self._articles: list[tuple[int, int]] = []
+        self._sections: list[int] = []
 
     def end_line(self, gap: bool = False) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            self.lines.append((text, min(self._plain, len(text)), self._open[-1].container if self._open else 0))
+            container = self._open[-1].container if self._open else 0
+            self.lines.append((text, min(self._plain, len(text)), container, self._in_article()))
         if gap:
-            self.lines.extend([("", 0, -1)] * WINDOW)
+            self.lines.extend([("", 0, -1, False)] * WINDOW)
         self._parts, self._plain = [], 0
 
+    def _in_article(self) -> bool:
+        return bool(self._names["article"] or self._names["main"])
+
+    def _is_inline(self, tag: str) -> bool:
+        return tag in _INLINE or any(self._names[formula] for formula in _FORMULAS)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE:
+        if not self._is_inline(tag):
             self.end_line(gap=self._is_edge(tag))
         elif tag == "br":
             self._parts.append(" ")
@@ -117,9 +133,10 @@ class _Lines(HTMLParser):
         self._number += 1
         closed, marks = self._drops(tag, dict(attrs))
         dropped = closed or ((tag == "form" or bool(marks)) and self._number not in self._kept)
-        running = tag in _TEXT or tag in _INLINE
+        running = tag in _TEXT or self._is_inline(tag)
         container = (self._open[-1].container if self._open else 0) if running else self._number
-        self._open.append(_Element(tag, dropped, closed, self._number, container, not marks & _BOXES, self._possible))
+        section = tag in ("section", "div") and self._in_article() and not self._marks(dict(attrs), "class", "role")
+        self._open.append(_Element(tag, dropped, closed, self._number, container, not marks & _BOXES, self._possible, section, self._all))
         self._names[tag] += 1
         self._dropped += dropped
         self._closed += closed
@@ -128,7 +145,7 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if not self._is_inline(tag):
             self.end_line(gap=self._is_edge(tag))
         if self._names[tag]:
             while self._open[-1].tag != tag:
@@ -139,6 +156,7 @@ class _Lines(HTMLParser):
         size = 0 if self._names["a"] else len(data.strip())
         if not self._closed:
             self._possible += size
+            self._all += len(data.strip())
         if not self._dropped:
             self._parts.append(data)
             self._plain += size
@@ -151,9 +169,9 @@ class _Lines(HTMLParser):
             self._pop()
 
     def wrappers(self) -> frozenset[int]:
-        """Dropped elements that hold an article longer than all text shown, or most of the page's text."""
+        """Dropped elements that hold an article longer than all text shown, or most of the page's text, and an article's sections."""
         main = [number for number, size in self._articles if size > self._shown]
-        return frozenset(
+        return frozenset(self._sections) | frozenset(
             first
             for first, last, size, around in self._wrappers
             if (around and 2 * size > self._possible) or any(first < number <= last for number in main)
@@ -167,13 +185,20 @@ class _Lines(HTMLParser):
         size = self._possible - element.before
         if element.dropped and not element.closed:
             self._wrappers.append((element.number, self._number, size, element.around))
+            if element.section and 2 * size > self._all - element.all_before:
+                self._sections.append(element.number)
         elif element.tag in ("main", "article") and size:
             self._articles.append((element.number, size))
 
     def _is_edge(self, tag: str) -> bool:
         """Whether text before and after this tag belongs to different parts of the page."""
-        inside = self._names["article"] or self._names["main"]
-        return tag in _WHOLE or (tag in ("nav", "header", "footer", "aside", "form") and not inside)
+        return tag in _WHOLE or (tag in ("nav", "header", "footer", "aside", "form") and not self._in_article())
+
+    @staticmethod
+    def _marks(attrs: dict[str, str | None], *names: str) -> frozenset[str]:
+        """The words in these attributes that mark an element as no part of the article."""
+        named = " ".join(attrs.get(k) or "" for k in names)
+        return frozenset(word.lower() for word in _NAME.findall(named)) & (_MARKS | _COMMENTS) if named.strip() else frozenset()
 
     def _drops(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, frozenset[str]]:
         """Whether the element is dropped whatever it holds, and the marks for which it may be dropped."""
@@ -183,11 +208,12 @@ class _Lines(HTMLParser):
             return True, frozenset()
         if "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN.search(attrs.get("style") or ""):
             return True, frozenset()
-        named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        words = frozenset(word.lower() for word in _NAME.findall(named)) if named.strip() else frozenset()
-        if words & _COMMENTS:
+        marks = self._marks(attrs, "class", "id", "role")
+        if tag in _HEADINGS:
+            marks = self._marks(attrs, "class", "role")
+        if marks & _COMMENTS:
             return True, frozenset()
-        return False, frozenset() if tag in _WHOLE else words & _MARKS
+        return False, frozenset() if tag in _WHOLE else marks
 
     def _keep_forms(self) -> None:
         """An article inside a form: the form wraps the page and is no form to drop."""
@@ -207,11 +233,11 @@ def main_text(html: str | None) -> str:
         parser.feed(html or "")
         parser.finish()
     lines = parser.lines
-    sizes = [size for _, size, _ in lines]
+    sizes = [size for _, size, _, _ in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(len(lines))]
     stretches: list[tuple[int, list[str]]] = []
     empty, last = WINDOW, -1
-    for (text, _, container), window in zip(lines, sums, strict=True):
+    for (text, _, container, _), window in zip(lines, sums, strict=True):
         if text:
             if empty >= WINDOW and container != last:  # a surge
                 stretches.append((0, []))
@@ -220,6 +246,8 @@ def main_text(html: str | None) -> str:
             last = container
         empty = 0 if text else empty + 1  # a full window of empty lines is a dive
     densest = max((peak for peak, _ in stretches), default=0)
+    if not densest:  # all text is links; an article's are its text
+        return "\n\n".join(text for text, _, _, inside in lines if text and inside)
     return "\n\n".join(t for peak, texts in stretches if peak and peak >= min(SURGE, densest) for t in texts)
 
 

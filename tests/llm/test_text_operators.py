@@ -176,6 +176,22 @@ def test_short_paragraphs_stay_beside_removed_elements(page):
     assert main_text(html) == f"Short intro.\n\n{LONG}\n\nShort end."
 
 
+@pytest.mark.parametrize(
+    ("inside", "want"),
+    [
+        ('<h2 id="discussion">Discussion</h2><p>{0}</p><h2 id="related-work">Related work</h2><p>{0}</p>', "Discussion\n\n{0}\n\nRelated work\n\n{0}"),
+        ('<p>{0}</p><section id="discussion"><h2>Discussion</h2><p>Few <a href="#">linked</a> words.</p></section>', "{0}\n\nDiscussion\n\nFew linked words."),
+        ('<p>{0}</p><section id="related"><a href="#">Another story</a> <a href="#">One more</a></section>', "{0}"),
+        ('<p>{0}</p><section id="comments"><p>A reader says that {0}</p></section>', "{0}"),
+        ("<p>{0} where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds, see <svg><g><text>icon</text></g></svg>above<button>Copy</button>.</p>", "{0} where x=2 holds, see above."),
+        ('<p><a href="#">The whole article is this link.</a></p>', "The whole article is this link."),
+    ],
+)
+def test_sections_and_inline_elements_of_an_article_stay(inside, want):
+    page = f'<html><body><nav><a href="/">Home</a></nav><article>{inside.format(LONG)}</article><footer>About</footer></body></html>'
+    assert main_text(page) == want.format(LONG)
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(10)]
     table, fewer = lookup_table(shards), lookup_table(shards[:-1])

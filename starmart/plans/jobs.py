@@ -459,25 +459,24 @@ def arrivals_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams over the arrival files.
 
-def _arrivals_version(spark: SparkSession, folder: str) -> str:
-    """Names the files as they are now, so that a replaced file starts a new result."""
-    return storage.fingerprint(spark, [table_path(folder, ARRIVALS)])
+def _stream_out(spark: SparkSession, job: str, folder: str) -> str:
+    return storage.progress_folder(spark, _out(spark, job, folder), table_path(folder, ARRIVALS))
 
 
 def stream_fact_immigration(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_fact_immigration", _arrivals_version(spark, folder))
+    out = _stream_out(spark, "stream_fact_immigration", folder)
     return streams.stream_fact_immigration(
         spark, table_path(folder, ARRIVALS), _t(spark, folder, LABEL_LINES), f"{out}/fact", f"{out}/progress"
     )
 
 
 def stream_port_month_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_port_month_arrivals", _arrivals_version(spark, folder))
+    out = _stream_out(spark, "stream_port_month_arrivals", folder)
     return streams.stream_port_month_arrivals(spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress")
 
 
 def stream_arrivals_by_arrival_month(spark: SparkSession, folder: str) -> DataFrame:
-    out = _out(spark, "stream_arrivals_by_arrival_month", _arrivals_version(spark, folder))
+    out = _stream_out(spark, "stream_arrivals_by_arrival_month", folder)
     return streams.stream_arrivals_by_arrival_month(
         spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress"
     )

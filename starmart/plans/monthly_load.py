@@ -62,11 +62,16 @@ def load_months(records: DataFrame, label_lines: DataFrame, root: str) -> None:
         refresh_periods(df, f"{root}/{name}", PERIOD)
 
 
-def load_each_month(records: DataFrame, label_lines: DataFrame, root: str) -> list[tuple[float, float]]:
+def of_month(records: DataFrame, year: float | None, month: float | None) -> DataFrame:
+    """The records of one reporting month; records without one form a month of their own."""
+    return records.where(F.col("i94yr").eqNullSafe(F.lit(year)) & F.col("i94mon").eqNullSafe(F.lit(month)))
+
+
+def load_each_month(records: DataFrame, label_lines: DataFrame, root: str) -> list[tuple[float | None, float | None]]:
     """Load ``records`` month by month, oldest first; returns the months (year, month) in that order."""
     found = records.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
     for year, month in found:
-        load_months(records.where((F.col("i94yr") == year) & (F.col("i94mon") == month)), label_lines, root)
+        load_months(of_month(records, year, month), label_lines, root)
     return [(year, month) for year, month in found]
 
 

@@ -160,6 +160,21 @@ def _data_files(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+def progress_folder(spark: SparkSession, folder: str, source: str) -> str:
+    """The folder below ``folder`` for output and progress of a stream over the files of ``source``.
+
+    It stays the same while files are only added, so the stream goes on where
+    it stopped and reads just the new ones. When a known file was changed or
+    removed, what it gave may be wrong, and a new folder starts the stream anew.
+    """
+    files = _data_files(spark, source)
+    known = json.loads(read_text(spark, f"{folder}/_FILES") or "{}")
+    if not known or any(files.get(file) != state for file, state in known["files"].items()):
+        known = {"run": f"run-{uuid.uuid4().hex}"}
+    write_text(spark, f"{folder}/_FILES", json.dumps({"run": known["run"], "files": files}))
+    return f"{folder}/{known['run']}"
+
+
 def stored_distinct(
     source: DataFrame,
     path: str,

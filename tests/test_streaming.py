@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from reference import compare, data_dir, run_reference
+from starmart.plans import jobs, monthly_load
 from starmart.plans.reference_sql import reference_sql
 from starmart.sources.tables import ARRIVALS, LABEL_LINES, read_table
 from starmart.streaming import jobs as streams
@@ -42,11 +43,17 @@ def test_fact_stream_dedups_across_batches_and_restarts(spark, scratch):
     flatten(spark, staged, landing)
     lines = read_table(spark, folder, LABEL_LINES)
     sink, progress = os.path.join(scratch, "fact"), os.path.join(scratch, "progress")
-    # A first run that stops after two micro-batches (two files).
-    first = streams.start_fact_stream(spark, landing, lines, sink, progress, files_per_batch=1, available_now=True)
-    first.processAllAvailable() if first.isActive else None
-    first.stop()
+    # A first run that sees the first two files only, as if it had stopped there.
+    later = sorted(os.listdir(landing))[2:]
+    waiting = os.path.join(scratch, "waiting")
+    os.makedirs(waiting)
+    for name in later:
+        os.rename(os.path.join(landing, name), os.path.join(waiting, name))
+    before = streams.stream_fact_immigration(spark, landing, lines, sink, progress).count()
+    for name in later:
+        os.rename(os.path.join(waiting, name), os.path.join(landing, name))
     got = streams.stream_fact_immigration(spark, landing, lines, sink, progress)
+    assert 0 < before < got.count()
     from starmart.plans.warehouse import fact_immigration, port_lookup
 
     want = fact_immigration(expected_rows, port_lookup(lines))
@@ -63,3 +70,39 @@ def test_port_month_stream_matches_reference(spark, scratch):
     # A restart with nothing new keeps the same result.
     again = streams.stream_port_month_arrivals(spark, os.path.join(folder, "i94_arrivals.parquet"), sink, progress)
     assert compare(again, expected) == []
+
+
+def test_a_new_file_goes_on_from_stored_progress(spark, scratch):
+    arrivals = read_table(spark, data_dir("sf0.001"), ARRIVALS)
+    names = [r.source_file for r in arrivals.select("source_file").distinct().orderBy("source_file").limit(3).collect()]
+    landing = os.path.join(scratch, "i94_arrivals.parquet")
+
+    def land(name):
+        arrivals.where(F.col("source_file") == name).coalesce(1).write.mode("append").parquet(landing)
+
+    def batches():
+        """Names of the finished micro-batches in the only progress folder."""
+        base = spark.conf.get("spark.checkpoint.dir")
+        found = [d for d, _, _ in os.walk(base) if d.endswith("/progress/commits") and "stream_port_month_arrivals" in d and os.path.getmtime(d) >= started]
+        assert len(found) == 1
+        return sorted(int(n) for n in os.listdir(found[0]) if n.isdigit())
+
+    started = os.path.getmtime(scratch)
+    for i, name in enumerate(names):
+        land(name)
+        got = {(r.port, r.year, r.month): r.arrivals for r in jobs.stream_port_month_arrivals(spark, scratch).collect()}
+        seen = arrivals.where(F.col("source_file").isin(names[: i + 1])).selectExpr(
+            "cicid", "i94addr", "i94port", "int(i94yr) as year", "int(i94mon) as month").distinct()
+        assert got == {(r.i94port, r.year, r.month): r["count"] for r in seen.groupBy("i94port", "year", "month").count().collect()}
+        assert batches() == list(range(i + 1))
+
+
+def test_records_without_a_month_are_loaded(spark, scratch):
+    records = read_table(spark, data_dir("sf0.001"), ARRIVALS).limit(20)
+    lines = read_table(spark, data_dir("sf0.001"), LABEL_LINES)
+    monthly_load.start_monthly_tables(records, lines, scratch)
+    odd = records.limit(3).withColumn("i94mon", F.lit(None).cast("double"))
+    for _ in range(2):
+        monthly_load.load_each_month(odd, lines, scratch)
+    stored = monthly_load.stored_fact(spark, scratch)
+    assert stored.where("month is null").count() == odd.select("cicid", "i94addr", "i94port", "i94yr").distinct().count()

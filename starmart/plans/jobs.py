@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
 from starmart.operators.sinks import sink_parquet, sink_sql_table
-from starmart.plans import analyses, arrival_reports, build, checks, port_reports, warehouse
+from starmart.plans import analyses, arrival_reports, build, checks, drift, port_reports, safe_extract, warehouse
 from starmart.sources import labels
 from starmart.sources.arrival_files import ingest_arrival_files as _ingest
 from starmart.sources.tables import (
@@ -97,6 +97,11 @@ def _out(spark: SparkSession, job: str, *inputs: str) -> str:
     return storage.job_folder(spark, job, *inputs)
 
 
+def _kept_out(spark: SparkSession, job: str, folder: str) -> str:
+    """A job's folder that stays the same while arrival files are only added."""
+    return storage.progress_folder(spark, _out(spark, job, folder), table_path(folder, ARRIVALS))
+
+
 # Lookups from the code-description file.
 
 def port_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,6 +330,19 @@ def sample_arrivals_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_reports.sample_arrivals_by_port(_t(spark, folder, ARRIVALS))
 
 
+def arrival_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's ages, stays and delays stray from earlier months, from stored profiles."""
+    profiles = f"{_kept_out(spark, 'arrival_drift', folder)}/profiles"
+    drift.store_profiles(distinct_records(spark, folder), profiles)
+    return drift.drift_report(spark, profiles)
+
+
+def publish_safe_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals without exposed persons, saved as catalog table ``safe_arrivals`` and read back."""
+    extract = safe_extract.safe_extract(distinct_records(spark, folder))
+    return sink_sql_table(extract, "safe_arrivals", f"{_out(spark, 'publish_safe_extract', folder)}/safe_arrivals", safe_extract.require_safe)
+
+
 # Reports over the fact table.
 
 def arrivals_by_port_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,24 +477,20 @@ def arrivals_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams over the arrival files.
 
-def _stream_out(spark: SparkSession, job: str, folder: str) -> str:
-    return storage.progress_folder(spark, _out(spark, job, folder), table_path(folder, ARRIVALS))
-
-
 def stream_fact_immigration(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stream_out(spark, "stream_fact_immigration", folder)
+    out = _kept_out(spark, "stream_fact_immigration", folder)
     return streams.stream_fact_immigration(
         spark, table_path(folder, ARRIVALS), _t(spark, folder, LABEL_LINES), f"{out}/fact", f"{out}/progress"
     )
 
 
 def stream_port_month_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stream_out(spark, "stream_port_month_arrivals", folder)
+    out = _kept_out(spark, "stream_port_month_arrivals", folder)
     return streams.stream_port_month_arrivals(spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress")
 
 
 def stream_arrivals_by_arrival_month(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stream_out(spark, "stream_arrivals_by_arrival_month", folder)
+    out = _kept_out(spark, "stream_arrivals_by_arrival_month", folder)
     return streams.stream_arrivals_by_arrival_month(
         spark, table_path(folder, ARRIVALS), f"{out}/sink", f"{out}/progress"
     )

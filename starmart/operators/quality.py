@@ -46,7 +46,7 @@ def require_not_null(name: str, df: DataFrame, columns: Sequence[str]) -> None:
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first().asDict()
     bad = {c: n for c, n in counts.items() if n}
     if bad:
-        raise NullKeyError(f"Data quality check failed: table {name} has nulls in {bad}")
+        raise NullKeyError(f"{name} is not published: key columns hold nulls ({bad})")
 
 
 def check_non_empty(tables: Mapping[str, DataFrame | None]) -> DataFrame:

@@ -36,6 +36,38 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
+class _Text:
+    """The bigrams of a text, and the place where each last stood, or -1."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = grams
+        order = np.argsort(grams, kind="stable")
+        same = grams[order[1:]] == grams[order[:-1]]
+        self.before = np.full(len(grams), -1)
+        self.before[order[1:][same]] = order[:-1][same]
+        self.lasts = self.before.tolist()
+        self.after = np.full(len(grams), len(grams))
+        self.after[order[:-1][same]] = order[1:][same]
+        self._starts: dict[int, np.ndarray] = {}
+
+    def starts(self, most: int) -> np.ndarray:
+        """For each place, the first start from which at most ``most`` different bigrams lead there.
+
+        ``most`` is rounded up to a power of two, so that many templates share an answer.
+        """
+        most = 1 << (most - 1).bit_length()
+        if most not in self._starts:
+            after, start, different, found = self.after.tolist(), 0, 0, []
+            for end, last in enumerate(self.lasts):
+                different += last < start
+                while different > most:
+                    different -= after[start] > end
+                    start += 1
+                found.append(start)
+            self._starts[most] = np.array(found)
+        return self._starts[most]
+
+
 class _Templates:
     """The distinct bigrams of each template, and which templates hold a bigram."""
 
@@ -66,48 +98,66 @@ class _Templates:
         both = both[shared >= self.least[both % len(self.names)]]
         return np.stack(np.divmod(both, len(self.names)), axis=1)
 
-    def runs(self, pairs: np.ndarray, before: np.ndarray, template: int) -> Iterator[tuple[int, float, int, int]]:
+    def runs(self, text: _Text, template: int) -> Iterator[tuple[int, float, int, int]]:
         """Shared bigrams, likeness, first and last bigram of each run of a text that is like the template.
 
-        ``before`` has the place where each bigram last stood, or -1. Of runs that overlap, the likest counts.
+        Of runs that overlap, the likest counts.
         """
         grams = self.bigrams[template]
-        hit = grams[np.minimum(np.searchsorted(grams, pairs), len(grams) - 1)] == pairs
+        hit = grams[np.minimum(np.searchsorted(grams, text.grams), len(grams) - 1)] == text.grams
         places = np.flatnonzero(hit)
-        # Between the hits of a run lie at most ``most`` bigrams that are new to the text.
-        new = np.cumsum(before < 0)
-        least = self.least[template]
-        close = np.flatnonzero(new[places[least - 1 :]] - new[places[: len(places) - least + 1]] <= self.most[template])
+        least, most = int(self.least[template]), int(self.most[template])
+        # Between the hits of a run lie at most ``most`` different bigrams. Those new to the text are quickly counted.
+        begins, ends = places[: len(places) - least + 1], places[least - 1 :]
+        new = np.cumsum(text.before < 0)
+        close = np.flatnonzero(new[ends] - new[begins] <= most)
+        if len(close):
+            close = close[begins[close] >= text.starts(most)[ends[close]]]
         groups = np.split(close, np.flatnonzero(np.diff(close) > 1) + 1) if len(close) else []
         parts = [(int(places[group[0]]), int(places[group[-1] + least - 1]) + 1) for group in groups]
+        hits = hit.tolist() if parts else []
         while parts:
             low, high = parts.pop()
             if np.count_nonzero(hit[low:high]) < least:
                 continue
-            best = self._likest(hit, before, template, low, high)
+            best = self._likest(text, hit, hits, template, low, high)
             if best:
                 yield best
                 parts += [(low, best[2]), (best[3] + 1, high)]
 
-    def _likest(self, hit: np.ndarray, before: np.ndarray, template: int, low: int, high: int) -> tuple[int, float, int, int] | None:
-        """The first run between two places that is like the template, or a liker one that overlaps it."""
+    def _likest(
+        self, text: _Text, hit: np.ndarray, hits: list[bool], template: int, low: int, high: int
+    ) -> tuple[int, float, int, int] | None:
+        """The first run between two places that is like the template, or a liker one that overlaps it.
+
+        ``hit`` and ``hits`` tell where the template's bigrams stand. Only starts that can still win are kept up to
+        date, so the time grows with the length of the run, not with that of the text.
+        """
         size, least, most = int(self.sizes[template]), self.least[template], self.most[template]
         # For each start, the distinct bigrams up to the current place, and how many of them are the template's.
         own, shared = np.zeros(high - low, np.int32), np.zeros(high - low, np.int32)
-        best, start = None, 0
-        for end, (is_hit, last) in enumerate(zip(hit[low:high].tolist(), before[low:high].tolist(), strict=True)):
-            since = max(last + 1 - low, 0)
+        best, start, reach = None, 0, size
+        for end in range(high - low):
+            stop = min(end, best[3] - low) + 1 if best else end + 1
+            since = max(text.lasts[low + end] + 1 - low, start)
             own[since : end + 1] += 1
-            while own[start] > most:
+            if hits[low + end]:
+                shared[since : end + 1] += 1
+            # A start whose bigram comes again gives the same bigrams as the next start, which is nearer.
+            while start < stop and (own[start] > most or (start + 1 < stop and own[start] == own[start + 1])):
                 start += 1
-            if best and start + low > best[3]:
-                break
-            if not is_hit:
+            if start == stop:
+                if best:
+                    break
                 continue
-            shared[since : end + 1] += 1
-            if shared[start] < least:
+            if best:
+                if reach == size and end + low == best[3] + most:
+                    reach = int(np.count_nonzero(hit[low:high] & (text.before[low:high] < low)))
+                # The last start has the fewest foreign bigrams; even with all of the template's it must beat the best.
+                if 2 * reach / (reach + int(own[stop - 1] - shared[stop - 1]) + size) <= best[1]:
+                    break
+            if not hits[low + end] or shared[start] < least:
                 continue
-            stop = min(end, best[3] - low) + 1 if best else end + 1
             alike = 2 * shared[start:stop] / (own[start:stop] + size)
             at = stop - 1 - int(np.argmax(alike[::-1]))  # the shortest of the likest
             if alike[at - start] >= (np.nextafter(best[1], 2) if best else self.likeness):
@@ -127,13 +177,9 @@ def _matches(data: bytes, offsets: np.ndarray, templates: _Templates) -> list[tu
     out = []
     for group in np.split(possible, np.flatnonzero(np.diff(possible[:, 0])) + 1) if len(possible) else []:
         text = int(group[0, 0])
-        own = pairs[first[text] : first[text + 1] - 1]
-        order = np.argsort(own, kind="stable")
-        before = np.full(len(own), -1)
-        same = own[order[1:]] == own[order[:-1]]
-        before[order[1:][same]] = order[:-1][same]
-        found = [(*run[:2], templates.names[t], *run[2:]) for t in group[:, 1].tolist() for run in templates.runs(own, before, t)]
-        taken = np.zeros(len(own), bool)
+        own = _Text(pairs[first[text] : first[text + 1] - 1])
+        found = [(*run[:2], templates.names[t], *run[2:]) for t in group[:, 1].tolist() for run in templates.runs(own, t)]
+        taken = np.zeros(len(own.grams), bool)
         for _, alike, name, begin, end in sorted(found, reverse=True):
             if not taken[begin : end + 1].any():
                 taken[begin : end + 1] = True

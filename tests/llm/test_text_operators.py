@@ -332,3 +332,10 @@ def test_benchmark_passages_match_brute_force(spark):
                         found.add(str(item))
         assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == (len(words), len(hit), found)
     assert benchmark_matches(_docs(spark, rows), benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
+
+
+def test_repeated_full_licenses_are_each_found():
+    text = next(text for name, text in TEMPLATES if name == "Apache-2.0" and len(text) > 5000).encode() + b"\n"
+    found = _matches(text * 20, np.array([0, 20 * len(text)]), _Templates(TEMPLATES, LIKENESS))
+    whole = sorted((begin, end) for _, name, alike, begin, end in found if name == "Apache-2.0" and alike > 0.99)
+    assert len(whole) == 20 and all(a[1] <= b[0] for a, b in zip(whole, whole[1:]))

@@ -17,6 +17,8 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from starmart.sources.tables import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA, MissingColu
 
 # Columns every arrival file must carry; the rest may be absent and read as null.
 REQUIRED_ARRIVAL_COLUMNS = ["cicid", "i94yr", "i94mon", "i94port", "arrdate", "i94addr"]
+# Most tasks that read the schemas of Parquet files.
+FOOTER_TASKS = 1000
 
 _INT_COLUMNS = ["i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94bir", "i94visa", "biryear", "count"]
 _LONG_COLUMNS = ["cicid", "admnum"]
@@ -41,14 +45,29 @@ def read_arrival_parquet(
 ) -> DataFrame:
     """Arrival files stored as Parquet, read with the declared raw schema.
 
-    Fails when any file lacks a required column. Rows without a
-    ``source_file`` get the name of the file that they came from.
+    Fails when any file lacks a required column; tasks read the files' schemas
+    through ``pyarrow.fs``. Rows without a ``source_file`` get the name of the
+    file that they came from.
     """
-    for file in spark.read.parquet(path).inputFiles():
-        found = set(spark.read.parquet(file).columns)
-        missing = [c for c in required if c not in found]
-        if missing:
-            raise MissingColumnsError(f"{posixpath.basename(file)} lacks required columns: {', '.join(missing)}")
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            problems = []
+            for file in batch["file"]:
+                system, at = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                with system.open_input_file(at) as opened:
+                    found = set(pq.read_schema(opened).names)
+                missing = [c for c in required if c not in found]
+                if missing:
+                    problems.append(f"{posixpath.basename(file)} lacks required columns: {', '.join(missing)}")
+            yield pd.DataFrame({"problem": problems}, dtype=object)
+
+    names = [(file,) for file in spark.read.schema(ARRIVAL_SCHEMA).parquet(path).inputFiles()]
+    if names:
+        files = spark.createDataFrame(names, "file string").repartition(min(len(names), FOOTER_TASKS))
+        problem = files.mapInPandas(lacking, "problem string").agg(F.min("problem")).first()[0]
+        if problem:
+            raise MissingColumnsError(problem)
     df = spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
     return df.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
 

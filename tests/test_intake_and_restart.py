@@ -34,10 +34,16 @@ def test_each_arrival_file_is_checked_and_named(spark, scratch):
     assert names["AAA"] == "own.sas7bdat" and names["BBB"].endswith(".parquet")
     spark.sql(f"SELECT {REQUIRED}, 'AAA' i94port").write.parquet(bad)
     spark.sql(f"SELECT {REQUIRED}").write.mode("append").parquet(bad)
-    with pytest.raises(MissingColumnsError):
+    with pytest.raises(MissingColumnsError, match="parquet lacks required columns: i94port"):
         read_arrival_parquet(spark, bad)
 
 
+def test_arrival_files_in_folders_with_odd_names(spark, scratch):
+    folder = os.path.join(scratch, "march & april 100%", "part one")
+    spark.sql(f"SELECT {REQUIRED}, 'AAA' i94port").write.parquet(folder)
+    assert read_arrival_parquet(spark, folder).count() == 1
+
+
 def test_dates_decoded_from_sas_files_become_day_counts(spark, scratch):
     with open(os.path.join(scratch, "arr.sas7bdat"), "wb") as f:
         f.write(b"stand-in")

@@ -183,7 +183,7 @@ def archived_pages(pages: DataFrame, date: str, id_col: str = "page_id", url_col
     Returns ``id_col`` and ``url_col`` with the columns of ``read_archived``;
     ``record_id`` and ``refers_to`` hold page ids. Of pages with equal payloads
     of LEAST_SHARED_BYTES or more, the one with the smallest id is stored and the
-    others revisit it. A null page has an empty payload, and a null URL stays null. Rows repeated with
+    others revisit it, pages without an id too. A null page has an empty payload, and a null URL stays null. Rows repeated with
     one id are all archived. An empty table gives no rows.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
@@ -194,7 +194,7 @@ def archived_pages(pages: DataFrame, date: str, id_col: str = "page_id", url_col
     urn = "urn:page:"
     marked = own.join(first, "digest", "left").select(
         F.concat(F.lit(urn), F.coalesce(F.col("id").cast("string"), F.lit(""))).alias("record_id"), "uri", "payload", "digest",
-        F.when(F.col("id") != F.col("first"), F.concat(F.lit(urn), F.col("first").cast("string"))).alias("refers_to"),
+        F.when(F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")), F.concat(F.lit(urn), F.col("first").cast("string"))).alias("refers_to"),
     )
     streams = written(write_archives(marked, fresh_folder(pages, "archives"), date), "archive_list")
     index = written(normalise_archives(streams, fresh_folder(pages, "archives")), "archive_index")

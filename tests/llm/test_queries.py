@@ -93,10 +93,10 @@ def test_mix(spark, scratch):
 
 def test_archive(spark, scratch):
     long = "ä" * 50
-    pages = [(3, long), (1, long), (2, long), (4, "short"), (5, "short"), (6, None)]
+    pages = [(3, long), (1, long), (2, long), (4, "short"), (5, "short"), (6, None), (None, long)]
     _write(spark, scratch, "pages", [(i, f"http://example.org/{i}", html) for i, html in pages], "page_id long, url string, html string")
     got = {r.page_id: tuple(r)[1:] for r in queries.page_archive(spark, scratch).collect()}
     assert got == {
-        i: (len((html or "").encode()), _sha(html or ""), "revisit" if i in (2, 3) else "response", 1 if i in (2, 3) else None)
+        i: (len((html or "").encode()), _sha(html or ""), "revisit" if i in (2, 3, None) else "response", 1 if i in (2, 3, None) else None)
         for i, html in pages
     }

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starmart.operators.keys_found import minimal_keys
-from starmart.operators.nearest import nearest_in_groups
+from starmart.operators.nearest import nearest_in_groups, places_by_cell
 from starmart.operators.spelling import closest_names
 from starmart.operators.stats import two_way_effect
 
@@ -43,6 +43,14 @@ def test_nearest_places_everywhere_on_earth(spark):
     assert nearest_in_groups(points, none, 3, "id", "month", ["name"], ("lat", "lon"), ("p_lat", "p_lon")).count() == 0
 
 
+def test_far_points_are_compared_with_few_places(spark):
+    rng = random.Random(3)
+    points = spark.createDataFrame([(i, rng.uniform(-60, -20), rng.uniform(60, 150)) for i in range(2000)], "id int, lat double, lon double")
+    places = spark.createDataFrame([([1], rng.uniform(25, 50), rng.uniform(-120, -70)) for _ in range(500)], "_groups array<int>, _lat double, _lon double")
+    cells, side = places_by_cell(points, places, 3, ("lat", "lon"))
+    assert cells.count() < 50 * cells.select("_y", "_x").distinct().count() and side < 2
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

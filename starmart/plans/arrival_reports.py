@@ -4,8 +4,8 @@ Most reports count *records*, the distinct whole rows of the arrival table
 (exact copies count once, nulls compare equal), and take those rows as their
 input: ``distinct_records`` computes them, ``stored_records`` computes them
 once per input and keeps them in the shared folder, so the reports share one
-whole-row shuffle and each reads back only its own columns. That dedup hashes
-on every column, so a hot port does not skew it; the grouping after it runs
+dedup and each reads back only its own columns. That dedup shuffles a hash of
+each row and whole rows only where hashes repeat; the grouping after it runs
 on the deduplicated rows with map-side partial aggregation, and the per-group
 windows (shares, top positions) run on the small aggregated result.
 """
@@ -32,13 +32,12 @@ def distinct_records(arrivals: DataFrame) -> DataFrame:
 def stored_records(arrivals: DataFrame, input_path: str) -> DataFrame:
     """``distinct_records(arrivals)``, computed once per input file and kept in the shared folder.
 
-    The whole-row dedup shuffles every column of every row, so the record
-    reports share one (see ``storage.stored_distinct``); each report then scans
-    only the columns it needs. ``input_path`` names the files ``arrivals``
+    The record reports share one dedup (see ``storage.stored_distinct``); each
+    report then scans only the columns it needs. ``input_path`` names the files ``arrivals``
     was read from. Equal rows name the same delivered file, so a new month is
     compared with stored rows of its own file alone.
     """
-    return storage.stored_distinct(arrivals, input_path, distinct_records, "records", ["source_file"])
+    return storage.stored_distinct(arrivals, input_path, lambda rows: rows, "records", ["source_file"])
 
 
 def _share(count: str, *over: str) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import union_all
+from starmart.operators.relational import split_repeated, union_all
 
 
 class MissingTableError(ValueError):
@@ -140,7 +140,10 @@ def profile_nulls(table_name: str, df: DataFrame) -> DataFrame:
 
 def profile_duplicates(table_name: str, df: DataFrame) -> DataFrame:
     """``(table_name, rows, distinct_rows, duplicates)``: exact repeats over all columns."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    once, others = split_repeated(df)
+    per_row = once.select(F.lit(1).cast("bigint").alias("_n")).unionByName(
+        others.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).select("_n")
+    )
     report = per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

@@ -1,7 +1,7 @@
 """Streaming jobs over monthly arrival files as they land.
 
-Each job reads the arrival files with ``readStream`` (declared schema, a
-bounded number of files per micro-batch), keeps its progress in a checkpoint
+Each job reads the arrival files with ``readStream`` (declared schema, all
+files that have landed since the last micro-batch), keeps its progress in a checkpoint
 folder, and writes through ``foreachBatch`` with the idempotent merges of
 ``streaming.merge``. Stopping and restarting from the checkpoint neither loses
 nor repeats rows: a replayed micro-batch finds its rows already stored.
@@ -63,13 +63,17 @@ ARRIVAL_MONTH_COUNTS = T.StructType(
 )
 
 
-def arrival_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def arrival_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Arrival files as a stream with the declared raw schema.
 
     ``source`` is the folder the monthly files land in. A single file path is
-    watched through its folder, filtered to that file name.
+    watched through its folder, filtered to that file name. A micro-batch takes
+    all files that have landed, or at most ``files_per_batch``: each one compares
+    its rows with the stored months it touches, so many small ones read these again and again.
     """
-    reader = spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if storage.is_directory(spark, source):
         return reader.parquet(source)
     folder, name = posixpath.split(source.rstrip("/"))
@@ -90,7 +94,7 @@ def start_fact_stream(
     label_lines: DataFrame,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain the fact table at ``sink`` from arrival files landing in ``source``."""
@@ -107,7 +111,7 @@ def start_fact_stream(
 
 def stream_fact_immigration(
     spark: SparkSession, source: str, label_lines: DataFrame, sink: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the fact stream over all files present and return the fact table it holds."""
     run_to_end(start_fact_stream(spark, source, label_lines, sink, checkpoint, files_per_batch))
@@ -115,7 +119,7 @@ def stream_fact_immigration(
 
 
 def start_port_month_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Counts of distinct records per port and reporting month, updated per micro-batch.
@@ -142,7 +146,7 @@ def start_port_month_stream(
 
 
 def stream_port_month_arrivals(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Run the port-month count stream over all files present and return the counts."""
     run_to_end(start_port_month_stream(spark, source, sink, checkpoint, files_per_batch))
@@ -151,7 +155,7 @@ def stream_port_month_arrivals(
 
 def start_arrival_month_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_months_late: int = 4,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Distinct record numbers per actual arrival month and port.
 
@@ -184,7 +188,7 @@ def start_arrival_month_stream(
 
 def stream_arrivals_by_arrival_month(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_months_late: int = 4,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the arrival-month count stream over all files present and return the counts."""
     run_to_end(start_arrival_month_stream(spark, source, sink, checkpoint, max_months_late, files_per_batch))

@@ -57,8 +57,8 @@ def append_new_rows(
         new_rows = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
     else:
         new_rows = fresh
-    # Written as spread by the dedup shuffle: a month with many rows gets many writers.
-    new_rows.write.mode("append").partitionBy(*partition_columns).parquet(path)
+    # A month gets a few files, as many as its size asks for, and not one from every task.
+    new_rows.hint("rebalance", *partition_columns).write.mode("append").partitionBy(*partition_columns).parquet(path)
     fresh.unpersist()
     return touched
 

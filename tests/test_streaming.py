@@ -97,6 +97,18 @@ def test_a_new_file_goes_on_from_stored_progress(spark, scratch):
         assert batches() == list(range(i + 1))
 
 
+def test_files_that_landed_together_are_merged_once(spark, scratch):
+    arrivals = read_table(spark, data_dir("sf0.001"), ARRIVALS)
+    landing, sink, progress = (os.path.join(scratch, name) for name in ("landing", "sink", "progress"))
+    arrivals.repartition(5).write.parquet(landing)
+    got = streams.stream_port_month_arrivals(spark, landing, sink, progress)
+    assert got.agg(F.sum("arrivals")).first()[0] == arrivals.select("cicid", "i94addr", "i94port", "i94yr", "i94mon").distinct().count()
+    assert [n for n in os.listdir(f"{progress}/commits") if n.isdigit()] == ["0"]
+    # One file for each small month.
+    months = [files for _, _, files in os.walk(f"{sink}/keys") if any(f.startswith("part-") for f in files)]
+    assert months and all(sum(f.startswith("part-") for f in files) == 1 for files in months)
+
+
 def test_records_without_a_month_are_loaded(spark, scratch):
     records = read_table(spark, data_dir("sf0.001"), ARRIVALS).limit(20)
     lines = read_table(spark, data_dir("sf0.001"), LABEL_LINES)

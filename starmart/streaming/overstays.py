@@ -8,9 +8,9 @@ stream's progress: a restart neither loses nor repeats an alert.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,14 @@ from starmart.streaming.jobs import run_to_end
 
 EVENTS = "immigration_number bigint, day date, departure boolean, admitted_until date"
 ALERTS = "immigration_number bigint, admitted_until date, arrival_date date"
+_FOUND = "immigration_number bigint, last int, day int"
 # Visitors with neighbouring numbers share one state and timer; calling Python for each visitor alone is slow.
-_NEIGHBOURS = 64
-# Days count from 1970: (visitor, earliest departure), (visitor, last day, arrival) of stays under watch, (visitor, last day) reported.
-_STATE = "departed array<array<bigint>>, stays array<array<bigint>>, reported array<array<bigint>>"
+_NEIGHBOURS = 4096
+# Rows of whole numbers, days counted from 1970: (visitor, earliest departure) and (visitor, last day, arrival).
+_STATE = "departed binary, stays binary"
+# Stands for the arrival of a stay that was reported; earlier than any day, so it outlasts repeated arrivals.
+_REPORTED = np.iinfo(np.int64).min
 _DAY_MS = 86_400_000
-_EPOCH = datetime.date(1970, 1, 1)
 
 
 def visitor_events(arrivals: DataFrame) -> DataFrame:
@@ -45,35 +47,39 @@ def visitor_events(arrivals: DataFrame) -> DataFrame:
     return events.where("immigration_number is not null and day is not null")
 
 
+def _earliest(*tables: np.ndarray) -> np.ndarray:
+    """The rows of all tables in order, of those that differ in the last column alone the smallest."""
+    rows = np.concatenate(tables)
+    rows = rows[np.lexsort(rows.T[::-1])]
+    first = np.ones(len(rows), bool)
+    first[1:] = (rows[1:, :-1] != rows[:-1, :-1]).any(axis=1)
+    return rows[first]
+
+
 def _watch(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Takes in new events of some visitors, reports their stays that are over time and sets the timer for the next."""
-    kept = state.get if state.exists else ([], [], [])
-    departed = {visitor: day for visitor, day in kept[0]}
-    stays = {(visitor, last): day for visitor, last, day in kept[1]}
-    reported = {(visitor, last) for visitor, last in kept[2]}
+    kept = state.get if state.exists else (b"", b"")
+    departed, stays = (np.frombuffer(rows, np.int64).reshape(-1, width) for rows, width in zip(kept, (2, 3)))
     for batch in () if state.hasTimedOut else batches:
-        left = batch[batch["departure"]]
-        for visitor, day in zip(left["immigration_number"].tolist(), left["day"].tolist()):
-            departed[visitor] = min(day, departed.get(visitor, day))
-        came = batch[~batch["departure"] & batch["last"].notna()]
-        for visitor, last, day in zip(came["immigration_number"].tolist(), came["last"].astype(int).tolist(), came["day"].tolist()):
-            if (visitor, last) not in reported:
-                stays[visitor, last] = min(day, stays.get((visitor, last), day))
+        left = batch["departure"].to_numpy(bool)
+        came = ~left & batch["last"].notna().to_numpy()
+        departed = _earliest(departed, batch.loc[left, ["immigration_number", "day"]].to_numpy(np.int64))
+        stays = _earliest(stays, batch.loc[came, ["immigration_number", "last", "day"]].astype(np.int64).to_numpy())
     # The watermark stays one day behind the latest event.
     today = state.getCurrentWatermarkMs() // _DAY_MS + 1
-    stays = {stay: day for stay, day in stays.items() if departed.get(stay[0], stay[1] + 1) > stay[1]}
-    over = sorted(stay for stay in stays if stay[1] < today)
-    if over:
-        yield pd.DataFrame({
-            "immigration_number": [visitor for visitor, _ in over],
-            "admitted_until": [_EPOCH + datetime.timedelta(days=last) for _, last in over],
-            "arrival_date": [_EPOCH + datetime.timedelta(days=stays.pop(stay)) for stay in over],
-        })
-    state.update((
-        [list(item) for item in departed.items()], [[*stay, day] for stay, day in stays.items()], [list(stay) for stay in reported.union(over)]
-    ))
-    if stays:
-        state.setTimeoutTimestamp(max((min(last for _, last in stays) - 1) * _DAY_MS, state.getCurrentWatermarkMs(), 1))
+    if len(departed):
+        at = np.minimum(np.searchsorted(departed[:, 0], stays[:, 0]), len(departed) - 1)
+        in_time = (departed[at, 0] == stays[:, 0]) & (departed[at, 1] <= stays[:, 1])
+        stays = stays[~in_time | (stays[:, 2] == _REPORTED)]
+    over = (stays[:, 2] != _REPORTED) & (stays[:, 1] < today)
+    if over.any():
+        yield pd.DataFrame(stays[over], columns=["immigration_number", "last", "day"])
+        stays = stays.copy()
+        stays[over, 2] = _REPORTED
+    state.update((departed.tobytes(), stays.tobytes()))
+    watched = stays[stays[:, 2] != _REPORTED, 1]
+    if len(watched):
+        state.setTimeoutTimestamp(max((int(watched.min()) - 1) * _DAY_MS, state.getCurrentWatermarkMs(), 1))
 
 
 def start_overstay_stream(
@@ -93,7 +99,8 @@ def start_overstay_stream(
         events.select("immigration_number", "at", days.alias("day"), "departure", F.unix_date("admitted_until").alias("last"))
         .withColumn("neighbours", F.floor(F.col("immigration_number") / _NEIGHBOURS))
         .groupBy("neighbours")
-        .applyInPandasWithState(_watch, ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(_watch, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .select("immigration_number", F.date_from_unix_date("last").alias("admitted_until"), F.date_from_unix_date("day").alias("arrival_date"))
     )
     writer = alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

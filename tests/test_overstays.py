@@ -56,3 +56,13 @@ def test_events_of_records(spark):
     assert {tuple(r) for r in events.collect()} == {
         (7, day(1), False, day(10)), (7, day(7), True, None), (8, day(1), False, None),
     }
+
+
+def test_neighbouring_visitors_share_a_state(spark, scratch):
+    source, sink, progress = (os.path.join(scratch, name) for name in ("events", "alerts", "progress"))
+    events = [arrival(visitor, 1, 5) for visitor in range(2000)] + [departure(visitor, 4) for visitor in range(0, 2000, 2)] + [arrival(5000, 9, None)]
+    spark.createDataFrame(events, overstays.EVENTS).write.parquet(source)
+    query = overstays.start_overstay_stream(spark, source, sink, progress)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert {r.immigration_number for r in spark.read.parquet(sink).collect()} == set(range(1, 2000, 2))

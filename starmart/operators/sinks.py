@@ -26,9 +26,11 @@ def sink_parquet_partitioned(
     city); leave it off where one partition can hold a large share of rows.
     """
     cols = list(columns)
-    out = df.repartition(*cols) if files_per_partition else df
+    if files_per_partition:
+        # A stated number: Spark would join small parts, and one task would then write every folder.
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
     # Static, whatever the session says: partitions absent from the new rows must go.
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

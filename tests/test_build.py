@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reference import data_dir
 from starmart.operators.quality import EmptyTableError, MissingTableError, check_non_empty
+from starmart.operators.sinks import sink_parquet_partitioned
 from starmart.plans import build, jobs
 from starmart.plans.warehouse import FACT_IMMIGRATION_SCHEMA, fact_immigration, port_lookup
 from starmart.storage import published_version
@@ -131,3 +132,10 @@ def test_partition_values_read_back_unchanged(spark, scratch):
     sink_parquet_partitioned(df, path, ["state_name", "city_name"])
     got = read_parquet(spark, path, schema)
     assert sorted(got.collect(), key=lambda r: r.v) == [(1, "007", "a/b"), (2, None, "x y"), (3, None, "ü")]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(60).selectExpr("id", "id % 30 as city")
+    sink_parquet_partitioned(rows, f"{scratch}/cities", ["city"])
+    parts = [[f.split("-")[1] for f in files if f.startswith("part-")] for _, _, files in os.walk(f"{scratch}/cities")]
+    assert sum(map(len, parts)) == 30 and len({task for names in parts for task in names}) > 3

@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 
 from starmart.functions.numbers import whole_number
 from starmart.operators.quality import require_non_empty
+from starmart.operators.relational import distinct_rows
 from starmart.operators.sinks import read_parquet, refresh_periods, sink_parquet_partitioned
 from starmart.plans.warehouse import (
     DIM_IMMIGRANT_SCHEMA,
     FACT_IMMIGRATION_SCHEMA,
-    fact_immigration,
+    fact_rows,
     person_attributes,
     port_lookup,
 )
@@ -35,12 +36,13 @@ PERSONS_SCHEMA = T.StructType(
 
 
 def _tables(records: DataFrame, label_lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows that ``records`` give in each table, repeats included."""
     persons = records.select(
         *person_attributes(), whole_number("i94yr").alias("year"), whole_number("i94mon").alias("month")
     )
     return {
-        "fact_immigration": fact_immigration(records, port_lookup(label_lines)),
-        "persons_by_month": persons.distinct(),
+        "fact_immigration": fact_rows(records, port_lookup(label_lines)),
+        "persons_by_month": persons,
     }
 
 
@@ -48,7 +50,7 @@ def start_monthly_tables(records: DataFrame, label_lines: DataFrame, root: str)
     """Write both tables below ``root`` from ``records`` alone, replacing what was there."""
     require_non_empty("arrival records", records)
     for name, df in _tables(records, label_lines).items():
-        sink_parquet_partitioned(df, f"{root}/{name}", PERIOD, files_per_partition=False)
+        sink_parquet_partitioned(distinct_rows(df), f"{root}/{name}", PERIOD, files_per_partition=False)
 
 
 def load_months(records: DataFrame, label_lines: DataFrame, root: str) -> None:
@@ -59,7 +61,7 @@ def load_months(records: DataFrame, label_lines: DataFrame, root: str) -> None:
     """
     require_non_empty("arrival records", records)
     for name, df in _tables(records, label_lines).items():
-        refresh_periods(df, f"{root}/{name}", PERIOD)
+        refresh_periods(df.distinct(), f"{root}/{name}", PERIOD)
 
 
 def of_month(records: DataFrame, year: float | None, month: float | None) -> DataFrame:
@@ -82,7 +84,7 @@ def stored_fact(spark: SparkSession, root: str) -> DataFrame:
 def stored_persons(spark: SparkSession, root: str) -> DataFrame:
     """``dim_immigrant`` as it is after the last load."""
     persons = read_parquet(spark, f"{root}/persons_by_month", PERSONS_SCHEMA)
-    return persons.select(*DIM_IMMIGRANT_SCHEMA.fieldNames()).distinct()
+    return distinct_rows(persons.select(*DIM_IMMIGRANT_SCHEMA.fieldNames()))
 
 
 def records_with_persons(spark: SparkSession, root: str) -> DataFrame:

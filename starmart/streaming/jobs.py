@@ -1,8 +1,9 @@
 """Streaming jobs over monthly arrival files as they land.
 
 Each job reads the arrival files with ``readStream`` (declared schema, all
-files that have landed since the last micro-batch), keeps its progress in a checkpoint
-folder, and writes through ``foreachBatch`` with the idempotent merges of
+files that have landed since the last micro-batch) and selects its columns before
+``foreachBatch``, since a micro-batch is read with every column it has. It keeps its progress in a checkpoint
+folder and writes through ``foreachBatch`` with the idempotent merges of
 ``streaming.merge``. Stopping and restarting from the checkpoint neither loses
 nor repeats rows: a replayed micro-batch finds its rows already stored.
 
@@ -130,17 +131,17 @@ def start_port_month_stream(
     keys_path, counts_path = f"{sink}/keys", f"{sink}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(
-            "cicid", "i94addr", F.col("i94port").alias("port"),
-            whole_number("i94yr").alias("year"), whole_number("i94mon").alias("month"),
-        )
-        touched = append_new_rows(keys, keys_path, PORT_MONTH_KEYS, ["year", "month"])
+        touched = append_new_rows(batch, keys_path, PORT_MONTH_KEYS, ["year", "month"])
         recount_partitions(
             batch.sparkSession, keys_path, PORT_MONTH_KEYS, touched, ["year", "month"],
             ["port", "year", "month"], counts_path,
         )
 
-    writer = arrival_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge)
+    keys = arrival_stream(spark, source, files_per_batch).select(
+        "cicid", "i94addr", F.col("i94port").alias("port"),
+        whole_number("i94yr").alias("year"), whole_number("i94mon").alias("month"),
+    )
+    writer = keys.writeStream.foreachBatch(merge)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
@@ -166,22 +167,23 @@ def start_arrival_month_stream(
     keys_path, counts_path = f"{sink}/keys", f"{sink}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrival = sas_days_to_date("arrdate")
-        lag = period_index(whole_number("i94yr"), whole_number("i94mon")) - period_index(
-            F.year(arrival), F.month(arrival)
-        )
-        keys = batch.where(F.col("arrdate").isNotNull() & lag.between(0, max_months_late)).select(
-            F.year(arrival).alias("arrival_year"), F.month(arrival).alias("arrival_month"),
-            F.col("i94port").alias("port"), "cicid",
-        )
         parts = ["arrival_year", "arrival_month"]
-        touched = append_new_rows(keys, keys_path, ARRIVAL_MONTH_KEYS, parts)
+        touched = append_new_rows(batch, keys_path, ARRIVAL_MONTH_KEYS, parts)
         recount_partitions(
             batch.sparkSession, keys_path, ARRIVAL_MONTH_KEYS, touched, parts,
             ["arrival_year", "arrival_month", "port"], counts_path,
         )
 
-    writer = arrival_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge)
+    arrival = sas_days_to_date("arrdate")
+    lag = period_index(whole_number("i94yr"), whole_number("i94mon")) - period_index(
+        F.year(arrival), F.month(arrival)
+    )
+    counted = F.col("arrdate").isNotNull() & lag.between(0, max_months_late)
+    keys = arrival_stream(spark, source, files_per_batch).where(counted).select(
+        F.year(arrival).alias("arrival_year"), F.month(arrival).alias("arrival_month"),
+        F.col("i94port").alias("port"), "cicid",
+    )
+    writer = keys.writeStream.foreachBatch(merge)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

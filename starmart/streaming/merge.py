@@ -11,10 +11,9 @@ appends nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,28 +37,30 @@ def stored_partitions(
 
 
 def append_new_rows(
-    rows: DataFrame, path: str, schema: T.StructType, partition_columns: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partition_columns: Sequence[str],
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[Row]:
     """Append the distinct ``rows`` that ``path`` does not hold; return the touched partitions.
 
-    ``rows`` must have the columns of ``schema``. Rows equal to stored ones
-    (nulls equal) are skipped, so the table holds each distinct row once.
+    ``rows`` must have the columns of ``schema``, except those that ``complete`` adds
+    to the distinct rows because they follow from the others. Rows equal to stored ones
+    (nulls equal) are skipped, so the table holds each distinct row once. A micro-batch is
+    read twice, each time with all its columns: a stream selects those it needs beforehand.
     """
     spark = rows.sparkSession
     cols = schema.fieldNames()
-    # Used three times below; a lost block is recomputed from the batch's files.
-    fresh = rows.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # One row per partition the batch touches: bounded by the months in one batch.
-    touched = fresh.select(*partition_columns).distinct().collect()
+    touched = rows.select(*partition_columns).distinct().collect()
+    new_rows = complete(rows.select(*[c for c in cols if c in rows.columns]).distinct()).select(*cols)
     # Any folder counts: a commit that stopped half-way leaves rows without a marker.
     if storage.path_exists(spark, path):
         stored = stored_partitions(spark, path, schema, touched, partition_columns)
-        new_rows = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
-    else:
-        new_rows = fresh
+        new_rows = new_rows.join(stored, _null_safe_match(new_rows, stored, cols), "left_anti")
     # A month gets a few files, as many as its size asks for, and not one from every task.
     new_rows.hint("rebalance", *partition_columns).write.mode("append").partitionBy(*partition_columns).parquet(path)
-    fresh.unpersist()
     return touched
 
 

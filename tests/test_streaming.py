@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,20 @@ def test_records_without_a_month_are_loaded(spark, scratch):
         monthly_load.load_each_month(odd, lines, scratch)
     stored = monthly_load.stored_fact(spark, scratch)
     assert stored.where("month is null").count() == odd.select("cicid", "i94addr", "i94port", "i94yr").distinct().count()
+
+
+def read_columns(query, capsys):
+    """Names and types of the columns that a finished stream read from its files."""
+    streams.run_to_end(query)
+    capsys.readouterr()
+    query.explain()
+    return re.search(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)[1].split(",")
+
+
+def test_arrival_month_stream_reads_only_its_columns(spark, scratch, capsys):
+    query = streams.start_arrival_month_stream(
+        spark, os.path.join(data_dir("sf0.001"), "i94_arrivals.parquet"), os.path.join(scratch, "sink"), os.path.join(scratch, "progress")
+    )
+    assert sorted(read_columns(query, capsys)) == [
+        "arrdate:double", "cicid:double", "i94mon:double", "i94port:string", "i94yr:double",
+    ]

@@ -25,7 +25,7 @@ from starmart import storage
 from starmart.functions.dates import period_index, sas_days_to_date
 from starmart.functions.numbers import whole_number
 from starmart.operators.sinks import read_parquet
-from starmart.plans.warehouse import FACT_IMMIGRATION_SCHEMA, fact_immigration, port_lookup
+from starmart.plans.warehouse import FACT_IMMIGRATION_SCHEMA, add_port_city, fact_keys, port_lookup
 from starmart.sources.tables import ARRIVAL_SCHEMA
 from starmart.streaming.merge import append_new_rows, recount_partitions
 
@@ -102,10 +102,11 @@ def start_fact_stream(
     ports = port_lookup(label_lines)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = fact_immigration(batch, ports)
-        append_new_rows(rows, sink, FACT_IMMIGRATION_SCHEMA, ["year", "month"])
+        append_new_rows(
+            batch, sink, FACT_IMMIGRATION_SCHEMA, ["year", "month"], lambda keys: add_port_city(keys, "port", ports)
+        )
 
-    writer = arrival_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge)
+    writer = fact_keys(arrival_stream(spark, source, files_per_batch)).writeStream.foreachBatch(merge)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

@@ -129,6 +129,17 @@ def read_columns(query, capsys):
     return re.search(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)[1].split(",")
 
 
+def test_fact_stream_reads_only_its_columns(spark, scratch, capsys):
+    folder = data_dir("sf0.001")
+    query = streams.start_fact_stream(
+        spark, os.path.join(folder, "i94_arrivals.parquet"), read_table(spark, folder, LABEL_LINES),
+        os.path.join(scratch, "fact"), os.path.join(scratch, "progress"),
+    )
+    assert sorted(read_columns(query, capsys)) == [
+        "cicid:double", "i94addr:string", "i94mon:double", "i94port:string", "i94yr:double",
+    ]
+
+
 def test_arrival_month_stream_reads_only_its_columns(spark, scratch, capsys):
     query = streams.start_arrival_month_stream(
         spark, os.path.join(data_dir("sf0.001"), "i94_arrivals.parquet"), os.path.join(scratch, "sink"), os.path.join(scratch, "progress")

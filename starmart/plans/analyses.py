@@ -39,6 +39,16 @@ def fact_with_label_keys(fact: DataFrame) -> DataFrame:
     )
 
 
+def _count_by_label(fact: DataFrame, *keys: str) -> DataFrame:
+    """Arrivals per ``keys``, among them the ``label_city`` or ``label_state`` of the port label.
+
+    Rows are counted per whole label first, and labels taken apart once per count, not once per arrival. These few
+    counts are kept in the shared checkpoint folder: else a join on the parts would look for missing ones in each arrival.
+    """
+    counted = checkpointed(_count(fact, "city", *[k for k in keys if k not in ("label_city", "label_state")]))
+    return fact_with_label_keys(counted).groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"))
+
+
 def _location_count() -> Column:
     # Distinct (latitude, longitude) pairs; a struct keeps pairs with a null part.
     return F.count_distinct(F.struct("latitude", "longitude"))
@@ -119,7 +129,7 @@ def _diverse_cities_by_month(fact: DataFrame, demographics: DataFrame) -> tuple[
     cities = unique_cities(demographics).select(
         "city_key", "state_code", div.alias("diversity")
     )
-    return cities, _count(fact_with_label_keys(fact), "label_city", "label_state", "year", "month")
+    return cities, _count_by_label(fact, "label_city", "label_state", "year", "month")
 
 
 def diversity_vs_growth(fact: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -336,7 +346,7 @@ def airport_climate(airport: DataFrame, temperature: DataFrame, k: int = 3) -> D
 def city_arrivals_vs_population(fact: DataFrame, demographics: DataFrame) -> DataFrame:
     """Arrivals per thousand residents for cities that are the city of their port."""
     cities = unique_cities(demographics)
-    arrivals = _count(fact_with_label_keys(fact), "label_city", "label_state")
+    arrivals = _count_by_label(fact, "label_city", "label_state")
     joined = cities.join(
         arrivals,
         (cities.city_key == arrivals.label_city) & (cities.state_code == arrivals.label_state),
@@ -374,7 +384,7 @@ def temperature_location_conflicts(temperature: DataFrame) -> DataFrame:
 
 def arrival_drivers_regression(fact: DataFrame, temperature: DataFrame, demographics: DataFrame) -> DataFrame:
     """Least-squares fit of city-month arrivals on mean temperature and foreign-born population."""
-    arrivals = _count(fact_with_label_keys(fact), "year", "month", "label_city")
+    arrivals = _count_by_label(fact, "year", "month", "label_city")
     temps = single_location_temperatures(temperature).select(
         F.col("name").alias("label_city"), "month", "average_temperature"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import period_index
 from starmart.functions.geo import parse_hemisphere_degrees
 from starmart.functions.text import label_city, label_state
-from starmart.operators.joins import within_radius
+from starmart.operators.joins import broadcast_if_small, within_radius
 from starmart.operators.nearest import nearest_in_groups
 from starmart.operators.stats import guarded_corr, least_squares_two, two_way_effect
 from starmart.plans.warehouse import RACE_COLUMN_NAMES
@@ -436,12 +436,17 @@ def with_star_keys(rows: DataFrame, airport: DataFrame, demographics: DataFrame)
         .where(F.col("_ids") == 1)
         .drop("_ids")
     )
-    keyed = rows.withColumns({"_lc": label_city("city"), "_ls": label_state("city")})
-    with_airport = keyed.join(airports, keyed.port == airports.iata_code, "left").drop("iata_code")
+    # One row per port and label: the keys are found for these, and the rows themselves are not shuffled.
+    places = rows.select("port", "city").distinct().withColumns({"_lc": label_city("city"), "_ls": label_state("city")})
+    with_airport = places.join(airports, places.port == airports.iata_code, "left")
     with_city = with_airport.join(
         cities, (F.col("_lc") == F.col("_key")) & (F.col("_ls") == F.col("_state")), "left"
     )
-    return with_city.select(*rows.columns, "airport_id", "city_id")
+    keys = broadcast_if_small(checkpointed(
+        with_city.select(F.col("port").alias("_port"), F.col("city").alias("_city"), "airport_id", "city_id")
+    ))
+    at = rows.port.eqNullSafe(keys._port) & rows.city.eqNullSafe(keys._city)
+    return rows.join(keys, at, "left").select(*rows.columns, "airport_id", "city_id")
 
 
 def arrivals_mart(
@@ -454,7 +459,7 @@ def arrivals_mart(
     and city names with several temperature locations or several readings for
     a month, are left out and give null. No port-month is dropped or repeated.
     """
-    months = with_star_keys(_count(fact, "year", "month", "port", "city"), airport, demographics)
+    months = with_star_keys(checkpointed(_count(fact, "year", "month", "port", "city")), airport, demographics)
     airports = airport.groupBy("airport_id").agg(
         F.min(F.struct("name", "latitude", "longitude")).alias("_airport")
     )
